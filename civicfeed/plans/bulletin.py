@@ -144,23 +144,23 @@ def reconcile_range(items: DataFrame, target: DataFrame, start: dt.date, end: dt
 
 # ---- jobs over a folder of tables -------------------------------------------------------------
 
-def run_bulletin_records(spark: SparkSession, base: str) -> DataFrame:
+def bulletin_records_query(spark: SparkSession, base: str) -> DataFrame:
     return bulletin_records(read_table(spark, base, "feed_pages"))
 
 
-def run_bulletin_load(spark: SparkSession, base: str) -> DataFrame:
+def bulletin_load_query(spark: SparkSession, base: str) -> DataFrame:
     from civicfeed.plans.geocode import geocoder_for
     target = read_table(spark, base, "arrest_log")
     return bulletin_inserts(read_table(spark, base, "feed_pages"), target, geocoder_for(spark, base))
 
 
-def run_bulletin_load_summary(spark: SparkSession, base: str) -> DataFrame:
+def bulletin_load_summary_query(spark: SparkSession, base: str) -> DataFrame:
     items = bulletin_items(read_table(spark, base, "feed_pages"))
     classified = classify_records(items, read_table(spark, base, "arrest_log", *KEY))
     return load_summary(classified)
 
 
-def run_bulletin_reconcile(spark: SparkSession, base: str, start: dt.date | None = None,
+def bulletin_reconcile_query(spark: SparkSession, base: str, start: dt.date | None = None,
                            end: dt.date | None = None) -> DataFrame:
     """Reconcile over [start, end]; by default the span of landed bulletin feed days."""
     pages = read_table(spark, base, "feed_pages")

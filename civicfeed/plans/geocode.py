@@ -103,27 +103,27 @@ def stored_addresses(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- jobs over a folder of tables -------------------------------------------------------------
 
-def run_clean_address(spark: SparkSession, base: str) -> DataFrame:
+def clean_address_query(spark: SparkSession, base: str) -> DataFrame:
     """Distinct stored addresses with their canonical lookup form."""
     g = geocoder_for(spark, base)
     addrs = stored_addresses(spark, base).select("address").filter(F.col("address").isNotNull()).distinct()
     return clean_address(addrs, "address", "cleaned", g.rules, g.places).select("address", "cleaned")
 
 
-def run_extract_coordinates(spark: SparkSession, base: str) -> DataFrame:
+def extract_coordinates_query(spark: SparkSession, base: str) -> DataFrame:
     addrs = stored_addresses(spark, base).select("address").filter(F.col("address").isNotNull()).distinct()
     xy = addrs.withColumn("_xy", extract_coordinates("address")).filter(F.col("_xy").isNotNull())
     return xy.select("address", F.col("_xy.lat").alias("lat"), F.col("_xy.lon").alias("lon"))
 
 
-def run_address_candidates(spark: SparkSession, base: str) -> DataFrame:
+def address_candidates_query(spark: SparkSession, base: str) -> DataFrame:
     """Ranked gazetteer lookup strings of every distinct cleaned stored address."""
-    cleaned = run_clean_address(spark, base)
+    cleaned = clean_address_query(spark, base)
     g = geocoder_for(spark, base)
     return address_candidates(cleaned, "cleaned", g.rules).select("address", "cleaned", "tier", "part", "query")
 
 
-def run_flag_bad_addresses(spark: SparkSession, base: str) -> DataFrame:
+def flag_bad_addresses_query(spark: SparkSession, base: str) -> DataFrame:
     rows = stored_addresses(spark, base).withColumn("_bad", flag_bad_address(strip_upper("address")))
     return rows.groupBy("source").agg(
         F.count("*").alias("rows"), F.count_if("_bad").alias("flagged"),
@@ -135,7 +135,7 @@ def strip_upper(c: str):
     return strip_ws(F.upper(F.col(c)))
 
 
-def run_geocode_backfill(spark: SparkSession, base: str) -> DataFrame:
+def geocode_backfill_query(spark: SparkSession, base: str) -> DataFrame:
     """Coordinates for stored rows still waiting for them (lat or lon null).
 
     One row per pending row: source, id (text), key (report type for arrests), address,
