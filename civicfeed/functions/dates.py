@@ -179,5 +179,6 @@ def to_iso(c) -> Column:
 
 
 def utc_wall_time(c) -> Column:
-    """An instant as UTC wall-clock time (TIMESTAMP_NTZ)."""
-    return F.convert_timezone(F.lit("UTC"), _col(c).cast("timestamp"))
+    """An instant as UTC wall-clock time (TIMESTAMP_NTZ), whatever the session time zone."""
+    secs = (F.unix_micros(_col(c).cast("timestamp")) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
