@@ -151,3 +151,28 @@ def geocode_backfill_query(spark: SparkSession, base: str) -> DataFrame:
                      F.lit(None).cast("string").alias("key"), "address"))
     pending = arrests.unionByName(calls)
     return g(pending, "address", keep_tier=True).select("source", "id", "key", "address", "lat", "lon", "geo_tier")
+
+
+# ---- reference SQL (DuckDB) for checking these jobs over the same tables ----------------------
+
+EXTRACT_COORDINATES_SQL = r"""
+WITH a AS (SELECT DISTINCT address FROM (SELECT location AS address FROM arrest_log
+                                         UNION ALL SELECT address FROM dispatch_calls) WHERE address IS NOT NULL),
+n AS (SELECT address, regexp_extract_all(address, '-?\d+\.\d+') AS m FROM a),
+v AS (SELECT address, TRY_CAST(m[1] AS DOUBLE) AS x, TRY_CAST(m[2] AS DOUBLE) AS y FROM n WHERE len(m) >= 2)
+SELECT address,
+       CASE WHEN x > 40 AND x < 44 AND y > -97 AND y < -89 THEN x ELSE y END AS lat,
+       CASE WHEN x > 40 AND x < 44 AND y > -97 AND y < -89 THEN y ELSE x END AS lon
+FROM v WHERE (x > 40 AND x < 44 AND y > -97 AND y < -89) OR (y > 40 AND y < 44 AND x > -97 AND x < -89)
+"""
+
+FLAG_BAD_ADDRESSES_SQL = """
+WITH a AS (SELECT 'arrest_log' AS source, location AS address FROM arrest_log
+           UNION ALL SELECT 'dispatch_calls', address FROM dispatch_calls),
+f AS (SELECT source, address,
+             coalesce(address <> '' AND (contains(upper(address), 'PBX') OR contains(upper(address), 'UNKNOWN')),
+                      false) AS bad FROM a)
+SELECT source, count(*) AS rows, count(*) FILTER (WHERE bad) AS flagged,
+       count(DISTINCT address) FILTER (WHERE bad) AS distinct_flagged
+FROM f GROUP BY source
+"""

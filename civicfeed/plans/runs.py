@@ -261,3 +261,114 @@ def task_config_values_query(spark: SparkSession, base: str) -> DataFrame:
 
 def merge_task_config_query(spark: SparkSession, base: str) -> DataFrame:
     return merge_task_config(read_table(spark, base, "job_tasks"), read_table(spark, base, "job_defs"))
+
+
+# ---- reference SQL (DuckDB) for checking these jobs over the same tables ----------------------
+
+DERIVE_RUN_STATUS_SQL = """
+WITH p AS (SELECT max(start_time) AS restart_at FROM job_runs)
+SELECT run_id,
+  CASE WHEN status = 'RUNNING' AND start_time < p.restart_at THEN 'CANCELLED'
+       WHEN exit_code IS NOT NULL THEN CASE WHEN exit_code = 0 THEN 'SUCCESS' ELSE 'FAILURE' END
+       ELSE status END AS status,
+  CASE WHEN status = 'RUNNING' AND start_time < p.restart_at THEN -1 ELSE exit_code END AS exit_code,
+  CASE WHEN status = 'RUNNING' AND start_time < p.restart_at THEN p.restart_at ELSE end_time END AS end_time
+FROM job_runs, p
+"""
+
+RETAIN_LAST_RUNS_SQL = """
+SELECT run_id, job_id, start_time, end_time, status, exit_code FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY start_time DESC, run_id DESC) AS rn FROM job_runs)
+WHERE rn <= 5
+"""
+
+RECENT_RUNS_SQL = """
+SELECT r.run_id, j.name AS job_name, r.start_time, r.end_time, r.status, r.exit_code,
+       CAST(row_number() OVER (ORDER BY r.start_time DESC, r.run_id DESC) AS INTEGER) AS rank
+FROM job_runs r JOIN job_defs j USING (job_id)
+ORDER BY r.start_time DESC, r.run_id DESC LIMIT 50
+"""
+
+RUN_LOG_SQL = """
+WITH r AS (SELECT run_id FROM run_log_lines GROUP BY run_id ORDER BY count(*) DESC, run_id LIMIT 1)
+SELECT log_id, log_text, created_at, CAST(row_number() OVER (ORDER BY log_id) AS INTEGER) AS seq
+FROM run_log_lines WHERE run_id = (SELECT run_id FROM r)
+"""
+
+TASKS_WITH_JOBS_SQL = """
+SELECT t.task_id, t.job_id, t.name AS task_name, j.name AS job_name, t.interval_minutes, t.enabled,
+       t.last_run, t.next_run
+FROM job_tasks t JOIN job_defs j USING (job_id) ORDER BY t.task_id
+"""
+
+OVERDUE_TASKS_SQL = """
+WITH p AS (SELECT max(next_run) AS as_of FROM job_tasks)
+SELECT t.task_id, j.name AS job_name, t.next_run, p.as_of + t.interval_minutes * INTERVAL 1 MINUTE AS due_next
+FROM job_tasks t JOIN job_defs j USING (job_id), p
+WHERE t.enabled AND j.enabled AND (t.next_run IS NULL OR t.next_run <= p.as_of)
+"""
+
+ENDPOINT_SUCCESS_RATE_SQL = """
+WITH c AS (SELECT DISTINCT * FROM proxy_checks),
+per AS (SELECT endpoint, count(*) AS checks, count(*) FILTER (WHERE ok) AS successes FROM c GROUP BY endpoint),
+total AS (SELECT NULL::VARCHAR AS endpoint, coalesce(sum(checks), 0)::BIGINT AS checks,
+                 coalesce(sum(successes), 0)::BIGINT AS successes FROM per),
+u AS (SELECT * FROM per UNION ALL SELECT * FROM total)
+SELECT endpoint, checks, successes,
+       CAST(CASE WHEN checks > 0 THEN floor(successes * 100.0 / checks + 0.5) ELSE 0 END AS INTEGER) AS rate
+FROM u
+"""
+
+ENDPOINT_FAILURE_STREAKS_SQL = """
+WITH c AS (SELECT DISTINCT endpoint, seq, ok FROM proxy_checks),
+p AS (SELECT *, row_number() OVER w AS pos, sum(ok::INT) OVER w AS seg FROM c
+      WINDOW w AS (PARTITION BY endpoint ORDER BY seq ROWS UNBOUNDED PRECEDING)),
+s AS (SELECT *, min(pos) OVER (PARTITION BY endpoint, seg) AS start FROM p),
+k AS (SELECT *, CASE WHEN ok THEN 0 WHEN seg = 0 THEN pos ELSE pos - start END AS k FROM s),
+e AS (SELECT *, (NOT ok AND k % 3 = 0) AS ev FROM k)
+SELECT endpoint, count(*)::BIGINT AS checks, arg_max(ok, pos) AS healthy,
+       CAST(arg_max(k, pos) % 3 AS INTEGER) AS failures, (count(*) FILTER (WHERE ev))::BIGINT AS evictions,
+       (max(seq) FILTER (WHERE ev))::BIGINT AS last_evicted_seq
+FROM e GROUP BY endpoint
+"""
+
+RUN_OUTCOMES_BY_JOB_SQL = """
+WITH per AS (
+  SELECT job_id, count(*) AS runs, count(*) FILTER (WHERE status = 'SUCCESS') AS successes,
+         count(*) FILTER (WHERE status = 'FAILURE') AS failures, count(*) FILTER (WHERE status = 'RUNNING') AS running,
+         count(*) FILTER (WHERE status = 'CANCELLED') AS cancelled,
+         max(start_time) FILTER (WHERE status = 'SUCCESS') AS last_success
+  FROM job_runs GROUP BY job_id)
+SELECT j.job_id, j.name, coalesce(runs, 0)::BIGINT AS runs, coalesce(successes, 0)::BIGINT AS successes,
+       coalesce(failures, 0)::BIGINT AS failures, coalesce(running, 0)::BIGINT AS running,
+       coalesce(cancelled, 0)::BIGINT AS cancelled,
+       CAST(CASE WHEN coalesce(runs, 0) > 0 THEN floor(failures * 100.0 / runs + 0.5) ELSE 0 END AS INTEGER) AS fail_pct,
+       last_success
+FROM job_defs j LEFT JOIN per USING (job_id)
+"""
+
+CLASSIFY_LOG_LINES_SQL = """
+SELECT log_id, run_id,
+       CASE WHEN contains(log_text, 'SUCCESS') THEN 'success' WHEN contains(log_text, 'WARN') THEN 'warn'
+            WHEN contains(log_text, 'ERROR') THEN 'error' ELSE 'info' END AS class
+FROM run_log_lines
+"""
+
+# Leading/trailing whitespace as the loaders strip it (Unicode spaces and 0x1C-0x1F).
+_SQL_EDGE_WS = r"'^[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\pZ]+|[\t\n\x{0b}\f\r\x{1c}-\x{1f}\x{85}\pZ]+$'"
+
+EXTRACT_ENDPOINTS_SQL = f"""
+WITH t AS (SELECT regexp_replace(log_text, {_SQL_EDGE_WS}, '', 'g') AS t FROM run_log_lines),
+k AS (SELECT t FROM t WHERE length(t) > 0 AND NOT starts_with(t, '#') AND NOT starts_with(t, 'Warning')
+      AND NOT contains(t, 'IP')),
+e AS (SELECT regexp_extract(t, '(\\d{{1,3}}\\.\\d{{1,3}}\\.\\d{{1,3}}\\.\\d{{1,3}}:\\d+)', 1) AS endpoint FROM k)
+SELECT endpoint, count(*) AS lines FROM e WHERE endpoint <> '' GROUP BY endpoint
+"""
+
+SCAN_LINE_LIST_SQL = f"""
+WITH t AS (SELECT log_id, regexp_replace(log_text, {_SQL_EDGE_WS}, '', 'g') AS t FROM run_log_lines)
+SELECT log_id,
+       regexp_replace(CASE WHEN contains(t, '://') THEN regexp_extract(t, '(?s)^.*://(.*)$', 1) ELSE t END,
+                      {_SQL_EDGE_WS}, '', 'g') AS value
+FROM t WHERE length(t) > 0 AND NOT starts_with(t, '#')
+"""

@@ -191,3 +191,61 @@ def key_counts_query(spark: SparkSession, base: str) -> DataFrame:
     feeds = items.select("feed", key_of.alias("k")).groupBy(F.col("feed").alias("source")).agg(
         F.count("*").alias("rows"), F.count_distinct("k").alias("keys"))
     return arrests.unionByName(calls).unionByName(roster).unionByName(feeds)
+
+
+# ---- reference SQL (DuckDB) for checking these jobs over the same tables ----------------------
+
+CHECK_PRIMARY_KEY_SQL = """
+SELECT id, key, CASE WHEN id IS NULL OR key IS NULL THEN 'null_key' ELSE 'duplicate' END AS problem,
+       count(*) AS rows
+FROM arrest_log GROUP BY id, key HAVING id IS NULL OR key IS NULL OR count(*) > 1
+"""
+
+DUPLICATE_GROUPS_SQL = """
+SELECT key, event_time, lower(rtrim(name)) AS name_norm, count(*) AS rows, list_sort(list(DISTINCT id)) AS ids
+FROM arrest_log GROUP BY key, event_time, lower(rtrim(name)) HAVING count(*) > 1
+"""
+
+SEMANTIC_DEDUP_SQL = """
+WITH g AS (SELECT DISTINCT id, key, event_time, lower(rtrim(name)) AS nn FROM arrest_log
+           WHERE key IS NOT NULL AND event_time IS NOT NULL AND name IS NOT NULL
+             AND event_time <> TIMESTAMP '1900-01-01 00:00:00'),
+s AS (SELECT key, event_time, nn, first(id ORDER BY length(id), id) AS survivor FROM g
+      GROUP BY key, event_time, nn HAVING count(*) > 1)
+SELECT DISTINCT g.id, g.key, s.survivor FROM g JOIN s USING (key, event_time, nn) WHERE g.id <> s.survivor
+"""
+
+ENRICHMENT_BACKLOG_SQL = """
+SELECT 'arrest_log' AS source, 'event_time' AS task,
+       count(*) FILTER (WHERE event_time IS NULL) AS pending,
+       count(*) FILTER (WHERE event_time = TIMESTAMP '1900-01-01 00:00:00') AS failed,
+       count(*) FILTER (WHERE event_time <> TIMESTAMP '1900-01-01 00:00:00') AS done
+FROM arrest_log
+UNION ALL
+SELECT 'arrest_log', 'geocode', count(*) FILTER (WHERE lat IS NULL OR lon IS NULL),
+       count(*) FILTER (WHERE lat = 0 AND lon = 0),
+       count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0))
+FROM arrest_log
+UNION ALL
+SELECT 'dispatch_calls', 'geocode', count(*) FILTER (WHERE lat IS NULL OR lon IS NULL),
+       count(*) FILTER (WHERE lat = 0 AND lon = 0),
+       count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0))
+FROM dispatch_calls
+"""
+
+LATEST_CALLS_SQL = """
+SELECT id, starttime, nature, address,
+       CAST(row_number() OVER (ORDER BY starttime DESC, id ASC) AS INTEGER) AS rank
+FROM dispatch_calls ORDER BY starttime DESC, id ASC LIMIT 200
+"""
+
+DELETE_KEYS_SQL = """
+WITH g AS (SELECT DISTINCT id, key, event_time, lower(rtrim(name)) AS nn FROM arrest_log
+           WHERE key IS NOT NULL AND event_time IS NOT NULL AND name IS NOT NULL
+             AND event_time <> TIMESTAMP '1900-01-01 00:00:00'),
+s AS (SELECT key, event_time, nn, first(id ORDER BY length(id), id) AS survivor FROM g
+      GROUP BY key, event_time, nn HAVING count(*) > 1),
+d AS (SELECT DISTINCT g.id, g.key FROM g JOIN s USING (key, event_time, nn) WHERE g.id <> s.survivor)
+SELECT a.id, a.key, a.name, a.event_time FROM arrest_log a
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.id = a.id AND d.key = a.key)
+"""
