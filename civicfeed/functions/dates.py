@@ -84,6 +84,44 @@ def _split_fields(c: Column, fmt: str) -> tuple[Column, list[str]]:
     return F.when(c.rlike(rx), F.split(packed, r"\|")), roles
 
 
+def _sql_fields(arr: str, roles: list[str]) -> str:
+    """SQL assembling a timestamp from the split fields (array column ``arr``) of one format."""
+    def num(role):
+        return f"try_cast(trim(get(`{arr}`, {roles.index(role)})) AS INT)" if role in roles else "0"
+    hour = num("hour")
+    if "hour12" in roles:
+        hour = (f"({num('hour12')} % 12 + CASE WHEN upper(get(`{arr}`, {roles.index('ampm')})) = 'PM' "
+                f"THEN 12 ELSE 0 END)")
+    return (f"try_make_timestamp_ntz({num('year')}, {num('month')}, {num('day')}, {hour}, {num('minute')}, "
+            f"CAST({num('second')} AS DECIMAL(8,6)))")
+
+
+def _sql_split(src: str, fmt: str) -> tuple[str, list[str]]:
+    """SQL matching one format in one regex pass: the fields as an array, or null."""
+    rx, roles = _compile(fmt)
+    repl = "|".join(f"${i + 1}" for i in range(len(roles)))
+    return (f"CASE WHEN `{src}` RLIKE r'{rx}' THEN split(regexp_replace(`{src}`, r'{rx}', r'{repl}'), r'\\|') END",
+            roles)
+
+
+def _staged_parse(df: DataFrame, srcs: list[str], outs: list[str], formats) -> DataFrame:
+    """Parse several text columns at once: one projection matches every format on every column,
+    a second assembles the timestamps. Each regex runs once per row and value, and the plan
+    grows by two projections however many columns and formats there are."""
+    arrays, plan = {}, []
+    for src, out in zip(srcs, outs):
+        names = []
+        for i, fmt in enumerate(formats):
+            sql, roles = _sql_split(src, fmt)
+            name = f"__{out}_f{i}"
+            arrays[name] = F.expr(sql)
+            names.append((name, roles))
+        plan.append((out, names))
+    staged = df.withColumns(arrays)
+    values = {out: F.expr("coalesce(" + ", ".join(_sql_fields(n, r) for n, r in names) + ")") for out, names in plan}
+    return staged.withColumns(values).drop(*arrays)
+
+
 def with_parsed_formats(df: DataFrame, src: str, out: str, formats=RECORD_DATE_FORMATS) -> DataFrame:
     """Add ``out``: ``src`` parsed by the first wholly matching format, else null.
 
@@ -91,15 +129,7 @@ def with_parsed_formats(df: DataFrame, src: str, out: str, formats=RECORD_DATE_F
     assembled, so every regular expression runs once per row and the plan stays inside
     whole-stage code generation.
     """
-    tmp = [f"__{out}_f{i}" for i in range(len(formats))]
-    roles = []
-    staged = df
-    for name, fmt in zip(tmp, formats):
-        arr, r = _split_fields(F.col(src), fmt)
-        roles.append(r)
-        staged = staged.withColumn(name, arr)
-    value = F.coalesce(*[_fields_of(F.col(n), r) for n, r in zip(tmp, roles)])
-    return staged.withColumn(out, value).drop(*tmp)
+    return _staged_parse(df, [src], [out], formats)
 
 
 _ISO_ZONED = (r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2})(?:[.,](\d{1,6}))?)?"
@@ -119,17 +149,23 @@ def parse_iso_zoned(c) -> Column:
     return F.when(c.rlike(_ISO_ZONED), utc)
 
 
-def with_record_date(df: DataFrame, src: str, out: str, formats=RECORD_DATE_FORMATS) -> DataFrame:
-    """Add ``out``: the loader date parse of text column ``src``.
+def with_record_dates(df: DataFrame, pairs: list[tuple[str, str]], formats=RECORD_DATE_FORMATS) -> DataFrame:
+    """Add, for each (src, out), ``out``: the loader date parse of text column ``src``.
 
     Null or empty gives null. Text containing ``Z`` is first tried as a zoned ISO date-time and
     converted to UTC wall time; then the formats are tried in order on the untrimmed text.
     """
-    zoned = f"__{out}_z"
-    df = df.withColumn(zoned, F.when(F.col(src).contains("Z"), parse_iso_zoned(src)))
-    df = with_parsed_formats(df, src, f"__{out}_p", formats)
-    value = F.when(F.col(src).isNotNull() & (F.col(src) != ""), F.coalesce(F.col(zoned), F.col(f"__{out}_p")))
-    return df.withColumn(out, value).drop(zoned, f"__{out}_p")
+    zoned = {f"__{out}_z": F.when(F.col(src).contains("Z"), parse_iso_zoned(src)) for src, out in pairs}
+    df = df.withColumns(zoned)
+    df = _staged_parse(df, [s for s, _ in pairs], [f"__{o}_p" for _, o in pairs], formats)
+    values = {out: F.when(F.col(src).isNotNull() & (F.col(src) != ""),
+                          F.coalesce(F.col(f"__{out}_z"), F.col(f"__{out}_p"))) for src, out in pairs}
+    return df.withColumns(values).drop(*zoned, *[f"__{o}_p" for _, o in pairs])
+
+
+def with_record_date(df: DataFrame, src: str, out: str, formats=RECORD_DATE_FORMATS) -> DataFrame:
+    """Add ``out``: the loader date parse of text column ``src`` (see ``with_record_dates``)."""
+    return with_record_dates(df, [(src, out)], formats)
 
 
 # Capture rules for narratives, in order: (regex, group count). Each looks only at its first match.
@@ -149,19 +185,16 @@ def with_narrative_time(df: DataFrame, src: str, out: str, formats=NARRATIVE_FOR
     space. A bare timestamp with no keyword gives null.
     """
     c = F.col(src)
-    cands = []
+    cands = {}
     for i, (rx, n) in enumerate(NARRATIVE_RULES):
         if n == 1:
             cand = strip_ws(F.regexp_extract(c, rx, 1))
         else:
             cand = F.concat_ws(" ", strip_ws(F.regexp_extract(c, rx, 1)), strip_ws(F.regexp_extract(c, rx, 2)))
-        name = f"__{out}_c{i}"
-        df = df.withColumn(name, F.when(c.rlike(rx), cand))
-        cands.append(name)
-    parsed = []
-    for name in cands:
-        df = with_parsed_formats(df, name, name + "_t", formats)
-        parsed.append(name + "_t")
+        cands[f"__{out}_c{i}"] = F.when(c.rlike(rx), cand)
+    df = df.withColumns(cands)
+    parsed = [name + "_t" for name in cands]
+    df = _staged_parse(df, list(cands), parsed, formats)
     return df.withColumn(out, F.coalesce(*[F.col(p) for p in parsed])).drop(*cands, *parsed)
 
 
