@@ -90,3 +90,16 @@ def close_missing(state: DataFrame, snapshot_keys: DataFrame, key: str, as_of: C
     j = state.join(present, key, "left")
     value = F.when(F.col(released).isNull() & F.col("_present").isNull(), as_of).otherwise(F.col(released))
     return j.withColumn(released, value).drop("_present").select(*state.columns)
+
+
+def target_rows(table: DataFrame, new_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``table`` whose key is among ``new_keys`` (limits enrichment to just-inserted rows)."""
+    return table.join(new_keys.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def pending_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows still waiting for enrichment: any of ``cols`` null (failure markers are not pending)."""
+    cond = None
+    for c in cols:
+        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
+    return df.filter(cond)

@@ -1,0 +1,34 @@
+"""Nesting and flattening of parent/child records."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def nest_children(parents: DataFrame, children: DataFrame, key: str, pos: str, fields: Sequence[str],
+                  name: str = "children") -> DataFrame:
+    """Each parent with its child rows as an array ordered by ``pos`` (empty when it has none).
+
+    The children are gathered per parent key; a parent's list is bounded by what one record
+    carries (charges of one inmate, convictions of one registrant).
+    """
+    nested = children.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(pos), *[F.col(f) for f in fields]))).alias("_c"))
+    j = parents.join(nested, key, "left")
+    items = F.transform(F.coalesce("_c", F.array()), lambda c: F.struct(*[c[f].alias(f) for f in fields]))
+    return j.withColumn(name, items).drop("_c")
+
+
+def flatten_children(parents: DataFrame, key: str, array_col: str) -> DataFrame:
+    """Child rows of an array column keyed by the parent key and 0-based position."""
+    return parents.select(key, F.posexplode(array_col).alias("pos", "_c")).select(key, "pos", "_c.*")
+
+
+def child_counts(df: DataFrame, array_col: str) -> DataFrame:
+    """Parents, total children and parents without children of an array column."""
+    return df.agg(F.count("*").alias("parents"),
+                  F.coalesce(F.sum(F.size(array_col)), F.lit(0)).cast("bigint").alias("children"),
+                  F.count_if(F.size(array_col) == 0).alias("without_children"))

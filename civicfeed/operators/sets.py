@@ -1,0 +1,23 @@
+"""Set operations over batches and key sets."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Concatenate batches by column name, keeping repeats."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
+
+
+def union_keys(keys: Sequence[str], *dfs: DataFrame) -> DataFrame:
+    """Distinct keys across batches or sources."""
+    return union_batches(*[d.select(*keys) for d in dfs]).distinct()
+
+
+def except_keys(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct keys of ``a`` that are not in ``b`` (null keys compare equal, as in SQL EXCEPT)."""
+    return a.select(*keys).subtract(b.select(*keys))

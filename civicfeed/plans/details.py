@@ -213,7 +213,7 @@ def roster_snapshots(pages: DataFrame) -> DataFrame:
     typed = items.select(
         "capture_id", "fetched_at", "page", "pos", strip_ws(jget("item", "$.book_id")).alias("book_id"),
         jget("item", "$.invid").alias("invid"),
-        *[jget("item", f"$.{f}").alias(f) for f in ROSTER_LIST_TEXT],
+        *[jget("item", f"$.{f}").alias(f) for f in ROSTER_LIST_TEXT + ("chrgdesc", "disp_charge")],
         as_int(jget("item", "$.age", "variant")).alias("age"),
         *[F.when(is_text(jget("item", f"$.{f}", "variant")), jget("item", f"$.{f}")).alias(f"_{f}")
           for f in ("dob", "date_arr")])
@@ -278,6 +278,45 @@ def roster_sync(state: DataFrame, snapshot_items: DataFrame, details: DataFrame)
     return both.select(*out)
 
 
+def roster_charges(snapshot_items: DataFrame, details: DataFrame) -> DataFrame:
+    """Charge rows of every listed inmate, keyed by book id and position.
+
+    Charges come from the inmate's latest detail page, each carrying the list's display charge;
+    an inmate whose page has no charges (or who has no page) gets one row from the list's charge
+    description. Built from the last snapshot naming the inmate.
+    """
+    last = (snapshot_items.groupBy("book_id")
+            .agg(F.max(F.struct("fetched_at", (-F.col("pos")).alias("np"), "chrgdesc", "disp_charge")).alias("l"))
+            .select("book_id", F.col("l.chrgdesc").alias("chrgdesc"), F.col("l.disp_charge").alias("disp_charge")))
+    rd = roster_details(details).select(F.col("entity_key").alias("book_id"), "fetched_at", "charges")
+    latest = keep_latest(rd, ["book_id"], ["fetched_at"]).select("book_id", "charges")
+    j = last.join(latest, "book_id", "left")
+    fallback = F.array(F.struct(F.col("chrgdesc").alias("charge"), F.lit(None).cast("string").alias("status"),
+                                F.lit(None).cast("string").alias("docket"), F.lit(None).cast("string").alias("bond")))
+    charges = F.when(F.size(F.coalesce("charges", F.array())) > 0, F.col("charges")).otherwise(fallback)
+    rows = j.select("book_id", "disp_charge", F.posexplode(charges).alias("pos", "c"))
+    return rows.select("book_id", F.col("pos").cast("int"), F.col("c.charge").alias("charge_description"),
+                       "disp_charge", F.col("c.status").alias("status"), F.col("c.docket").alias("docket_number"),
+                       F.col("c.bond").alias("bond_amount"))
+
+
+def form_fields(body: str | None, names: tuple[str, ...]) -> dict:
+    """The ``value`` of each named ``input`` of a page (empty when absent)."""
+    root = parse_html(body)
+    out = {n: "" for n in names}
+    for node in root.iter():
+        if node.tag == "input" and node.attrs.get("name") in out and out[node.attrs["name"]] == "":
+            out[node.attrs["name"]] = node.attrs.get("value") or ""
+    return out
+
+
+def html_form_fields(body: Column, names: tuple[str, ...]) -> Column:
+    """Arrow-batched extraction of named form inputs as a map (name -> value)."""
+    def batch(bodies: pd.Series) -> pd.Series:
+        return pd.Series([form_fields(b, names) for b in bodies])
+    return F.pandas_udf(batch, "map<string,string>")(body)
+
+
 # ---- jobs over a folder of tables -------------------------------------------------------------
 
 def _details(spark, base):
@@ -316,6 +355,10 @@ def supervision_list_page_query(spark: SparkSession, base: str, offset: int = 0,
     return supervision_list_page(supervision_load_query(spark, base), offset, size)
 
 
+def roster_charges_query(spark: SparkSession, base: str) -> DataFrame:
+    return roster_charges(roster_snapshots(read_table(spark, base, "feed_pages")), _details(spark, base))
+
+
 def roster_sync_query(spark: SparkSession, base: str) -> DataFrame:
     snaps = roster_snapshots(read_table(spark, base, "feed_pages"))
     return roster_sync(read_table(spark, base, "roster_state"), snaps, _details(spark, base)).select(

@@ -52,6 +52,16 @@ def registry_list(pages: DataFrame) -> DataFrame:
         F.length("registrant_id") > 0)
 
 
+def filter_scope(items: DataFrame, county: str | None = None, changed_on=None) -> DataFrame:
+    """Registry entries of one county and, optionally, only those changed on a given day."""
+    out = items
+    if county is not None:
+        out = out.filter(F.upper(strip_ws(F.col("county"))) == county.upper())
+    if changed_on is not None:
+        out = out.filter(F.col("last_changed") == F.lit(changed_on))
+    return out
+
+
 def registry_changed_since(pages: DataFrame, as_of: dt.date) -> DataFrame:
     """Registry entries whose last change was the day before ``as_of``."""
     items = with_record_date(registry_list(pages), "last_changed_raw", "_lc")

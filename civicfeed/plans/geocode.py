@@ -153,6 +153,12 @@ def geocode_backfill_query(spark: SparkSession, base: str) -> DataFrame:
     return g(pending, "address", keep_tier=True).select("source", "id", "key", "address", "lat", "lon", "geo_tier")
 
 
+def geocode_tiers_query(spark: SparkSession, base: str) -> DataFrame:
+    """How many pending stored rows each geocoding tier resolves, per source."""
+    g = geocode_backfill_query(spark, base)
+    return g.groupBy("source", "geo_tier").agg(F.count("*").alias("rows"))
+
+
 # ---- reference SQL (DuckDB) for checking these jobs over the same tables ----------------------
 
 EXTRACT_COORDINATES_SQL = r"""

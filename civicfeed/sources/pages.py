@@ -99,5 +99,7 @@ def page_manifest(pages: DataFrame, size: int = 25, feed: str = "supervision") -
 
 
 def date_spine(end_col: Column, days: int, chunk: int) -> Column:
-    """The last ``days`` days up to ``end_col`` (both ends included) as an array of dates."""
-    return F.sequence(F.date_sub(end_col, days - 1), end_col)
+    """The last ``days`` days up to ``end_col`` (both ends included) as (day, chunk) structs,
+    numbered oldest first in chunks of ``chunk`` days."""
+    return F.transform(F.sequence(F.date_sub(end_col, days - 1), end_col),
+                       lambda d, i: F.struct(d.alias("day"), F.floor(i / chunk).cast("int").alias("chunk")))
