@@ -91,6 +91,8 @@ def test_calls_dedup_horizon(spark):
     rows = [(1, "a", 1, 0, t0), (1, "b", 1, 0, t0 + dt.timedelta(days=3)), (1, "c", 1, 0, t0 + dt.timedelta(days=9)),
             (2, "a", 1, 1, t0), (2, "c", 1, 1, t0 + dt.timedelta(days=9))]
     schema = "id long, capture_id string, page int, pos int, fetched_at timestamp"
+    # Polls land in fetch order.
+    rows.sort(key=lambda r: (r[4], r[0]))
     for i, r in enumerate(rows):
         spark.createDataFrame([r], schema).write.parquet(f"{base}/items/part={i:02d}")
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/items")
