@@ -83,3 +83,16 @@ def append_once(df: DataFrame, root: str, batch_id: str) -> bool:
     fs2.mkdirs(jvm.org.apache.hadoop.fs.Path(root))
     fs2.rename(sp, p)
     return True
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint folder and read it back with a cut lineage.
+
+    Used where one intermediate feeds several branches of a plan (so its upstream parse and
+    joins run once) and before appends (so an anti join is never re-evaluated against its own
+    output). The folder is the shared ``spark.checkpoint.dir``; tasks lost afterwards re-read
+    the written files instead of recomputing the lineage.
+    """
+    from civicfeed.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -17,6 +17,7 @@ from civicfeed.functions.text import content_id, strip_ws
 from civicfeed.functions.values import as_int, as_text, nonzero_number, raw_id_text
 from civicfeed.operators.dedup import keep_first
 from civicfeed.operators.merge import stored_keys
+from civicfeed.operators.store import materialize
 from civicfeed.sources.pages import jget, pages_until_empty
 from civicfeed.sources.tables import read_table
 
@@ -65,6 +66,7 @@ def classify_records(items: DataFrame, target: DataFrame) -> DataFrame:
     winner per key is a partial aggregate, so a hot key does not gather in one task.
     """
     ok = F.col("key").isNotNull() & F.col("invid").isNotNull()
+    items = materialize(items)
     rejected = items.filter(~ok).withColumn("outcome", F.lit("rejected"))
     valid = items.filter(ok)
     known = stored_keys(target, KEY).withColumn("_stored", F.lit(True))
@@ -93,7 +95,7 @@ def bulletin_inserts(pages: DataFrame, target: DataFrame, geocoder=None) -> Data
     ok = items.filter(F.col("key").isNotNull() & F.col("invid").isNotNull())
     first = keep_first(ok, KEY, ORDER)
     new = first.join(stored_keys(target, KEY), KEY, "left_anti")
-    timed = enrich_event_time(new)
+    timed = materialize(enrich_event_time(new)) if geocoder else enrich_event_time(new)
     placed = geocoder(timed, "location") if geocoder else timed.withColumns(
         {"lat": F.lit(None).cast("double"), "lon": F.lit(None).cast("double")})
     return placed.select(*ARREST_COLUMNS)

@@ -13,6 +13,7 @@ from civicfeed.functions.dates import with_record_date
 from civicfeed.functions.values import as_int, as_long, as_text, is_text, nonzero_number
 from civicfeed.operators.dedup import keep_first
 from civicfeed.operators.merge import stored_keys
+from civicfeed.operators.store import materialize
 from civicfeed.sources.pages import jget, page_items
 from civicfeed.sources.tables import read_table
 
@@ -64,7 +65,7 @@ def call_inserts(pages: DataFrame, target: DataFrame, geocoder=None) -> DataFram
     valid, _, _ = split_rejects(call_items(pages))
     first = keep_first(valid, ["id"], ORDER)
     new = first.join(stored_keys(target, ["id"]), "id", "left_anti")
-    placed = geocoder(new, "address") if geocoder else new.withColumns(
+    placed = geocoder(materialize(new), "address") if geocoder else new.withColumns(
         {"lat": F.lit(None).cast("double"), "lon": F.lit(None).cast("double")})
     return placed.select(*CALL_COLUMNS)
 

@@ -19,6 +19,7 @@ from civicfeed.functions.markup import cells, first, parse_html, table_rows
 from civicfeed.functions.text import normalize_bond, strip_ws, url_join
 from civicfeed.functions.values import as_int, as_text, is_number, is_text
 from civicfeed.operators.dedup import keep_first, keep_latest
+from civicfeed.operators.store import materialize
 from civicfeed.sources.pages import jget, page_items
 from civicfeed.sources.tables import read_table
 
@@ -236,6 +237,7 @@ def roster_sync(state: DataFrame, snapshot_items: DataFrame, details: DataFrame)
     listed is released at the first snapshot when still held. The per-inmate pick is a partial
     aggregate; the snapshot table (one row per snapshot) is small.
     """
+    snapshot_items = materialize(snapshot_items)
     snaps = snapshot_items.select("capture_id", "fetched_at").distinct()
     snaps = snaps.withColumn("snap_no", F.row_number().over(Window.orderBy("fetched_at", "capture_id")))
     snaps = snaps.withColumn("released_at", utc_wall_time("fetched_at"))
