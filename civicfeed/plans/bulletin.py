@@ -20,6 +20,7 @@ from civicfeed.operators.merge import stored_keys
 from civicfeed.operators.store import materialize
 from civicfeed.sources.pages import jget, pages_until_empty
 from civicfeed.sources.tables import read_table
+from civicfeed.plans.sql_parts import narrative_time_sql, norm_sql, strip_sql
 
 KEY = ["id", "key"]
 ORDER = ["fetched_at", "page", "pos", "capture_id"]
@@ -172,3 +173,97 @@ def bulletin_reconcile_query(spark: SparkSession, base: str, start: dt.date | No
                   .agg(F.min("feed_day"), F.max("feed_day")).first())
         start, end = start or lo, end or hi
     return reconcile_range(items, read_table(spark, base, "arrest_log", "id", "key", "event_time"), start, end)
+
+
+# ---- statements of the results in DuckDB SQL, used to test the jobs above ------------------------
+
+def _bulletin_items_sql() -> str:
+    text = ", ".join(f"json_extract_string(item, '$.\"{f}\"') AS \"{f}\"" for f in TEXT_FIELDS)
+    id_v = "json_extract(item, '$.id')"
+    raw_id = (f"CASE WHEN json_type({id_v}) = 'VARCHAR' THEN json_extract_string({id_v}, '$') "
+              f"WHEN json_type({id_v}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND CAST({id_v} AS DOUBLE) <> 0 "
+              f"THEN CAST(CAST(trunc(CAST({id_v} AS DOUBLE)) AS HUGEINT) AS VARCHAR) ELSE '' END")
+    return f"""
+WITH parsed AS (
+  SELECT capture_id, fetched_at, feed_day, page, status,
+         CASE WHEN status = 200 AND json_valid(body) THEN body::JSON END AS doc
+  FROM feed_pages WHERE feed = 'bulletin'),
+lists AS (
+  SELECT *, CASE WHEN json_type(doc) = 'ARRAY' THEN doc
+                 WHEN json_type(doc, '$.rows') = 'ARRAY' THEN json_extract(doc, '$.rows')
+                 WHEN json_type(doc, '$.data') = 'ARRAY' THEN json_extract(doc, '$.data')
+                 WHEN json_type(doc, '$.records') = 'ARRAY' THEN json_extract(doc, '$.records') END AS items
+  FROM parsed),
+first_end AS (
+  SELECT capture_id, min(page) AS first_end FROM lists
+  WHERE status <> 200 OR items IS NULL OR json_array_length(items) = 0 GROUP BY capture_id),
+kept AS (
+  SELECT l.* FROM lists l LEFT JOIN first_end f USING (capture_id) WHERE f.first_end IS NULL OR l.page < f.first_end),
+items AS (
+  SELECT capture_id, fetched_at, feed_day, page, CAST(generate_subscripts(arr, 1) - 1 AS INT) AS pos,
+         unnest(arr) AS item
+  FROM (SELECT *, json_extract(items, '$[*]') AS arr FROM kept)),
+typed AS (
+  SELECT capture_id, fetched_at, feed_day, page, pos, {strip_sql(raw_id)} AS site_id,
+         {strip_sql("json_extract_string(item, '$.key')")} AS key,
+         TRY_CAST(json_extract_string(item, '$.invid') AS INTEGER) AS invid, {text},
+         CASE WHEN json_type(item, '$.geox') = 'VARCHAR' THEN TRY_CAST(nullif(trim(json_extract_string(item, '$.geox')), '') AS DOUBLE)
+              WHEN CAST(json_extract(item, '$.geox') AS DOUBLE) <> 0 THEN CAST(json_extract(item, '$.geox') AS DOUBLE) END AS geox,
+         CASE WHEN json_type(item, '$.geoy') = 'VARCHAR' THEN TRY_CAST(nullif(trim(json_extract_string(item, '$.geoy')), '') AS DOUBLE)
+              WHEN CAST(json_extract(item, '$.geoy') AS DOUBLE) <> 0 THEN CAST(json_extract(item, '$.geoy') AS DOUBLE) END AS geoy
+  FROM items)
+SELECT md5(site_id || '_' || {norm_sql('name')} || '_' || {norm_sql('time')} || '_' || {norm_sql('charge')}
+           || '_' || {norm_sql('location')}) AS id, *,
+       {narrative_time_sql('time')} AS parsed_time
+FROM typed
+"""
+
+
+def _classified_sql() -> str:
+    return f"""
+WITH recs AS ({_bulletin_items_sql()}),
+known AS (SELECT DISTINCT id, key FROM arrest_log),
+valid AS (SELECT r.*, EXISTS (SELECT 1 FROM known k WHERE k.id = r.id AND k.key = r.key) AS is_stored
+          FROM recs r WHERE key IS NOT NULL AND invid IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id, key ORDER BY fetched_at, page, pos, capture_id) AS rn
+           FROM valid WHERE NOT is_stored)
+SELECT *, 'inserted' AS outcome FROM ranked WHERE rn = 1
+UNION ALL BY NAME SELECT *, 'repeat' AS outcome FROM ranked WHERE rn > 1
+UNION ALL BY NAME SELECT *, 'stored' AS outcome FROM valid WHERE is_stored
+UNION ALL BY NAME SELECT *, 'rejected' AS outcome FROM recs WHERE key IS NULL OR invid IS NULL
+"""
+
+
+BULLETIN_RECORDS_SQL = f"""
+SELECT id, key, site_id, invid, name, time, charge, location, capture_id, page, pos FROM ({_bulletin_items_sql()})
+"""
+
+BULLETIN_LOAD_SUMMARY_SQL = f"""
+SELECT feed_day, count(*) AS seen, count(*) FILTER (WHERE outcome = 'inserted') AS inserted,
+       count(*) FILTER (WHERE outcome = 'stored') AS stored, count(*) FILTER (WHERE outcome = 'repeat') AS repeats,
+       count(*) FILTER (WHERE outcome = 'rejected') AS rejected
+FROM ({_classified_sql()}) GROUP BY feed_day
+"""
+
+# The inserted rows without the geocoded columns, whose values depend on the gazetteer fallbacks.
+BULLETIN_LOAD_SQL = f"""
+SELECT id, key, site_id, invid, charge, name, crime, location, time,
+       coalesce(parsed_time, TIMESTAMP '1900-01-01 00:00:00') AS event_time, property, officer, "case",
+       description, race, sex, lastname, firstname, middlename, geox, geoy
+FROM ({_classified_sql()}) WHERE outcome = 'inserted'
+"""
+
+# Reconciliation over the whole span of landed bulletin feed days.
+BULLETIN_RECONCILE_SQL = f"""
+WITH recs AS ({_bulletin_items_sql()}),
+span AS (SELECT min(feed_day) AS lo, max(feed_day) AS hi FROM feed_pages WHERE feed = 'bulletin'),
+seen AS (SELECT DISTINCT id, key FROM recs, span
+         WHERE key IS NOT NULL AND invid IS NOT NULL AND feed_day BETWEEN lo AND hi),
+stored AS (SELECT DISTINCT id, key FROM arrest_log, span
+           WHERE event_time >= CAST(lo AS TIMESTAMP) AND event_time < CAST(hi AS TIMESTAMP) + INTERVAL 1 DAY
+             AND event_time <> TIMESTAMP '1900-01-01 00:00:00')
+SELECT coalesce(s.id, t.id) AS id, coalesce(s.key, t.key) AS key,
+       CASE WHEN s.id IS NOT NULL AND t.id IS NOT NULL THEN 'matched' WHEN s.id IS NOT NULL THEN 'missing'
+            ELSE 'unexpected' END AS state
+FROM seen s FULL OUTER JOIN stored t ON s.id = t.id AND s.key = t.key
+"""

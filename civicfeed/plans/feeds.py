@@ -16,6 +16,7 @@ from civicfeed.operators.merge import upsert
 from civicfeed.sources.pages import (capture_pages_until_empty, jget, page_items, page_manifest, page_records,
                                      pages_until_empty, with_record_list)
 from civicfeed.sources.tables import read_table
+from civicfeed.plans.sql_parts import PAGE_LISTS_SQL, record_date_sql, strip_sql
 
 
 def capture_gate(pages: DataFrame) -> DataFrame:
@@ -63,8 +64,17 @@ def filter_scope(items: DataFrame, county: str | None = None, changed_on=None) -
 
 
 def registry_changed_since(pages: DataFrame, as_of: dt.date) -> DataFrame:
-    """Registry entries whose last change was the day before ``as_of``."""
-    items = with_record_date(registry_list(pages), "last_changed_raw", "_lc")
+    """Registry entries whose last change was the day before ``as_of``.
+
+    Every landed registry item counts, also those on pages after a capture's ending page:
+    the question is which registrants changed, not which pages a sync would walk.
+    """
+    items = page_items(pages.filter(F.col("feed") == "registry"), keep=("capture_id",))
+    last = jget("item", "$.last_changed", "variant")
+    items = items.select(strip_ws(jget("item", "$.registrant_id")).alias("registrant_id"),
+                         F.when(is_text(last), as_text(last)).alias("last_changed_raw")).filter(
+        F.length("registrant_id") > 0)
+    items = with_record_date(items, "last_changed_raw", "_lc")
     day = F.to_date("_lc")
     return (items.filter(day == F.date_sub(F.lit(as_of), 1))
             .select("registrant_id", day.alias("last_changed")).distinct())
@@ -236,3 +246,81 @@ def registry_records_query(spark: SparkSession, base: str) -> DataFrame:
 
 def registry_sync_query(spark: SparkSession, base: str) -> DataFrame:
     return registry_sync(read_table(spark, base, "feed_pages"), read_table(spark, base, "detail_pages"))
+
+
+# ---- statements of the results in DuckDB SQL, used to test the jobs above ------------------------
+
+PAGE_RECORDS_SQL = f"""
+WITH lists AS ({PAGE_LISTS_SQL}),
+arrays AS (SELECT feed, capture_id, page, json_extract(items, '$[*]') AS arr FROM lists WHERE items IS NOT NULL)
+SELECT feed, capture_id, page, CAST(generate_subscripts(arr, 1) - 1 AS INT) AS pos, CAST(unnest(arr) AS VARCHAR) AS record
+FROM arrays
+"""
+
+CAPTURE_PAGES_UNTIL_EMPTY_SQL = f"""
+WITH lists AS ({PAGE_LISTS_SQL}),
+marked AS (
+  SELECT feed, capture_id, page, CAST(json_array_length(items) AS INT) AS n_records,
+         status <> 200 OR items IS NULL OR json_array_length(items) = 0
+         OR (feed = 'registry' AND NOT EXISTS (
+               SELECT 1 FROM unnest(json_extract(items, '$[*]')) AS t(item)
+               WHERE length(trim(json_extract_string(t.item, '$.registrant_id'))) > 0)) AS ends
+  FROM lists WHERE feed IN ('bulletin', 'registry')),
+first_end AS (SELECT capture_id, min(page) AS first_end FROM marked WHERE ends GROUP BY capture_id)
+SELECT m.feed, m.capture_id, m.page, m.n_records
+FROM marked m LEFT JOIN first_end f USING (capture_id)
+WHERE f.first_end IS NULL OR m.page < f.first_end
+"""
+
+CAPTURE_GATE_SQL = f"""
+WITH lists AS ({PAGE_LISTS_SQL})
+SELECT capture_id, any_value(feed) AS feed, count(*) AS pages,
+       count(*) FILTER (WHERE status <> 200 OR items IS NULL) AS error_pages,
+       CAST(coalesce(sum(json_array_length(items)), 0) AS BIGINT) AS records,
+       count(*) FILTER (WHERE status <> 200 OR items IS NULL) > 0
+         OR coalesce(sum(json_array_length(items)), 0) = 0 AS failed
+FROM lists GROUP BY capture_id
+"""
+
+PAGE_MANIFEST_SQL = """
+WITH sup AS (SELECT capture_id, page, status, body FROM feed_pages WHERE feed = 'supervision'),
+totals AS (
+  SELECT capture_id, arg_min(total, page) AS total FROM (
+    SELECT capture_id, page, TRY_CAST(json_extract(body::JSON, '$.recordsFiltered') AS BIGINT) AS total
+    FROM sup WHERE status = 200 AND json_valid(body) AND json_type(body::JSON) = 'OBJECT')
+  WHERE total IS NOT NULL GROUP BY capture_id),
+offsets AS (SELECT capture_id, total, unnest(range(0, total, 25)) AS "offset" FROM totals WHERE total > 0)
+SELECT o.capture_id, o.total, o."offset", CAST(o."offset" // 25 + 1 AS INT) AS page,
+       EXISTS (SELECT 1 FROM sup s WHERE s.capture_id = o.capture_id AND s.status = 200
+               AND s.page = o."offset" // 25 + 1) AS present
+FROM offsets o
+"""
+
+PAYLOAD_TRIAGE_SQL = """
+WITH d AS (
+  SELECT entity_key, fetched_at, status, CASE WHEN json_valid(body) THEN body::JSON END AS doc
+  FROM detail_pages WHERE feed = 'registry'),
+o AS (
+  SELECT entity_key, fetched_at,
+         CASE WHEN status = 404 THEN 'skipped'
+              WHEN status <> 200 THEN 'error'
+              WHEN json_type(doc) = 'ARRAY' AND json_array_length(doc) = 0 THEN 'skipped'
+              WHEN json_type(doc) = 'OBJECT' THEN 'ok'
+              WHEN json_type(doc) = 'ARRAY' AND json_type(doc, '$[0]') = 'OBJECT' THEN 'ok'
+              ELSE 'error' END AS outcome,
+         CASE WHEN json_type(doc) = 'OBJECT' THEN doc ELSE json_extract(doc, '$[0]') END AS chosen
+  FROM d)
+SELECT entity_key, fetched_at, outcome, CASE WHEN outcome = 'ok' THEN CAST(chosen AS VARCHAR) END AS record FROM o
+"""
+
+REGISTRY_CHANGED_SINCE_SQL = f"""
+WITH lists AS ({PAGE_LISTS_SQL}),
+items AS (SELECT unnest(json_extract(items, '$[*]')) AS item FROM lists WHERE feed = 'registry' AND items IS NOT NULL),
+typed AS (
+  SELECT {strip_sql("json_extract_string(item, '$.registrant_id')")} AS registrant_id,
+         CASE WHEN json_type(item, '$.last_changed') = 'VARCHAR' THEN json_extract_string(item, '$.last_changed') END AS raw
+  FROM items),
+day AS (SELECT max(feed_day) - INTERVAL 1 DAY AS d FROM feed_pages WHERE feed = 'registry')
+SELECT DISTINCT registrant_id, CAST({record_date_sql('raw')} AS DATE) AS last_changed
+FROM typed, day WHERE length(registrant_id) > 0 AND CAST({record_date_sql('raw')} AS DATE) = CAST(day.d AS DATE)
+"""

@@ -14,6 +14,7 @@ from civicfeed.operators.ordering import prefix_sums, top_n
 from civicfeed.plans.bulletin import bulletin_items
 from civicfeed.sources.pages import jget, page_items
 from civicfeed.sources.tables import read_table
+from civicfeed.plans.sql_parts import narrative_time_sql, norm_sql, record_date_sql
 
 
 def backfill_event_time(arrests: DataFrame) -> DataFrame:
@@ -249,3 +250,48 @@ d AS (SELECT DISTINCT g.id, g.key FROM g JOIN s USING (key, event_time, nn) WHER
 SELECT a.id, a.key, a.name, a.event_time FROM arrest_log a
 WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.id = a.id AND d.key = a.key)
 """
+
+NARRATIVE_TIME_SQL = f"""
+SELECT time, {narrative_time_sql('time')} AS event_time FROM (SELECT DISTINCT time FROM arrest_log WHERE time IS NOT NULL)
+"""
+
+EVENT_TIME_BACKFILL_SQL = f"""
+SELECT id, key, time, coalesce({narrative_time_sql('time')}, TIMESTAMP '1900-01-01 00:00:00') AS event_time,
+       {narrative_time_sql('time')} IS NOT NULL AS parsed
+FROM arrest_log WHERE event_time IS NULL
+"""
+
+PATCH_EVENT_TIMES_SQL = f"""
+SELECT id, key, time,
+       coalesce(event_time, {narrative_time_sql('time')}, TIMESTAMP '1900-01-01 00:00:00') AS event_time,
+       location, lat, lon
+FROM arrest_log
+"""
+
+NORMALIZE_TEXT_SQL = f"""
+SELECT DISTINCT field, raw, {norm_sql('raw')} AS norm FROM (
+  SELECT 'name' AS field, name AS raw FROM arrest_log UNION ALL
+  SELECT 'charge', charge FROM arrest_log UNION ALL
+  SELECT 'location', location FROM arrest_log)
+"""
+
+PARSE_DATE_VALUES_SQL = f"""
+WITH parsed AS (
+  SELECT capture_id, CASE WHEN status = 200 AND json_valid(body) THEN body::JSON END AS doc
+  FROM feed_pages WHERE feed = 'roster'),
+lists AS (
+  SELECT capture_id,
+         CASE WHEN json_type(doc) = 'ARRAY' THEN doc
+              WHEN json_type(doc, '$.rows') = 'ARRAY' THEN json_extract(doc, '$.rows')
+              WHEN json_type(doc, '$.data') = 'ARRAY' THEN json_extract(doc, '$.data')
+              WHEN json_type(doc, '$.records') = 'ARRAY' THEN json_extract(doc, '$.records') END AS items
+  FROM parsed),
+items AS (
+  SELECT capture_id, CAST(generate_subscripts(arr, 1) - 1 AS INT) AS pos, unnest(arr) AS item
+  FROM (SELECT capture_id, json_extract(items, '$[*]') AS arr FROM lists WHERE items IS NOT NULL)),
+vals AS (
+  SELECT capture_id, pos, f.field,
+         CASE WHEN json_type(item, '$.' || f.field) = 'VARCHAR' THEN json_extract_string(item, '$.' || f.field) END AS raw
+  FROM items, (VALUES ('dob'), ('date_arr')) AS f(field))
+SELECT capture_id, pos, field, raw, {record_date_sql('raw')} AS value FROM vals
+"""

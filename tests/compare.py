@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
+import json
 import math
 import os
 
@@ -30,6 +32,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return _norm(v.tolist())
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None and hasattr(v, "replace"):
@@ -46,10 +50,20 @@ def rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     return sorted(out, key=repr)
 
 
-def assert_same(spark_df, con, sql: str):
-    cols = spark_df.columns
-    got = rows(spark_df.toPandas(), cols)
-    exp_df = con.execute(sql).df()
+def _json_value(s):
+    """JSON text in one spelling: keys sorted, numbers as floats (``1`` and ``1.0`` are one value)."""
+    return None if s is None else json.dumps(json.loads(s, parse_int=float), sort_keys=True)
+
+
+def assert_same(spark_df, con, sql: str, skip=(), json_cols=()):
+    """Same rows (as multisets) in the Spark result and the SQL result; ``skip`` names columns
+    whose values are left open, ``json_cols`` columns of JSON text compared by parsed value."""
+    cols = [c for c in spark_df.columns if c not in skip]
+    got_df, exp_df = spark_df.toPandas(), con.execute(sql).df()
+    for c in json_cols:
+        got_df[c] = got_df[c].map(_json_value)
+        exp_df[c] = exp_df[c].map(_json_value)
+    got = rows(got_df, cols)
     exp = rows(exp_df, cols)
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     mism = [(g, e) for g, e in zip(got, exp) if g != e]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from civicfeed.plans import geocode, runs, upkeep
+from civicfeed.plans import bulletin, feeds, geocode, runs, upkeep
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -26,6 +26,26 @@ CASES = {
     "delete_keys": (upkeep.delete_keys_query, upkeep.DELETE_KEYS_SQL),
     "extract_coordinates": (geocode.extract_coordinates_query, geocode.EXTRACT_COORDINATES_SQL),
     "flag_bad_addresses": (geocode.flag_bad_addresses_query, geocode.FLAG_BAD_ADDRESSES_SQL),
+    "capture_pages_until_empty": (feeds.capture_pages_until_empty_query, feeds.CAPTURE_PAGES_UNTIL_EMPTY_SQL),
+    "capture_gate": (feeds.capture_gate_query, feeds.CAPTURE_GATE_SQL),
+    "page_manifest": (feeds.page_manifest_query, feeds.PAGE_MANIFEST_SQL),
+    "registry_changed_since": (feeds.registry_changed_since_query, feeds.REGISTRY_CHANGED_SINCE_SQL),
+    "narrative_time": (upkeep.narrative_time_query, upkeep.NARRATIVE_TIME_SQL),
+    "event_time_backfill": (upkeep.event_time_backfill_query, upkeep.EVENT_TIME_BACKFILL_SQL),
+    "patch_event_times": (upkeep.patch_event_times_query, upkeep.PATCH_EVENT_TIMES_SQL),
+    "normalize_text": (upkeep.normalize_text_query, upkeep.NORMALIZE_TEXT_SQL),
+    "parse_date_values": (upkeep.parse_date_values_query, upkeep.PARSE_DATE_VALUES_SQL),
+    "bulletin_records": (bulletin.bulletin_records_query, bulletin.BULLETIN_RECORDS_SQL),
+    "bulletin_load_summary": (bulletin.bulletin_load_summary_query, bulletin.BULLETIN_LOAD_SUMMARY_SQL),
+    "bulletin_reconcile": (bulletin.bulletin_reconcile_query, bulletin.BULLETIN_RECONCILE_SQL),
+}
+
+# Jobs whose SQL leaves some columns open or states JSON text that compares by parsed value:
+# name -> (job, SQL, columns left open, JSON columns).
+PARTIAL_CASES = {
+    "page_records": (feeds.page_records_query, feeds.PAGE_RECORDS_SQL, (), ("record",)),
+    "payload_triage": (feeds.payload_triage_query, feeds.PAYLOAD_TRIAGE_SQL, (), ("record",)),
+    "bulletin_load": (bulletin.bulletin_load_query, bulletin.BULLETIN_LOAD_SQL, ("lat", "lon"), ()),
 }
 
 
@@ -35,3 +55,11 @@ def test_matches_reference_sql(spark, data_dir, folder, name):
     base = f"{data_dir}/{folder}"
     fn, sql = CASES[name]
     assert_same(fn(spark, base), duck(base), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(PARTIAL_CASES))
+def test_matches_reference_sql_where_fixed(spark, data_dir, folder, name):
+    base = f"{data_dir}/{folder}"
+    fn, sql, skip, json_cols = PARTIAL_CASES[name]
+    assert_same(fn(spark, base), duck(base), sql, skip=skip, json_cols=json_cols)
