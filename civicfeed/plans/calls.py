@@ -16,6 +16,7 @@ from civicfeed.operators.merge import stored_keys
 from civicfeed.operators.store import materialize
 from civicfeed.sources.pages import jget, page_items
 from civicfeed.sources.tables import read_table
+from civicfeed.plans.sql_parts import PAGE_LISTS_SQL, record_date_sql
 
 TEXT_FIELDS = ("agency", "service", "nature", "address", "marker_details_xml", "rec_key", "icon_url", "icon")
 CALL_COLUMNS = ("id", "invid", "starttime", "closetime", "agency", "service", "nature", "address", "geox", "geoy",
@@ -149,3 +150,58 @@ def reproject_calls_query(spark: SparkSession, base: str) -> DataFrame:
     # Stage the struct once so the iterative latitude is computed once per row.
     xy = c.withColumn("_ll", reproject(F.col("geox"), F.col("geoy")))
     return xy.select("id", "geox", "geoy", F.col("_ll.lat").alias("lat"), F.col("_ll.lon").alias("lon"))
+
+
+# ---- statements of the results in DuckDB SQL, used to test the jobs above ------------------------
+
+def _num_sql(field: str) -> str:
+    """A JSON number other than 0, or numeric text, as double (missing, empty or 0 give null)."""
+    v = f"json_extract(item, '$.{field}')"
+    return (f"CASE WHEN json_type({v}) = 'VARCHAR' THEN TRY_CAST(nullif(trim(json_extract_string({v}, '$')), '') AS DOUBLE) "
+            f"WHEN json_type({v}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND CAST({v} AS DOUBLE) <> 0 THEN CAST({v} AS DOUBLE) END")
+
+
+def _int_sql(field: str, typ: str) -> str:
+    """A whole number, or text spelling one, as ``typ``; anything else null."""
+    t = f"json_extract_string(item, '$.{field}')"
+    return f"CASE WHEN regexp_full_match({t}, '\\s*[+-]?\\d+\\s*') THEN TRY_CAST(trim({t}) AS {typ}) END"
+
+
+def _date_text_sql(field: str) -> str:
+    return f"CASE WHEN json_type(item, '$.{field}') = 'VARCHAR' THEN json_extract_string(item, '$.{field}') END"
+
+
+_CALL_ITEMS_SQL = f"""
+WITH lists AS ({PAGE_LISTS_SQL}),
+items AS (
+  SELECT capture_id, fetched_at, page, CAST(generate_subscripts(arr, 1) - 1 AS INT) AS pos, unnest(arr) AS item
+  FROM (SELECT *, json_extract(items, '$[*]') AS arr FROM lists WHERE feed = 'calls' AND items IS NOT NULL)),
+raw AS (
+  SELECT capture_id, fetched_at, page, pos, {_int_sql('id', 'BIGINT')} AS id, {_int_sql('invid', 'INTEGER')} AS invid,
+         {_date_text_sql('starttime')} AS start_raw, {_date_text_sql('closetime')} AS close_raw,
+         {", ".join(f"json_extract_string(item, '$.{f}') AS {f}" for f in TEXT_FIELDS)},
+         {_num_sql('geox')} AS geox, {_num_sql('geoy')} AS geoy
+  FROM items)
+SELECT * EXCLUDE (start_raw, close_raw), {record_date_sql('start_raw')} AS starttime,
+       {record_date_sql('close_raw')} AS closetime
+FROM raw
+"""
+
+LOAD_WITH_REJECTS_SQL = f"""
+WITH typed AS ({_CALL_ITEMS_SQL}),
+r AS (SELECT capture_id, page, pos,
+             list_filter([CASE WHEN id IS NULL THEN 'id_not_integer' END, CASE WHEN invid IS NULL THEN 'invid_null' END,
+                          CASE WHEN starttime IS NULL THEN 'starttime_null' END,
+                          CASE WHEN agency IS NULL THEN 'agency_null' END], lambda x: x IS NOT NULL) AS reasons
+      FROM typed)
+SELECT capture_id, page, pos, len(reasons) = 0 AS ok, reasons FROM r
+"""
+
+# The inserted calls without the geocoded columns, whose values depend on the gazetteer fallbacks.
+CALLS_LOAD_SQL = f"""
+WITH typed AS ({_CALL_ITEMS_SQL}),
+valid AS (SELECT * FROM typed WHERE id IS NOT NULL AND invid IS NOT NULL AND starttime IS NOT NULL AND agency IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, page, pos, capture_id) AS rn FROM valid)
+SELECT {", ".join(c for c in CALL_COLUMNS if c not in ("lat", "lon"))}
+FROM ranked r WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM dispatch_calls d WHERE d.id = r.id)
+"""

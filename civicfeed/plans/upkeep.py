@@ -14,7 +14,7 @@ from civicfeed.operators.ordering import prefix_sums, top_n
 from civicfeed.plans.bulletin import bulletin_items
 from civicfeed.sources.pages import jget, page_items
 from civicfeed.sources.tables import read_table
-from civicfeed.plans.sql_parts import narrative_time_sql, norm_sql, record_date_sql
+from civicfeed.plans.sql_parts import PAGE_LISTS_SQL, narrative_time_sql, norm_sql, record_date_sql, strip_sql
 
 
 def backfill_event_time(arrests: DataFrame) -> DataFrame:
@@ -295,3 +295,31 @@ vals AS (
   FROM items, (VALUES ('dob'), ('date_arr')) AS f(field))
 SELECT capture_id, pos, field, raw, {record_date_sql('raw')} AS value FROM vals
 """
+
+# A bulletin source id as text: a string as given, a non-zero number as its integer digits, else empty.
+_RAW_ID_SQL = ("CASE WHEN json_type(item, '$.id') = 'VARCHAR' THEN json_extract_string(item, '$.id') "
+               "WHEN json_type(item, '$.id') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND CAST(json_extract(item, '$.id') AS DOUBLE) <> 0 "
+               "THEN CAST(CAST(trunc(CAST(json_extract(item, '$.id') AS DOUBLE)) AS HUGEINT) AS VARCHAR) ELSE '' END")
+
+KEY_COUNTS_SQL = f"""
+WITH lists AS ({PAGE_LISTS_SQL}),
+items AS (SELECT feed, unnest(json_extract(items, '$[*]')) AS item FROM lists WHERE items IS NOT NULL),
+keyed AS (
+  SELECT feed, CASE
+    WHEN feed = 'bulletin' THEN CASE WHEN json_extract_string(item, '$.key') IS NOT NULL THEN
+      md5({strip_sql(_RAW_ID_SQL)} || '_' || {norm_sql("json_extract_string(item, '$.name')")} || '_'
+          || {norm_sql("json_extract_string(item, '$.time')")} || '_' || {norm_sql("json_extract_string(item, '$.charge')")}
+          || '_' || {norm_sql("json_extract_string(item, '$.location')")})
+      || chr(1) || {strip_sql("json_extract_string(item, '$.key')")} END
+    WHEN feed = 'calls' THEN CASE WHEN regexp_full_match(json_extract_string(item, '$.id'), '\\s*[+-]?\\d+\\s*')
+                             THEN CAST(TRY_CAST(trim(json_extract_string(item, '$.id')) AS BIGINT) AS VARCHAR) END
+    WHEN feed = 'roster' THEN json_extract_string(item, '$.book_id')
+    WHEN feed = 'supervision' THEN nullif({strip_sql("json_extract_string(item, '$.OffenderNumber')")}, '')
+    WHEN feed = 'registry' THEN nullif({strip_sql("json_extract_string(item, '$.registrant_id')")}, '') END AS k
+  FROM items)
+SELECT 'arrest_log' AS source, count(*) AS rows, count(DISTINCT (id, key)) FILTER (WHERE id IS NOT NULL AND key IS NOT NULL) AS keys
+FROM arrest_log
+UNION ALL SELECT 'dispatch_calls', count(*), count(DISTINCT id) FROM dispatch_calls
+UNION ALL SELECT 'roster_state', count(*), count(DISTINCT book_id) FROM roster_state
+UNION ALL SELECT feed, count(*), count(DISTINCT k) FROM keyed GROUP BY feed
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from civicfeed.plans import bulletin, feeds, geocode, runs, upkeep
+from civicfeed.plans import bulletin, calls, feeds, geocode, runs, upkeep
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -38,6 +38,8 @@ CASES = {
     "bulletin_records": (bulletin.bulletin_records_query, bulletin.BULLETIN_RECORDS_SQL),
     "bulletin_load_summary": (bulletin.bulletin_load_summary_query, bulletin.BULLETIN_LOAD_SUMMARY_SQL),
     "bulletin_reconcile": (bulletin.bulletin_reconcile_query, bulletin.BULLETIN_RECONCILE_SQL),
+    "load_with_rejects": (calls.load_with_rejects_query, calls.LOAD_WITH_REJECTS_SQL),
+    "key_counts": (upkeep.key_counts_query, upkeep.KEY_COUNTS_SQL),
 }
 
 # Jobs whose SQL leaves some columns open or states JSON text that compares by parsed value:
@@ -46,6 +48,7 @@ PARTIAL_CASES = {
     "page_records": (feeds.page_records_query, feeds.PAGE_RECORDS_SQL, (), ("record",)),
     "payload_triage": (feeds.payload_triage_query, feeds.PAYLOAD_TRIAGE_SQL, (), ("record",)),
     "bulletin_load": (bulletin.bulletin_load_query, bulletin.BULLETIN_LOAD_SQL, ("lat", "lon"), ()),
+    "calls_load": (calls.calls_load_query, calls.CALLS_LOAD_SQL, ("lat", "lon"), ()),
 }
 
 
