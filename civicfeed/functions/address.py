@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicfeed.functions.text import collapse_ws, strip_ws
+from civicfeed.operators.joins import bounded_broadcast
 
 # Street suffixes that mark the text after "AT" as an address.
 STREET_SUFFIXES = (" ST", " AVE", " RD", " DR", " LN", " CT", " PKWY", " CIR", " PL", " HWY")
@@ -65,7 +66,7 @@ def clean_address(df: DataFrame, src: str, out: str, rules: AddressRules, places
     place = f"__{out}_place"
     if places is not None:
         p = places.select(strip_ws(F.upper("name")).alias(w), F.col("address").alias(place))
-        df = df.join(F.broadcast(p), w, "left")
+        df = df.join(bounded_broadcast(p), w, "left")
     else:
         df = df.withColumn(place, F.lit(None).cast("string"))
     for marker in UNKNOWN_STREET:

@@ -19,6 +19,7 @@ from civicfeed.functions.markup import cells, first, parse_html, table_rows
 from civicfeed.functions.text import normalize_bond, strip_ws, url_join
 from civicfeed.functions.values import as_int, as_text, is_number, is_text
 from civicfeed.operators.dedup import keep_first, keep_latest
+from civicfeed.operators.joins import bounded_broadcast
 from civicfeed.operators.store import materialize
 from civicfeed.sources.pages import jget, page_items
 from civicfeed.sources.tables import read_table
@@ -242,13 +243,13 @@ def roster_sync(state: DataFrame, snapshot_items: DataFrame, details: DataFrame)
     snaps = snaps.withColumn("snap_no", F.row_number().over(Window.orderBy("fetched_at", "capture_id")))
     snaps = snaps.withColumn("released_at", utc_wall_time("fetched_at"))
     first_at = snaps.agg(F.min_by("released_at", "snap_no")).first()[0]
-    items = snapshot_items.join(F.broadcast(snaps.select("capture_id", "snap_no")), "capture_id")
+    items = snapshot_items.join(bounded_broadcast(snaps.select("capture_id", "snap_no")), "capture_id")
     fields = ["invid", *ROSTER_LIST_TEXT, "age", "dob", "arrest_date"]
-    last = items.groupBy("book_id").agg(F.max(F.struct("snap_no", (-F.col("pos")).alias("np"), "page",
-                                                       *fields)).alias("l"))
+    last = items.groupBy("book_id").agg(F.max(F.struct("snap_no", (-F.col("page")).alias("np"),
+                                                       (-F.col("pos")).alias("npos"), *fields)).alias("l"))
     last = last.select("book_id", F.col("l.snap_no").alias("last_snap"), *[F.col(f"l.{f}").alias(f) for f in fields])
     nxt = snaps.select((F.col("snap_no") - 1).alias("last_snap"), F.col("released_at").alias("next_release"))
-    listed = last.join(F.broadcast(nxt), "last_snap", "left")
+    listed = last.join(bounded_broadcast(nxt), "last_snap", "left")
     rd = roster_details(details).select("entity_key", "fetched_at", "total_bond", "next_court_date", "photo")
     latest = keep_latest(rd, ["entity_key"], ["fetched_at"]).select(
         F.col("entity_key").alias("book_id"), F.col("total_bond").alias("total_bond_amount"), "next_court_date",
