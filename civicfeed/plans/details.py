@@ -23,6 +23,7 @@ from civicfeed.operators.joins import bounded_broadcast
 from civicfeed.operators.store import materialize
 from civicfeed.sources.pages import jget, page_items
 from civicfeed.sources.tables import read_table
+from civicfeed.plans.sql_parts import PAGE_LISTS_SQL, strip_sql
 
 # Photo size of the site's "no photo" placeholder image.
 PLACEHOLDER_PHOTO_BYTES = (1981,)
@@ -367,3 +368,32 @@ def roster_sync_query(spark: SparkSession, base: str) -> DataFrame:
     return roster_sync(read_table(spark, base, "roster_state"), snaps, _details(spark, base)).select(
         "book_id", "firstname", "lastname", "age", "dob", "arrest_date", "released_date", "total_bond_amount",
         "next_court_date", "photo_data", "last_updated")
+
+
+# ---- statements of the results in DuckDB SQL, used to test the jobs above ------------------------
+
+_AGE_SQL = ("CASE WHEN json_type(item, '$.Age') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN "
+            "CASE WHEN CAST(json_extract(item, '$.Age') AS DOUBLE) <> 0 THEN CAST(trunc(CAST(json_extract(item, '$.Age') AS DOUBLE)) AS INTEGER) END "
+            "WHEN json_type(item, '$.Age') = 'VARCHAR' AND regexp_full_match(" + strip_sql("json_extract_string(item, '$.Age')")
+            + ", '[+-]?\\d+') THEN TRY_CAST(" + strip_sql("json_extract_string(item, '$.Age')") + " AS INTEGER) END")
+
+# First list entry per trimmed, non-blank offender number.
+SUPERVISION_LIST_SQL = f"""
+WITH lists AS ({PAGE_LISTS_SQL}),
+items AS (
+  SELECT capture_id, fetched_at, page, CAST(generate_subscripts(arr, 1) - 1 AS INT) AS pos, unnest(arr) AS item
+  FROM (SELECT *, json_extract(items, '$[*]') AS arr FROM lists WHERE feed = 'supervision' AND items IS NOT NULL)),
+typed AS (
+  SELECT capture_id, fetched_at, page, pos, {strip_sql("json_extract_string(item, '$.OffenderNumber')")} AS OffenderNumber,
+         {strip_sql("json_extract_string(item, '$.Name')")} AS Name, {strip_sql("json_extract_string(item, '$.Gender')")} AS Gender,
+         {_AGE_SQL} AS Age
+  FROM items)
+SELECT OffenderNumber, arg_min(Name, (fetched_at, page, pos, capture_id)) AS Name,
+       arg_min(Gender, (fetched_at, page, pos, capture_id)) AS Gender, arg_min(Age, (fetched_at, page, pos, capture_id)) AS Age
+FROM typed WHERE length(OffenderNumber) > 0 GROUP BY OffenderNumber
+"""
+
+SUPERVISION_LIST_PAGE_SQL = f"""
+SELECT OffenderNumber, Name, Gender, Age, row_number() OVER (ORDER BY OffenderNumber COLLATE "binary") - 1 AS row_no
+FROM ({SUPERVISION_LIST_SQL}) ORDER BY OffenderNumber COLLATE "binary" LIMIT 25
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from civicfeed.plans import bulletin, calls, feeds, geocode, runs, upkeep
+from civicfeed.plans import bulletin, calls, details, feeds, geocode, runs, upkeep
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -40,6 +40,7 @@ CASES = {
     "bulletin_reconcile": (bulletin.bulletin_reconcile_query, bulletin.BULLETIN_RECONCILE_SQL),
     "load_with_rejects": (calls.load_with_rejects_query, calls.LOAD_WITH_REJECTS_SQL),
     "key_counts": (upkeep.key_counts_query, upkeep.KEY_COUNTS_SQL),
+    "supervision_list_page": (details.supervision_list_page_query, details.SUPERVISION_LIST_PAGE_SQL),
 }
 
 # Jobs whose SQL leaves some columns open or states JSON text that compares by parsed value:
@@ -49,6 +50,7 @@ PARTIAL_CASES = {
     "payload_triage": (feeds.payload_triage_query, feeds.PAYLOAD_TRIAGE_SQL, (), ("record",)),
     "bulletin_load": (bulletin.bulletin_load_query, bulletin.BULLETIN_LOAD_SQL, ("lat", "lon"), ()),
     "calls_load": (calls.calls_load_query, calls.CALLS_LOAD_SQL, ("lat", "lon"), ()),
+    "supervision_load": (details.supervision_load_query, details.SUPERVISION_LIST_SQL, ("has_detail", "n_charges"), ()),
 }
 
 
