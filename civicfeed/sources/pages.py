@@ -61,11 +61,13 @@ def pages_until_empty(pages: DataFrame) -> DataFrame:
     """Keep, per capture, the pages numbered below its first ending page (all when none ends).
 
     The first ending page of each capture is a small partial aggregate joined back, so a
-    capture with very many pages is never gathered into one task.
+    capture with very many pages is never gathered into one task. It is a conditional ``min``
+    rather than a filter on ``ends``: a filter would have the optimizer substitute the parsed
+    list into the predicate once per reference, parsing each body several times.
     """
     marked = page_endings(pages)
-    first_end = (marked.filter("ends").groupBy("capture_id")
-                 .agg(F.min("page").alias("first_end")))
+    first_end = (marked.groupBy("capture_id")
+                 .agg(F.min(F.when(F.col("ends"), F.col("page"))).alias("first_end")))
     kept = marked.join(first_end, "capture_id", "left").filter(
         F.col("first_end").isNull() | (F.col("page") < F.col("first_end")))
     return kept.drop("first_end", "ends")

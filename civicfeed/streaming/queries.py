@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from civicfeed.operators.dedup import keep_latest
 from civicfeed.operators.store import append_once
 from civicfeed.plans import calls as C
+from civicfeed.plans.bulletin import BULLETIN_RECORDS_SQL
+from civicfeed.plans.sql_parts import strip_sql
 from civicfeed.plans.geocode import geocoder_for
 from civicfeed.session import scratch_path
 from civicfeed.sources.tables import table_path
@@ -75,3 +77,21 @@ def run_log_stream_query(spark: SparkSession, base: str, max_files: int | None =
     work = scratch_path(spark, "run-log-stream")
     append_log_lines(spark, table_path(base, "run_log_lines"), f"{work}/logs", f"{work}/checkpoint", max_files)
     return spark.read.parquet(f"{work}/logs").select("log_id", "run_id", "line", "created_at")
+
+
+# ---- statements of the final results in DuckDB SQL, used to test the streams above ---------------
+
+RUN_LOG_STREAM_SQL = f"""
+SELECT log_id, run_id, {strip_sql('log_text')} AS line, created_at
+FROM run_log_lines WHERE length({strip_sql('log_text')}) > 0
+"""
+
+# Late records with the default lookback of seven days.
+BULLETIN_LATE_ROWS_SQL = f"""
+WITH recs AS ({BULLETIN_RECORDS_SQL}),
+days AS (SELECT DISTINCT capture_id, feed_day, CAST(timezone('UTC', fetched_at) AS DATE) AS fetched_day
+         FROM feed_pages WHERE feed = 'bulletin')
+SELECT r.capture_id, r.page, r.pos, r.id, r.key, d.feed_day, CAST(date_diff('day', d.feed_day, d.fetched_day) AS INT) AS lag
+FROM recs r JOIN days d USING (capture_id)
+WHERE date_diff('day', d.feed_day, d.fetched_day) >= 7
+"""

@@ -3,6 +3,7 @@
 import pytest
 
 from civicfeed.plans import bulletin, calls, details, feeds, geocode, runs, upkeep
+from civicfeed.streaming import queries as streams
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -41,6 +42,8 @@ CASES = {
     "load_with_rejects": (calls.load_with_rejects_query, calls.LOAD_WITH_REJECTS_SQL),
     "key_counts": (upkeep.key_counts_query, upkeep.KEY_COUNTS_SQL),
     "supervision_list_page": (details.supervision_list_page_query, details.SUPERVISION_LIST_PAGE_SQL),
+    "run_log_stream": (streams.run_log_stream_query, streams.RUN_LOG_STREAM_SQL),
+    "bulletin_late_rows": (streams.bulletin_late_rows_query, streams.BULLETIN_LATE_ROWS_SQL),
 }
 
 # Jobs whose SQL leaves some columns open or states JSON text that compares by parsed value:

@@ -103,3 +103,20 @@ def test_calls_dedup_horizon(spark):
     got = sorted((r["id"], r["capture_id"]) for r in spark.read.parquet(f"{base}/out").collect())
     assert got == [(1, "a"), (1, "c"), (2, "a"), (2, "c")]
     assert os.path.isdir(f"{base}/ckpt")
+
+
+def test_roster_stream_out_of_order_equals_sync(spark, data_dir):
+    """Snapshots landing out of fetch order end in the roster the one-plan sync gives."""
+    from civicfeed.plans import details
+
+    base, held = _stage(spark, data_dir, ["feed_pages", "detail_pages", "roster_state"], {"feed_pages": 3})
+    work = tempfile.mkdtemp(prefix="civicfeed-work-")
+    for i in (1, 0, 2):
+        _land(held["feed_pages"][i], base, "feed_pages", i)
+        loads.RosterStream(spark, base, work).run(max_files=1)
+    streamed = loads.RosterStream(spark, base, work).roster()
+    pages = spark.read.parquet(f"{base}/feed_pages.parquet")
+    batch = details.roster_sync(spark.read.parquet(f"{base}/roster_state.parquet"), details.roster_snapshots(pages),
+                                spark.read.parquet(f"{base}/detail_pages.parquet"))
+    cols = ["book_id", "firstname", "age", "dob", "arrest_date", "released_date", "total_bond_amount", "next_court_date"]
+    assert _rows(streamed, cols) == _rows(batch, cols)
