@@ -324,3 +324,16 @@ day AS (SELECT max(feed_day) - INTERVAL 1 DAY AS d FROM feed_pages WHERE feed =
 SELECT DISTINCT registrant_id, CAST({record_date_sql('raw')} AS DATE) AS last_changed
 FROM typed, day WHERE length(registrant_id) > 0 AND CAST({record_date_sql('raw')} AS DATE) = CAST(day.d AS DATE)
 """
+
+# Freshness as of the latest landed fetch.
+FEED_FRESHNESS_SQL = f"""
+WITH gate AS ({CAPTURE_GATE_SQL}),
+caps AS (SELECT feed, capture_id, max(fetched_at) AS fetched_at FROM feed_pages GROUP BY feed, capture_id),
+per AS (SELECT c.feed, count(*) AS captures, max(c.fetched_at) AS last_fetch,
+               max(c.fetched_at) FILTER (WHERE NOT g.failed) AS last_good
+        FROM caps c JOIN gate g USING (capture_id) GROUP BY c.feed),
+as_of AS (SELECT max(fetched_at) AS at FROM feed_pages)
+SELECT feed, captures, last_fetch, last_good,
+       CAST(floor((epoch_us(as_of.at) - epoch_us(last_good)) / 3600000000) AS BIGINT) AS hours_since_good
+FROM per, as_of
+"""

@@ -11,7 +11,7 @@ from civicfeed.functions.values import as_long, as_text
 from civicfeed.operators.dedup import check_primary_key, duplicate_groups, semantic_dedup
 from civicfeed.operators.merge import delete_keys
 from civicfeed.operators.ordering import prefix_sums, top_n
-from civicfeed.plans.bulletin import bulletin_items
+from civicfeed.plans.bulletin import BULLETIN_RECORDS_SQL, bulletin_items
 from civicfeed.sources.pages import jget, page_items
 from civicfeed.sources.tables import read_table
 from civicfeed.plans.sql_parts import PAGE_LISTS_SQL, narrative_time_sql, norm_sql, record_date_sql, strip_sql
@@ -323,3 +323,10 @@ UNION ALL SELECT 'dispatch_calls', count(*), count(DISTINCT id) FROM dispatch_ca
 UNION ALL SELECT 'roster_state', count(*), count(DISTINCT book_id) FROM roster_state
 UNION ALL SELECT feed, count(*), count(DISTINCT k) FROM keyed GROUP BY feed
 """
+
+# Lookup of every content id seen in the landed bulletin pages.
+LOOKUP_KEYS_SQL = """
+WITH req AS (SELECT DISTINCT id FROM ({records}))
+SELECT r.id, a.key, a.name, a.event_time, a.id IS NOT NULL AS found
+FROM req r LEFT JOIN arrest_log a ON a.id = r.id
+""".format(records=BULLETIN_RECORDS_SQL)

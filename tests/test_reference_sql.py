@@ -44,6 +44,8 @@ CASES = {
     "supervision_list_page": (details.supervision_list_page_query, details.SUPERVISION_LIST_PAGE_SQL),
     "run_log_stream": (streams.run_log_stream_query, streams.RUN_LOG_STREAM_SQL),
     "bulletin_late_rows": (streams.bulletin_late_rows_query, streams.BULLETIN_LATE_ROWS_SQL),
+    "feed_freshness": (feeds.feed_freshness_query, feeds.FEED_FRESHNESS_SQL),
+    "lookup_keys": (upkeep.lookup_keys_query, upkeep.LOOKUP_KEYS_SQL),
 }
 
 # Jobs whose SQL leaves some columns open or states JSON text that compares by parsed value:
