@@ -60,24 +60,54 @@ def bulletin_records(pages: DataFrame) -> DataFrame:
     return bulletin_items(pages).select(*RECORD_COLUMNS)
 
 
-def classify_records(items: DataFrame, target: DataFrame) -> DataFrame:
-    """Every record with ``outcome``: rejected, stored, repeat or inserted.
+def _flag_stored(items: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rejected records, valid records with ``_stored``), the stored-key lookup done once.
 
-    One shuffle on (id, key) serves both the stored-key lookup and the winner choice; the
-    winner per key is a partial aggregate, so a hot key does not gather in one task.
+    Records without key or invid are split off before the join, so null keys never meet in
+    one join partition. The valid side is written once with its flag, so the stored table's
+    keys are read and joined a single time however many outcomes are derived from it.
     """
     ok = F.col("key").isNotNull() & F.col("invid").isNotNull()
     items = materialize(items)
-    rejected = items.filter(~ok).withColumn("outcome", F.lit("rejected"))
-    valid = items.filter(ok)
+    rejected = items.filter(~ok)
     known = stored_keys(target, KEY).withColumn("_stored", F.lit(True))
-    flagged = valid.join(known, KEY, "left")
-    stored = flagged.filter(F.col("_stored").isNotNull()).drop("_stored").withColumn("outcome", F.lit("stored"))
-    new = flagged.filter(F.col("_stored").isNull()).drop("_stored")
+    flagged = materialize(items.filter(ok).join(known, KEY, "left")
+                          .withColumn("_stored", F.coalesce("_stored", F.lit(False))))
+    return rejected, flagged
+
+
+def classify_records(items: DataFrame, target: DataFrame) -> DataFrame:
+    """Every record with ``outcome``: rejected, stored, repeat or inserted.
+
+    The winner per new key is a partial aggregate, so a hot key does not gather in one task.
+    """
+    rejected, flagged = _flag_stored(items, target)
+    stored = flagged.filter("_stored").drop("_stored").withColumn("outcome", F.lit("stored"))
+    new = flagged.filter(~F.col("_stored")).drop("_stored")
     winners = keep_first(new.select(*KEY, *ORDER), KEY, ORDER).withColumn("_win", F.lit(True))
     ranked = (new.join(winners, KEY + ORDER, "left")
               .withColumn("outcome", F.when(F.col("_win"), "inserted").otherwise("repeat")).drop("_win"))
-    return rejected.unionByName(stored).unionByName(ranked)
+    return rejected.withColumn("outcome", F.lit("rejected")).unionByName(stored).unionByName(ranked)
+
+
+def load_summary_counts(items: DataFrame, target: DataFrame) -> DataFrame:
+    """Per feed day: seen, inserted, stored, repeats and rejected, without labelling each record.
+
+    Inserted records are the winners of new keys, counted on their own feed day; repeats are
+    the other new records. Every step is a partial aggregate or the one stored-key join, and
+    the per-day tallies are combined at the end.
+    """
+    rejected, flagged = _flag_stored(items, target)
+    rej = rejected.groupBy("feed_day").agg(F.count("*").alias("rejected"))
+    per_day = flagged.groupBy("feed_day").agg(F.count("*").alias("valid"),
+                                              F.count_if("_stored").alias("stored"))
+    new = flagged.filter(~F.col("_stored")).select(*KEY, *ORDER, "feed_day")
+    inserted = (keep_first(new, KEY, ORDER).groupBy("feed_day").agg(F.count("*").alias("inserted")))
+    days = per_day.join(rej, "feed_day", "full_outer").join(inserted, "feed_day", "left")
+    z = F.lit(0).cast("bigint")
+    valid, stored, ins, rj = (F.coalesce(F.col(c), z) for c in ("valid", "stored", "inserted", "rejected"))
+    return days.select("feed_day", (valid + rj).alias("seen"), ins.alias("inserted"), stored.alias("stored"),
+                       (valid - stored - ins).alias("repeats"), rj.alias("rejected"))
 
 
 def enrich_event_time(df: DataFrame, src: str = "time", out: str = "event_time") -> DataFrame:
@@ -159,8 +189,7 @@ def bulletin_load_query(spark: SparkSession, base: str) -> DataFrame:
 
 def bulletin_load_summary_query(spark: SparkSession, base: str) -> DataFrame:
     items = bulletin_items(read_table(spark, base, "feed_pages"))
-    classified = classify_records(items, read_table(spark, base, "arrest_log", *KEY))
-    return load_summary(classified)
+    return load_summary_counts(items, read_table(spark, base, "arrest_log", *KEY))
 
 
 def bulletin_reconcile_query(spark: SparkSession, base: str, start: dt.date | None = None,
