@@ -17,8 +17,8 @@ from pyspark.sql import Window
 
 from civicfeed.functions.dates import utc_wall_time
 from civicfeed.functions.text import strip_ws
-from civicfeed.operators.dedup import keep_first
-from civicfeed.operators.store import append_once, publish, read_current
+from civicfeed.operators.dedup import keep_first, keep_latest
+from civicfeed.operators.store import append_once, current_version, materialize, publish, read_current
 from civicfeed.plans import bulletin as B
 from civicfeed.plans import calls as C
 from civicfeed.plans import details as D
@@ -248,25 +248,77 @@ def endpoint_health(checks: DataFrame, lateness: str = "1 hour", evict_after: in
 class RosterStream:
     """Roster list pages and detail pages as they land; each batch publishes a new roster version.
 
-    Snapshots are applied in fetch order even when they arrive out of order: each batch
-    re-applies every complete snapshot landed so far (one plan, see ``roster_sync``) to the
-    stored roster, so a late snapshot lands in its place.
+    Each complete snapshot is applied once: a batch whose snapshots are all later than the last
+    applied one applies just those to the current version. A snapshot that lands out of fetch
+    order restarts from the latest version published before its fetch time and re-applies the
+    landed snapshots after it, so the final roster is the one fetch order gives. The latest
+    detail page per inmate is kept as its own small table, and every inmate that was ever listed
+    takes its bond and court date from it, so a detail page landing after its snapshot still
+    counts. Work per batch grows with the roster and the batch, not with the stream's history
+    (except for the rare out-of-order restart).
     """
 
     def __init__(self, spark: SparkSession, base: str, work: str):
         self.spark, self.base, self.work = spark, base, work.rstrip("/")
 
+    def _versions(self) -> DataFrame | None:
+        return read_parts(self.spark, f"{self.work}/versions")
+
+    def _base_version(self, first_new) -> tuple[DataFrame, tuple | None]:
+        """The roster to apply new snapshots to and the (fetched_at, capture_id) it is through."""
+        versions = self._versions()
+        if versions is not None:
+            v = versions.filter(F.col("through_at").isNotNull())
+            if first_new is not None:
+                v = v.filter(F.struct("through_at", "through_cap") < F.struct(F.lit(first_new[0]), F.lit(first_new[1])))
+            row = v.orderBy(F.desc("through_at"), F.desc("through_cap"), F.desc("batch_no")).limit(1).first()
+            if row is not None:
+                return self.spark.read.parquet(row["path"]), (row["through_at"], row["through_cap"])
+        state = read_table(self.spark, self.base, "roster_state").select(*D.ROSTER_COLUMNS)
+        return state.withColumn("_listed", F.lit(False)), None
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        append_once(batch.filter(F.col("kind") == "list").drop("kind", "entity_key", "content"),
-                    f"{self.work}/landed_list", str(batch_id))
-        append_once(batch.filter(F.col("kind") == "detail").drop("kind", "capture_id", "page", "feed_day"),
-                    f"{self.work}/landed_detail", str(batch_id))
-        lists = read_parts(self.spark, f"{self.work}/landed_list")
-        dets = read_parts(self.spark, f"{self.work}/landed_detail")
-        state = read_table(self.spark, self.base, "roster_state")
-        snaps = D.roster_snapshots(lists.drop("batch"))
-        roster = D.roster_sync(state, snaps, dets.drop("batch"))
-        publish(roster, f"{self.work}/roster")
+        spark = self.spark
+        new_lists = batch.filter(F.col("kind") == "list").drop("kind", "entity_key", "content")
+        new_dets = batch.filter(F.col("kind") == "detail").drop("kind", "capture_id", "page", "feed_day")
+        append_once(new_lists, f"{self.work}/landed_list", str(batch_id))
+        append_once(new_dets, f"{self.work}/landed_detail", str(batch_id))
+        # Latest detail page per inmate, carried from version to version.
+        prev = current_version(spark, f"{self.work}/latest_detail")
+        dets = new_dets if prev is None else spark.read.parquet(prev).unionByName(new_dets)
+        publish(keep_latest(dets, ["entity_key"], ["fetched_at"]), f"{self.work}/latest_detail")
+        latest_dets = read_current(spark, f"{self.work}/latest_detail")
+        snaps_new = D.roster_snapshots(new_lists)
+        first_new = snaps_new.select("fetched_at", "capture_id").orderBy("fetched_at", "capture_id").limit(1).first()
+        current = self._base_version(None)
+        if first_new is None or current[1] is None or tuple(first_new) > current[1]:
+            base, through = current
+            snaps = snaps_new
+        else:
+            base, through = self._base_version(tuple(first_new))
+            landed = D.roster_snapshots(read_parts(spark, f"{self.work}/landed_list").drop("batch"))
+            snaps = landed if through is None else landed.filter(
+                F.struct("fetched_at", "capture_id") > F.struct(F.lit(through[0]), F.lit(through[1])))
+        snaps = materialize(snaps)
+        applied = D.roster_sync(base.drop("_listed"), snaps, latest_dets)
+        now_listed = snaps.select("book_id").distinct().withColumn("_now", F.lit(True))
+        marked = (applied.join(base.select("book_id", F.col("_listed").alias("_was")), "book_id", "left")
+                  .join(now_listed, "book_id", "left")
+                  .withColumn("_listed", F.coalesce("_was", F.lit(False)) | F.coalesce("_now", F.lit(False)))
+                  .drop("_was", "_now"))
+        fresh = D.roster_details(latest_dets).select(F.col("entity_key").alias("book_id"),
+                                                     F.col("total_bond").alias("_bond"), F.col("next_court_date").alias("_court"))
+        roster = marked.join(fresh, "book_id", "left").select(
+            *[F.when(F.col("_listed"), F.col(f"_{'bond' if c == 'total_bond_amount' else 'court'}")).otherwise(F.col(c)).alias(c)
+              if c in ("total_bond_amount", "next_court_date") else F.col(c) for c in D.ROSTER_COLUMNS], "_listed")
+        last = snaps.select("fetched_at", "capture_id").orderBy(F.desc("fetched_at"), F.desc("capture_id")).limit(1).first()
+        if last is not None and through is not None and tuple(last) < through:
+            last = None
+        path = publish(roster, f"{self.work}/roster")
+        through_at, through_cap = (tuple(last) if last is not None else (through or (None, None)))
+        meta = spark.createDataFrame([(int(batch_id), path, through_at, through_cap)],
+                                     "batch_no long, path string, through_at timestamp, through_cap string")
+        append_once(meta, f"{self.work}/versions", str(batch_id))
 
     def run(self, max_files: int | None = None) -> None:
         spark = self.spark
@@ -282,7 +334,7 @@ class RosterStream:
                       f"{self.work}/checkpoint")
 
     def roster(self) -> DataFrame:
-        return read_current(self.spark, f"{self.work}/roster")
+        return read_current(self.spark, f"{self.work}/roster").drop("_listed")
 
 
 def log_lines(lines: DataFrame) -> DataFrame:
