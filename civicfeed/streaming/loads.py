@@ -18,6 +18,7 @@ from pyspark.sql import Window
 from civicfeed.functions.dates import utc_wall_time
 from civicfeed.functions.text import strip_ws
 from civicfeed.operators.dedup import keep_first, keep_latest
+from civicfeed.operators.merge import stored_keys
 from civicfeed.operators.store import append_once, current_version, materialize, publish, read_current
 from civicfeed.plans import bulletin as B
 from civicfeed.plans import calls as C
@@ -44,10 +45,13 @@ class BulletinStream:
     """Bulletin pages loaded as they land.
 
     Per batch: land the pages; find the pages of touched captures that became releasable and
-    were not released before; type their records; keep the first per (id, key) not already in
-    the arrest log or inserted earlier; parse event time and geocode only those; append them.
-    With ``late_days`` set, records whose capture lag is at least that many days go to a side
-    table instead of the load.
+    were not released before; type their records; keep the first per (id, key) not in the
+    arrest log and either not written yet or earlier in fetch order than the record written for
+    it before; parse event time and geocode only those; append them with their fetch order. The
+    inserted rows are the first written record per key, so a repeat that lands late but was
+    fetched earlier takes its key's place, as in the batch load, while every part stays
+    append-only. With ``late_days`` set, records whose capture lag is at least that many days go
+    to a side table instead of the load.
     """
 
     def __init__(self, spark: SparkSession, base: str, work: str, geocoder=None, late_days: int | None = None):
@@ -55,10 +59,12 @@ class BulletinStream:
         self.geocoder, self.late_days = geocoder, late_days
         self.target = read_table(spark, base, "arrest_log", "id", "key")
 
-    def _inserted_keys(self) -> DataFrame:
+    def _written(self) -> DataFrame | None:
+        """Per key written so far: the fetch order of its written record."""
         parts = read_parts(self.spark, f"{self.work}/inserted")
-        keys = self.target
-        return keys if parts is None else keys.unionByName(parts.select("id", "key"))
+        if parts is None:
+            return None
+        return parts.groupBy(*B.KEY).agg(F.min(F.struct(*B.ORDER)).alias("_best"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -81,11 +87,15 @@ class BulletinStream:
             items = items.filter(F.col("lag") < self.late_days).drop("lag")
         ok = items.filter(F.col("key").isNotNull() & F.col("invid").isNotNull())
         first = keep_first(ok, B.KEY, B.ORDER)
-        new = first.join(self._inserted_keys().distinct(), B.KEY, "left_anti")
+        new = first.join(stored_keys(self.target, B.KEY), B.KEY, "left_anti")
+        written = self._written()
+        if written is not None:
+            new = (new.join(written, B.KEY, "left")
+                   .filter(F.col("_best").isNull() | (F.struct(*B.ORDER) < F.col("_best"))).drop("_best"))
         timed = B.enrich_event_time(new)
         placed = self.geocoder(timed, "location") if self.geocoder else timed.withColumns(
             {"lat": F.lit(None).cast("double"), "lon": F.lit(None).cast("double")})
-        append_once(placed.select(*B.ARREST_COLUMNS), f"{self.work}/inserted", str(batch_id))
+        append_once(placed.select(*B.ARREST_COLUMNS, *B.ORDER), f"{self.work}/inserted", str(batch_id))
         append_once(fresh.select("capture_id", "page"), f"{self.work}/released", str(batch_id))
         fresh.unpersist()
 
@@ -94,8 +104,11 @@ class BulletinStream:
         run_available(src.filter(F.col("feed") == "bulletin"), self.process, f"{self.work}/checkpoint")
 
     def inserted(self) -> DataFrame:
+        """The loaded rows: per (id, key) the written record first in fetch order."""
         parts = read_parts(self.spark, f"{self.work}/inserted")
-        return parts.drop("batch") if parts is not None else None
+        if parts is None:
+            return None
+        return keep_first(parts.drop("batch"), B.KEY, B.ORDER).select(*B.ARREST_COLUMNS)
 
     def late(self) -> DataFrame:
         parts = read_parts(self.spark, f"{self.work}/late")
@@ -126,8 +139,11 @@ class CallsStream:
         run_available(src.filter(F.col("feed") == "calls"), self.process, f"{self.work}/checkpoint")
 
     def inserted(self) -> DataFrame:
+        """The loaded rows: per (id, key) the written record first in fetch order."""
         parts = read_parts(self.spark, f"{self.work}/inserted")
-        return parts.drop("batch") if parts is not None else None
+        if parts is None:
+            return None
+        return keep_first(parts.drop("batch"), B.KEY, B.ORDER).select(*B.ARREST_COLUMNS)
 
 
 # ---- calls seen once per horizon (keyed state) ----------------------------------------------------

@@ -120,3 +120,45 @@ def test_roster_stream_out_of_order_equals_sync(spark, data_dir):
                                 spark.read.parquet(f"{base}/detail_pages.parquet"))
     cols = ["book_id", "firstname", "age", "dob", "arrest_date", "released_date", "total_bond_amount", "next_court_date"]
     assert _rows(streamed, cols) == _rows(batch, cols)
+
+
+def test_bulletin_stream_out_of_order_equals_batch(spark, data_dir):
+    """Pages landing against fetch order still load each key's earliest-fetched record."""
+    base, held = _stage(spark, data_dir, ["feed_pages", "arrest_log", "gazetteer", "place_aliases"], {"feed_pages": 3})
+    work = tempfile.mkdtemp(prefix="civicfeed-work-")
+    geo = geocoder_for(spark, base)
+    for i in (2, 0, 1):
+        _land(held["feed_pages"][i], base, "feed_pages", i)
+        loads.BulletinStream(spark, base, work, geo).run(max_files=1)
+    streamed = loads.BulletinStream(spark, base, work, geo).inserted()
+    batch = bulletin.bulletin_inserts(spark.read.parquet(f"{base}/feed_pages.parquet"),
+                                      spark.read.parquet(f"{base}/arrest_log.parquet"), geo)
+    cols = list(bulletin.ARREST_COLUMNS)
+    assert streamed.count() == batch.count() > 0
+    assert _rows(streamed, cols) == _rows(batch, cols)
+
+
+def test_bulletin_stream_earlier_repeat_landing_late_takes_its_place(spark, data_dir):
+    """A key first written from a later fetch is replaced by the earlier fetch that lands after it."""
+    import datetime as dt
+    import json
+
+    base = tempfile.mkdtemp(prefix="civicfeed-test-")
+    spark.read.parquet(f"{data_dir}/sf0.001/arrest_log.parquet").write.parquet(f"{base}/arrest_log.parquet")
+
+    # Made-up bulletin record, seen in two captures that differ only in an unhashed field.
+    def page(capture, fetched, crime):
+        rec = {"id": "9000001", "key": "AR", "invid": 7, "name": "TEST, PERSON", "time": "On 1/2/2025 at 10:00",
+               "charge": "THEFT", "location": "100 MAIN ST", "crime": crime}
+        return (("bulletin", capture, fetched, fetched.date(), 1, 200, json.dumps({"rows": [rec]})),
+                ("bulletin", capture, fetched, fetched.date(), 2, 200, json.dumps({"rows": []})))
+
+    schema = "feed string, capture_id string, fetched_at timestamp, feed_day date, page int, status int, body string"
+    early = page("cap-early", dt.datetime(2025, 1, 3, 8, 0), "FIRST SEEN")
+    late = page("cap-late", dt.datetime(2025, 1, 4, 8, 0), "SEEN AGAIN")
+    work = tempfile.mkdtemp(prefix="civicfeed-work-")
+    for i, rows in enumerate((late, early)):
+        spark.createDataFrame(list(rows), schema).coalesce(1).write.parquet(f"{base}/feed_pages.parquet/part={i}")
+        loads.BulletinStream(spark, base, work, None).run(max_files=1)
+    got = loads.BulletinStream(spark, base, work, None).inserted().select("id", "crime").collect()
+    assert [r["crime"] for r in got] == ["FIRST SEEN"]
