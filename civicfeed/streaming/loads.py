@@ -322,11 +322,14 @@ class RosterStream:
                   .join(now_listed, "book_id", "left")
                   .withColumn("_listed", F.coalesce("_was", F.lit(False)) | F.coalesce("_now", F.lit(False)))
                   .drop("_was", "_now"))
+        # Every inmate ever listed takes bond and court date from its latest detail page (or none).
         fresh = D.roster_details(latest_dets).select(F.col("entity_key").alias("book_id"),
-                                                     F.col("total_bond").alias("_bond"), F.col("next_court_date").alias("_court"))
+                                                     F.col("total_bond").alias("_fresh_total_bond_amount"),
+                                                     F.col("next_court_date").alias("_fresh_next_court_date"))
+        from_detail = ("total_bond_amount", "next_court_date")
         roster = marked.join(fresh, "book_id", "left").select(
-            *[F.when(F.col("_listed"), F.col(f"_{'bond' if c == 'total_bond_amount' else 'court'}")).otherwise(F.col(c)).alias(c)
-              if c in ("total_bond_amount", "next_court_date") else F.col(c) for c in D.ROSTER_COLUMNS], "_listed")
+            *[F.when(F.col("_listed"), F.col(f"_fresh_{c}")).otherwise(F.col(c)).alias(c) if c in from_detail
+              else F.col(c) for c in D.ROSTER_COLUMNS], "_listed")
         last = snaps.select("fetched_at", "capture_id").orderBy(F.desc("fetched_at"), F.desc("capture_id")).limit(1).first()
         if last is not None and through is not None and tuple(last) < through:
             last = None
