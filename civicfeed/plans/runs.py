@@ -372,3 +372,9 @@ SELECT log_id,
                       {_SQL_EDGE_WS}, '', 'g') AS value
 FROM t WHERE length(t) > 0 AND NOT starts_with(t, '#')
 """
+
+TASK_CONFIG_VALUES_SQL = """
+SELECT task_id, coalesce(json_valid(config_json), false) AS valid,
+       CASE WHEN json_valid(config_json) THEN CAST(json(config_json) AS VARCHAR) ELSE config_json END AS config
+FROM job_tasks
+"""

@@ -51,8 +51,14 @@ def rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
 
 
 def _json_value(s):
-    """JSON text in one spelling: keys sorted, numbers as floats (``1`` and ``1.0`` are one value)."""
-    return None if s is None else json.dumps(json.loads(s, parse_int=float), sort_keys=True)
+    """JSON text in one spelling: keys sorted, numbers as floats (``1`` and ``1.0`` are one value).
+    Text that is not JSON is kept as it is."""
+    if s is None:
+        return None
+    try:
+        return json.dumps(json.loads(s, parse_int=float), sort_keys=True)
+    except ValueError:
+        return s
 
 
 def assert_same(spark_df, con, sql: str, skip=(), json_cols=()):
