@@ -13,7 +13,6 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from civicfeed.functions.dates import utc_wall_time
 from civicfeed.functions.text import strip_ws
@@ -33,12 +32,22 @@ def releasable_pages(landed: DataFrame) -> DataFrame:
     none of them (nor the page itself) ends the listing.
 
     A page after a gap waits until the missing pages land; a page after an ending page never
-    loads. Works on page metadata (one row per page).
+    loads. Per capture, the first ending page and the first missing page are small aggregates
+    over page numbers (a missing page is one whose predecessor landed but it did not, or page 1),
+    joined back to the pages, so no capture is gathered into one task.
     """
     marked = page_endings(landed).select("capture_id", "page", "ends", "fetched_at", "status", "body", "feed_day")
-    w = Window.partitionBy("capture_id").orderBy("page").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    m = marked.withColumn("_seen", F.count("*").over(w)).withColumn("_ended", F.max(F.col("ends").cast("int")).over(w))
-    return m.filter((F.col("_seen") == F.col("page")) & (F.col("_ended") == 0)).drop("_seen", "_ended", "ends")
+    numbers = marked.select("capture_id", "page", "ends")
+    present = numbers.select("capture_id", "page").distinct()
+    after = present.select("capture_id", (F.col("page") + 1).alias("page"))
+    first = present.groupBy("capture_id").agg(F.min("page").alias("_lo")).filter(F.col("_lo") > 1).select(
+        "capture_id", F.lit(1).alias("page"))
+    gaps = after.join(present, ["capture_id", "page"], "left_anti").unionByName(first)
+    first_gap = gaps.groupBy("capture_id").agg(F.min("page").alias("_gap"))
+    first_end = numbers.groupBy("capture_id").agg(F.min(F.when(F.col("ends"), F.col("page"))).alias("_end"))
+    limits = first_gap.join(first_end, "capture_id", "left")
+    ok = (F.col("page") < F.col("_gap")) & (F.col("_end").isNull() | (F.col("page") < F.col("_end")))
+    return marked.join(limits, "capture_id").filter(ok).drop("_gap", "_end", "ends")
 
 
 class BulletinStream:
