@@ -378,3 +378,14 @@ SELECT task_id, coalesce(json_valid(config_json), false) AS valid,
        CASE WHEN json_valid(config_json) THEN CAST(json(config_json) AS VARCHAR) ELSE config_json END AS config
 FROM job_tasks
 """
+
+# Settings text as a map of its top-level fields; null, empty, invalid or non-object JSON is empty.
+_SETTINGS_MAP_SQL = ("CASE WHEN json_valid({c}) AND json_type({c}::JSON) = 'OBJECT' "
+                     "THEN CAST({c}::JSON AS MAP(VARCHAR, JSON)) ELSE MAP {{}}::MAP(VARCHAR, JSON) END")
+
+MERGE_TASK_CONFIG_SQL = f"""
+SELECT t.task_id,
+       CAST(to_json(map_concat({_SETTINGS_MAP_SQL.format(c='j.default_config')},
+                               {_SETTINGS_MAP_SQL.format(c='t.config_json')})) AS VARCHAR) AS config
+FROM job_tasks t JOIN job_defs j USING (job_id)
+"""

@@ -57,6 +57,7 @@ PARTIAL_CASES = {
     "calls_load": (calls.calls_load_query, calls.CALLS_LOAD_SQL, ("lat", "lon"), ()),
     "supervision_load": (details.supervision_load_query, details.SUPERVISION_LIST_SQL, ("has_detail", "n_charges"), ()),
     "task_config_values": (runs.task_config_values_query, runs.TASK_CONFIG_VALUES_SQL, (), ("config",)),
+    "merge_task_config": (runs.merge_task_config_query, runs.MERGE_TASK_CONFIG_SQL, (), ("config",)),
 }
 
 
