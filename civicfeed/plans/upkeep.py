@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicfeed.functions.dates import SENTINEL_TIME, sentinel_time, with_narrative_time, with_record_date
-from civicfeed.functions.text import normalize_text, strip_ws
-from civicfeed.functions.values import as_long, as_text
+from civicfeed.functions.text import content_id, normalize_text, strip_ws
+from civicfeed.functions.values import as_long, as_text, raw_id_text
 from civicfeed.operators.dedup import check_primary_key, duplicate_groups, semantic_dedup
 from civicfeed.operators.merge import delete_keys
 from civicfeed.operators.ordering import prefix_sums, top_n
@@ -177,8 +177,6 @@ def key_counts_query(spark: SparkSession, base: str) -> DataFrame:
         F.count("*").alias("rows"), F.count_distinct("book_id").alias("keys")).select(F.lit("roster_state").alias("source"), "*")
     pages = read_table(spark, base, "feed_pages")
     items = page_items(pages, keep=("feed",))
-    from civicfeed.functions.text import content_id
-    from civicfeed.functions.values import raw_id_text
     site = strip_ws(raw_id_text(jget("item", "$.id", "variant")))
     key_of = (F.when(F.col("feed") == "bulletin",
                      F.when(strip_ws(jget("item", "$.key")).isNotNull(),
