@@ -20,7 +20,7 @@ from civicfeed.operators.store import materialize
 SHINGLE_WORDS = 5
 SKETCH = 64
 # Values of each sketch that have an inverted list.
-LISTED = 24
+LISTED = 16
 PERCENT = 85
 # Members of each list, besides the most widespread one, that all others in it meet.
 DRAWS = 4
@@ -130,8 +130,9 @@ def find_near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SHINGL
         found = materialize(_confirm(_meet(listed, percent), nodes, docs, percent, size))
         if found.isEmpty():
             break
-        links = links.union(found)
-        grouped = components(links)
+        # Earlier rounds go on as one link for each node, to the name of its component.
+        grouped = components(links.union(found))
+        links = grouped.filter("node != component").toDF("a", "b")
         # What is linked with a list's most widespread member has met it; the others go on without them.
         left = listed.drop("component").join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
         hub = left.groupBy("value").agg(F.max(F.struct("spread", "node", "component")).alias("hub"))
