@@ -65,7 +65,8 @@ def clean_address(df: DataFrame, src: str, out: str, rules: AddressRules, places
         df = df.withColumn(w, F.replace(_c(w), F.lit(old), F.lit(new)))
     place = f"__{out}_place"
     if places is not None:
-        p = places.select(strip_ws(F.upper("name")).alias(w), F.col("address").alias(place))
+        # Names that become equal here count once, so that no address is doubled.
+        p = places.groupBy(strip_ws(F.upper("name")).alias(w)).agg(F.min("address").alias(place))
         df = df.join(bounded_broadcast(p), w, "left")
     else:
         df = df.withColumn(place, F.lit(None).cast("string"))

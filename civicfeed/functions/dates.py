@@ -2,8 +2,7 @@
 
 Formats are written in Spark pattern letters. Each letter group is matched the way the
 loaders' ``strptime`` matches it -- one or two digits for month, day, hour, minute and
-second, four digits for the year, ``AM``/``PM`` in any case, any whitespace run where the
-format has a space -- and the whole text must match. Matching is one regular expression
+second, four digits for the year, ``AM``/``PM`` in any case -- and the whole text must match. Matching is one regular expression
 per format; the fields are then assembled with ``try_make_timestamp_ntz``, so impossible
 dates (``2/30/2025``) give null and no time-zone rule can shift a wall-clock time.
 """
@@ -20,12 +19,12 @@ _FIELD_RE = {
     "yyyy": ("year", r"(\d\d\d\d)"),
     "MM": ("month", r"(1[0-2]|0[1-9]|[1-9])"),
     "M": ("month", r"(1[0-2]|0[1-9]|[1-9])"),
-    "dd": ("day", r"(3[01]|[12]\d|0[1-9]|[1-9]| [1-9])"),
-    "d": ("day", r"(3[01]|[12]\d|0[1-9]|[1-9]| [1-9])"),
+    "dd": ("day", r"(3[01]|[12]\d|0[1-9]|[1-9])"),
+    "d": ("day", r"(3[01]|[12]\d|0[1-9]|[1-9])"),
     "H": ("hour", r"(2[0-3]|[0-1]\d|\d)"),
     "h": ("hour12", r"(1[0-2]|0[1-9]|[1-9])"),
     "m": ("minute", r"([0-5]\d|\d)"),
-    "s": ("second", r"(6[0-1]|[0-5]\d|\d)"),
+    "s": ("second", r"([0-5]\d|\d)"),
     "a": ("ampm", r"(AM|PM)"),
 }
 
@@ -55,13 +54,12 @@ def _compile(fmt: str) -> tuple[str, list[str]]:
             roles.append(role)
             i = j
         elif ch.isspace():
-            out.append(r"\s+")
-            while i < len(fmt) and fmt[i].isspace():
-                i += 1
+            out.append(ch)
+            i += 1
         else:
             out.append("\\" + ch if not ch.isalnum() else ch)
             i += 1
-    return "(?iU)^" + "".join(out) + "$", roles
+    return "(?iU)^" + "".join(out) + r"\z", roles
 
 
 def _fields_of(parts: Column, roles: list[str]) -> Column:

@@ -19,17 +19,19 @@ class Node:
 
     def iter(self):
         """Element descendants in document order."""
-        for ch in self.children:
-            if isinstance(ch, Node):
-                yield ch
-                yield from ch.iter()
+        return (n for n in self._below() if isinstance(n, Node))
 
     def strings(self):
-        for ch in self.children:
-            if isinstance(ch, Node):
-                yield from ch.strings()
-            else:
-                yield ch
+        return (n for n in self._below() if not isinstance(n, Node))
+
+    def _below(self):
+        """Elements and texts in document order. Pages may nest thousands deep, so this keeps its own stack."""
+        todo = self.children[::-1]
+        while todo:
+            n = todo.pop()
+            yield n
+            if isinstance(n, Node):
+                todo.extend(reversed(n.children))
 
     def text(self) -> str:
         return "".join(s.strip() for s in self.strings() if s.strip())
@@ -98,17 +100,15 @@ def first(root: Node, tag: str, pred=lambda n: True) -> Node | None:
 
 def table_rows(table: Node) -> list[Node]:
     """Rows of a table (directly or inside its row groups), excluding rows of nested tables."""
-    out = []
-
-    def walk(n: Node):
-        for ch in n.children:
-            if isinstance(ch, Node):
-                if ch.tag == "tr":
-                    out.append(ch)
-                elif ch.tag != "table":
-                    walk(ch)
-
-    walk(table)
+    out, todo = [], table.children[::-1]
+    while todo:
+        n = todo.pop()
+        if not isinstance(n, Node) or n.tag == "table":
+            continue
+        if n.tag == "tr":
+            out.append(n)
+        else:
+            todo.extend(reversed(n.children))
     return out
 
 

@@ -1,9 +1,9 @@
 """Versioned Parquet tables: compute the next state, write it whole, then publish it.
 
 Parquet tables cannot be updated in place, so every change writes a complete new version
-folder and only then moves the table's ``_CURRENT`` pointer to it. Readers follow the pointer,
-so they never see a half-written version, and a failed or retried job leaves the published
-version untouched. Paths go through Hadoop's file system API, so any shared store works.
+folder and only then adds a pointer to it, numbered one higher than the last. Readers follow the highest
+pointer and no pointer is ever replaced, so at every moment there is a whole version to read, and a failed or
+retried job leaves the published one untouched. Paths go through Hadoop's file system API, so any shared store works.
 """
 
 from __future__ import annotations
@@ -21,13 +21,26 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def _pointers(spark: SparkSession, root: str) -> list[str]:
+    """Names of the published pointers of table ``root``, oldest first."""
+    fs, p, _ = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith(POINTER))
+
+
+def _rename(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the published version of table ``root``, or None when nothing is published."""
-    fs, _, jvm = _fs(spark, root)
-    ptr = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{POINTER}")
-    if not fs.exists(ptr):
+    """Folder of the newest published version of table ``root``, or None when nothing is published."""
+    found = _pointers(spark, root)
+    if not found:
         return None
-    stream = fs.open(ptr)
+    fs, _, jvm = _fs(spark, root)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{found[-1]}"))
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         name = reader.readLine()
@@ -59,10 +72,9 @@ def publish(df: DataFrame, root: str, partition_by: list[str] | None = None) ->
         out.write(bytearray(name.encode("utf-8")))
     finally:
         out.close()
-    final = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{POINTER}")
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
+    last = _pointers(spark, root)
+    number = int(last[-1].removeprefix(f"{POINTER}-")) + 1 if last else 1
+    _rename(fs, tmp, jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{POINTER}-{number:012d}"))
     return target
 
 
@@ -81,7 +93,7 @@ def append_once(df: DataFrame, root: str, batch_id: str) -> bool:
     df.write.mode("errorifexists").parquet(staging)
     fs2, sp, jvm = _fs(spark, staging)
     fs2.mkdirs(jvm.org.apache.hadoop.fs.Path(root))
-    fs2.rename(sp, p)
+    _rename(fs2, sp, p)
     return True
 
 

@@ -65,7 +65,7 @@ def roster_fields(body: str | None) -> dict:
         head_at = None
         for i, r in enumerate(rows):
             texts = [c.text().lower() for c in cells(r)]
-            if len(texts) >= 4 and all(h in texts for h in CHARGE_HEADER):
+            if all(h in texts for h in CHARGE_HEADER):
                 head_at, header = i, [c.text() for c in cells(r)]
                 break
         if head_at is None:
@@ -75,7 +75,7 @@ def roster_fields(body: str | None) -> dict:
             if len(tds) != 4:
                 continue
             vals = [c.text() for c in tds]
-            if [v.lower() for v in vals] == [h.lower() for h in header[:4]]:
+            if vals == header:
                 continue
             charges.append(dict(zip(("charge", "status", "docket", "bond"), vals)))
         break

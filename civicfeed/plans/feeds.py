@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civicfeed.functions.dates import with_record_date
 from civicfeed.functions.text import first_present, strip_ws
-from civicfeed.functions.values import as_int, as_text, is_text, is_number
+from civicfeed.functions.values import as_int, as_text, is_text, is_number, parse_json
 from civicfeed.operators.dedup import keep_latest
 from civicfeed.operators.merge import upsert
 from civicfeed.sources.pages import (capture_pages_until_empty, jget, page_items, page_manifest, page_records,
@@ -91,7 +91,7 @@ def triage_payloads(details: DataFrame) -> DataFrame:
     object: ok. Anything else (a list starting with text, a scalar, an unparsable body, another
     non-200 status): error.
     """
-    d = details.withColumn("_v", F.try_parse_json("body"))
+    d = details.withColumn("_v", parse_json("body"))
     as_list = F.try_variant_get("_v", "$", "array<variant>")
     first = F.try_variant_get("_v", "$[0]", "variant")
     chosen = F.when(_is_object(F.col("_v")), F.col("_v")).when(as_list.isNotNull() & _is_object(first), first)

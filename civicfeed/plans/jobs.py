@@ -21,6 +21,7 @@ from civicfeed.plans import details as D
 from civicfeed.plans import runs as R
 from civicfeed.plans import upkeep as U
 from civicfeed.plans.geocode import geocoder_for
+from civicfeed.sources.pages import page_items
 from civicfeed.sources.tables import read_table
 from civicfeed.streaming.common import read_parts
 
@@ -99,7 +100,7 @@ def load_supervision(spark: SparkSession, base: str, out: str, run_id: str) -> N
     pages = read_table(spark, base, "feed_pages")
     details = read_table(spark, base, "detail_pages")
     summary = D.supervision_load(pages, details)
-    if summary.limit(1).count() == 0 and D.supervision_list(pages).limit(1).count() > 0:
+    if summary.isEmpty() and not page_items(pages.filter(F.col("feed") == "supervision")).isEmpty():
         raise LoadFailed("supervision records were listed but none loaded")
     seen = read_parts(spark, f"{out}/supervision_summary")
     new = summary if seen is None else summary.join(seen.select("OffenderNumber"), "OffenderNumber", "left_anti")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from civicfeed.functions.values import parse_json
 from civicfeed.operators.joins import bounded_broadcast
 from civicfeed.operators.ordering import positions, prefix_sums, top_n
 from civicfeed.sources.tables import read_table
@@ -162,7 +163,7 @@ def scan_line_list(lines: DataFrame, text: str = "log_text", key: str = "log_id"
 
 def task_config_values(tasks: DataFrame) -> DataFrame:
     """Each task's settings text decoded as JSON, or the raw text where it is not valid JSON."""
-    v = F.try_parse_json("config_json")
+    v = parse_json("config_json")
     parsed = tasks.select("task_id", "config_json", v.alias("_v"))
     valid = F.col("_v").isNotNull()
     return parsed.select("task_id", F.coalesce(valid, F.lit(False)).alias("valid"),
@@ -171,7 +172,7 @@ def task_config_values(tasks: DataFrame) -> DataFrame:
 
 def _json_object(c: str):
     """A JSON text column as a map of its top-level fields; anything but an object is empty."""
-    m = F.try_variant_get(F.try_parse_json(c), "$", "map<string,variant>")
+    m = F.try_variant_get(parse_json(c), "$", "map<string,variant>")
     return F.coalesce(m, F.create_map().cast("map<string,variant>"))
 
 

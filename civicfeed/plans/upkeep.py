@@ -31,9 +31,10 @@ def patch_event_times(arrests: DataFrame) -> DataFrame:
     The fill depends only on the row itself, so it is a row-local projection: no join, no
     shuffle, and applying it twice changes nothing.
     """
-    parsed = with_narrative_time(arrests, "time", "_t")
-    fill = F.when(F.col("event_time").isNull(), F.coalesce("_t", sentinel_time())).otherwise(F.col("event_time"))
-    return parsed.withColumn("event_time", fill).drop("_t").select(*arrests.columns)
+    pending = arrests.withColumn("_text", F.when(F.col("event_time").isNull(), F.col("time")))
+    parsed = with_narrative_time(pending, "_text", "_t")
+    fill = F.coalesce("event_time", "_t", sentinel_time())
+    return parsed.withColumn("event_time", fill).select(*arrests.columns)
 
 
 def enrichment_backlog(arrests: DataFrame, calls: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ Library functions never create sessions themselves; they take the caller's.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -44,6 +45,14 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors of a cluster where it is not installed."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    with tempfile.TemporaryDirectory(prefix="civicfeed-") as folder:
+        archive = shutil.make_archive(f"{folder}/civicfeed", "zip", os.path.dirname(package), os.path.basename(package))
+        spark.sparkContext.addPyFile(archive)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicfeed.functions.values import as_long, is_number, parse_json
+
 # Envelope fields that may hold the record list, in order of preference.
 LIST_FIELDS = ("rows", "data", "records")
 
@@ -21,12 +23,18 @@ def jget(item, path: str, typ: str = "string") -> Column:
     return F.try_variant_get(item, path, typ)
 
 
+def keep_repeated_fields(df: DataFrame) -> None:
+    """Let a record repeat a field name (the last value counts), as JSON readers do; else its whole page is lost."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_record_list(pages: DataFrame, fields=LIST_FIELDS) -> DataFrame:
     """Add ``items`` (array<variant>): the page's record list, or null when it has none.
 
     Only status 200 pages with a JSON body carry a list. Also adds ``doc`` (the parsed body).
     """
-    parsed = pages.withColumn("doc", F.when(F.col("status") == 200, F.try_parse_json("body")))
+    keep_repeated_fields(pages)
+    parsed = pages.withColumn("doc", F.when(F.col("status") == 200, parse_json("body")))
     bare = F.try_variant_get("doc", "$", "array<variant>")
     wrapped = [F.try_variant_get("doc", f"$.{f}", "array<variant>") for f in fields]
     return parsed.withColumn("items", F.coalesce(bare, *wrapped))
@@ -87,8 +95,10 @@ def page_manifest(pages: DataFrame, size: int = 25, feed: str = "supervision") -
     with status 200.
     """
     p = pages.filter(F.col("feed") == feed).select("capture_id", "page", "status", "body")
-    doc = p.withColumn("doc", F.when(F.col("status") == 200, F.try_parse_json("body")))
-    total = F.try_variant_get("doc", "$.recordsFiltered", "bigint")
+    keep_repeated_fields(pages)
+    doc = p.withColumn("doc", F.when(F.col("status") == 200, parse_json("body")))
+    reported = F.try_variant_get("doc", "$.recordsFiltered", "variant")
+    total = F.when(is_number(reported), as_long(reported))
     totals = (doc.withColumn("total", total).filter(F.col("total").isNotNull())
               .groupBy("capture_id").agg(F.min_by("total", "page").alias("total")))
     offsets = (totals.filter(F.col("total") > 0)

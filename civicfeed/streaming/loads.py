@@ -27,12 +27,12 @@ from civicfeed.sources.tables import read_table, table_path
 from civicfeed.streaming.common import read_parts, run_available, stream_table
 
 
-def releasable_pages(landed: DataFrame) -> DataFrame:
+def releasable_pages(landed: DataFrame, wait: bool = True) -> DataFrame:
     """Pages of landed captures that may load: every earlier page of the capture has landed and
     none of them (nor the page itself) ends the listing.
 
-    A page after a gap waits until the missing pages land; a page after an ending page never
-    loads. Per capture, the first ending page and the first missing page are small aggregates
+    A page after a gap waits until the missing pages land, or, without ``wait``, no longer; a page after an
+    ending page never loads. Per capture, the first ending page and the first missing page are small aggregates
     over page numbers (a missing page is one whose predecessor landed but it did not, or page 1),
     joined back to the pages, so no capture is gathered into one task.
     """
@@ -46,7 +46,8 @@ def releasable_pages(landed: DataFrame) -> DataFrame:
     first_gap = gaps.groupBy("capture_id").agg(F.min("page").alias("_gap"))
     first_end = numbers.groupBy("capture_id").agg(F.min(F.when(F.col("ends"), F.col("page"))).alias("_end"))
     limits = first_gap.join(first_end, "capture_id", "left")
-    ok = (F.col("page") < F.col("_gap")) & (F.col("_end").isNull() | (F.col("page") < F.col("_end")))
+    in_turn = F.col("page") < F.col("_gap") if wait else F.lit(True)
+    ok = in_turn & (F.col("_end").isNull() | (F.col("page") < F.col("_end")))
     return marked.join(limits, "capture_id").filter(ok).drop("_gap", "_end", "ends")
 
 
@@ -80,9 +81,17 @@ class BulletinStream:
         append_once(batch.filter(F.col("feed") == "bulletin"), f"{self.work}/landed", str(batch_id))
         landed = spark.read.parquet(f"{self.work}/landed").drop("batch")
         touched = batch.select("capture_id").distinct()
-        pages = landed.join(touched, "capture_id", "left_semi")
-        released_before = read_parts(spark, f"{self.work}/released")
-        fresh = releasable_pages(pages)
+        self._load(releasable_pages(landed.join(touched, "capture_id", "left_semi")), str(batch_id))
+
+    def release_waiting(self) -> None:
+        """Load the pages that still wait for a missing one, once everything that has landed is processed."""
+        landed = read_parts(self.spark, f"{self.work}/landed")
+        if landed is not None:
+            last = landed.agg(F.max(F.col("batch").cast("long"))).first()[0]
+            self._load(releasable_pages(landed.drop("batch"), wait=False), f"rest-{last}")
+
+    def _load(self, fresh: DataFrame, part: str) -> None:
+        released_before = read_parts(self.spark, f"{self.work}/released")
         if released_before is not None:
             fresh = fresh.join(released_before.select("capture_id", "page"), ["capture_id", "page"], "left_anti")
         fresh = fresh.cache()
@@ -92,7 +101,7 @@ class BulletinStream:
             items = items.withColumn("lag", lag)
             late = items.filter(F.col("lag") >= self.late_days)
             append_once(late.select("capture_id", "page", "pos", "id", "key", "feed_day", F.col("lag").cast("int")),
-                        f"{self.work}/late", str(batch_id))
+                        f"{self.work}/late", part)
             items = items.filter(F.col("lag") < self.late_days).drop("lag")
         ok = items.filter(F.col("key").isNotNull() & F.col("invid").isNotNull())
         first = keep_first(ok, B.KEY, B.ORDER)
@@ -104,13 +113,14 @@ class BulletinStream:
         timed = B.enrich_event_time(new)
         placed = self.geocoder(timed, "location") if self.geocoder else timed.withColumns(
             {"lat": F.lit(None).cast("double"), "lon": F.lit(None).cast("double")})
-        append_once(placed.select(*B.ARREST_COLUMNS, *B.ORDER), f"{self.work}/inserted", str(batch_id))
-        append_once(fresh.select("capture_id", "page"), f"{self.work}/released", str(batch_id))
+        append_once(placed.select(*B.ARREST_COLUMNS, *B.ORDER), f"{self.work}/inserted", part)
+        append_once(fresh.select("capture_id", "page"), f"{self.work}/released", part)
         fresh.unpersist()
 
     def run(self, max_files: int | None = None) -> None:
         src = stream_table(self.spark, table_path(self.base, "feed_pages"), max_files)
         run_available(src.filter(F.col("feed") == "bulletin"), self.process, f"{self.work}/checkpoint")
+        self.release_waiting()
 
     def inserted(self) -> DataFrame:
         """The loaded rows: per (id, key) the written record first in fetch order."""
