@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from civicfeed.functions.values import parse_json
 from civicfeed.operators.joins import bounded_broadcast
-from civicfeed.operators.ordering import positions, prefix_sums, top_n
+from civicfeed.operators.ordering import positions, top_n
 from civicfeed.sources.tables import read_table
 
 # Failures in a row that evict an endpoint.
 EVICT_AFTER = 3
+# Checks are folded in blocks of so many consecutive numbers.
+BLOCK_CHECKS = 20_000
 
 
 def derive_run_status(runs: DataFrame, restart_at: dt.datetime) -> DataFrame:
@@ -76,30 +78,55 @@ def overdue_tasks(tasks: DataFrame, jobs: DataFrame, as_of: dt.datetime) -> Data
                       (at + F.make_dt_interval(F.lit(0), F.lit(0), F.col("interval_minutes"))).alias("due_next"))
 
 
+def check_block(seq: str = "seq") -> Column:
+    """Block of consecutive check numbers that ``seq`` falls into."""
+    return F.floor(F.col(seq) / BLOCK_CHECKS)
+
+
+def _streak(failures, evictions, last) -> Column:
+    return F.struct(failures.cast("int").alias("failures"), evictions.cast("long").alias("evictions"),
+                    last.cast("long").alias("last"))
+
+
+def fold_blocks(blocks: DataFrame, key: str = "endpoint", evict_after: int = EVICT_AFTER) -> DataFrame:
+    """Summaries of blocks of checks (key, block, ``checks``: array of seq and ok in order).
+
+    ``ends`` holds, for each failure count that a block may start from, the count it ends with, its evictions and the
+    last one. So blocks are folded on their own and joined later, and a late check only changes its own block.
+    """
+    def step(s: Column, c: Column) -> Column:
+        evicted = ~c["ok"] & (s["failures"] == evict_after - 1)
+        return _streak(F.when(c["ok"] | evicted, 0).otherwise(s["failures"] + 1),
+                       s["evictions"] + evicted.cast("long"), F.when(evicted, c["seq"]).otherwise(s["last"]))
+
+    ends = [F.aggregate("checks", _streak(F.lit(n), F.lit(0), F.lit(None)), step) for n in range(evict_after)]
+    return blocks.select(key, "block", F.size("checks").cast("long").alias("n"),
+                         F.element_at("checks", -1)["ok"].alias("healthy"), F.array(*ends).alias("ends"))
+
+
+def join_blocks(folded: DataFrame, key: str = "endpoint") -> DataFrame:
+    """Each key's final health, failure count, evictions and last eviction from the summaries of its blocks."""
+    def step(s: Column, b: Column) -> Column:
+        end = F.get(b["ends"], s["failures"])
+        return _streak(end["failures"], s["evictions"] + end["evictions"], F.coalesce(end["last"], s["last"]))
+
+    joined = folded.groupBy(key).agg(F.sum("n").alias("checks"), F.max_by("healthy", "block").alias("healthy"),
+                                     F.sort_array(F.collect_list(F.struct("block", "ends"))).alias("blocks"))
+    end = F.aggregate("blocks", _streak(F.lit(0), F.lit(0), F.lit(None)), step)
+    return joined.select(key, "checks", "healthy", end.alias("end")).select(
+        key, "checks", "healthy", "end.failures", "end.evictions", F.col("end.last").alias("last_evicted_seq"))
+
+
 def failure_streaks(checks: DataFrame, key: str = "endpoint", order: str = "seq", evict_after: int = EVICT_AFTER) -> DataFrame:
     """Replay each key's checks in order: final health, failure count, evictions and last eviction.
 
-    A success marks the key healthy and resets its count; a failure marks it unhealthy and adds
-    one; reaching ``evict_after`` evicts it and resets the count. The k-th failure after the last
-    success evicts exactly when k is a multiple of ``evict_after``. Positions and success counts
-    are running sums (bucketed per key), so a hot key is spread over many tasks.
+    A success marks the key healthy and resets its count; a failure (or a check without outcome) marks it unhealthy
+    and adds one; reaching ``evict_after`` evicts it and resets the count. ``order`` numbers are unique, so no task
+    holds more than one block of a key, however many checks the key has.
     """
-    c = checks.select(key, order, F.col("ok").cast("boolean").alias("ok"))
-    c = c.withColumn("_one", F.lit(1)).withColumn("_okn", F.col("ok").cast("int"))
-    run = prefix_sums(c, [key], order, ["_one", "_okn"])
-    # Segment = successes so far; a segment starts at its success (or at the first check).
-    seg = run.withColumnRenamed("run__one", "pos").withColumnRenamed("run__okn", "segment")
-    starts = seg.groupBy(key, "segment").agg(F.min("pos").alias("_start"))
-    k = F.when(F.col("segment") == 0, F.col("pos")).otherwise(F.col("pos") - F.col("_start"))
-    st = seg.join(starts, [key, "segment"]).withColumn("k", F.when(~F.col("ok"), k).otherwise(F.lit(0)))
-    st = st.withColumn("evicted", ~F.col("ok") & (F.col("k") % evict_after == 0))
-    last = F.max_by(F.struct("ok", "k"), "pos")
-    return (st.groupBy(key).agg(F.count("*").alias("checks"), last.alias("_last"),
-                                F.count_if("evicted").alias("evictions"),
-                                F.max(F.when(F.col("evicted"), F.col(order))).alias("last_evicted_seq"))
-            .select(key, "checks", F.col("_last.ok").alias("healthy"),
-                    (F.col("_last.k") % evict_after).cast("int").alias("failures"), "evictions",
-                    F.col("last_evicted_seq").cast("bigint")))
+    check = F.struct(F.col(order).cast("long").alias("seq"), F.coalesce(F.col("ok").cast("boolean"), F.lit(False)).alias("ok"))
+    blocks = checks.groupBy(key, check_block(order).alias("block")).agg(F.sort_array(F.collect_set(check)).alias("checks"))
+    return join_blocks(fold_blocks(blocks, key, evict_after), key)
 
 
 def success_rate(checks: DataFrame, key: str = "endpoint") -> DataFrame:
@@ -233,11 +260,11 @@ def overdue_tasks_query(spark: SparkSession, base: str, as_of: dt.datetime | Non
 
 
 def endpoint_failure_streaks_query(spark: SparkSession, base: str) -> DataFrame:
-    return failure_streaks(read_table(spark, base, "proxy_checks").dropDuplicates(["seq"]))
+    return failure_streaks(read_table(spark, base, "proxy_checks", "endpoint", "seq", "ok"))
 
 
 def endpoint_success_rate_query(spark: SparkSession, base: str) -> DataFrame:
-    return success_rate(read_table(spark, base, "proxy_checks").dropDuplicates(["seq"]))
+    return success_rate(read_table(spark, base, "proxy_checks", "endpoint", "ok"))
 
 
 def run_outcomes_by_job_query(spark: SparkSession, base: str) -> DataFrame:

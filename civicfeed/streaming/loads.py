@@ -22,6 +22,7 @@ from civicfeed.operators.store import append_once, current_version, materialize,
 from civicfeed.plans import bulletin as B
 from civicfeed.plans import calls as C
 from civicfeed.plans import details as D
+from civicfeed.plans import runs as R
 from civicfeed.sources.pages import page_endings
 from civicfeed.sources.tables import read_table, table_path
 from civicfeed.streaming.common import read_parts, run_available, stream_table
@@ -170,6 +171,9 @@ DEDUP_STATE = "last_emitted timestamp"
 
 def _emit_once_per_horizon(horizon: dt.timedelta):
     def fn(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
         pdf = pd.concat(list(batches), ignore_index=True).sort_values(["fetched_at", "page", "pos", "capture_id"])
         last = state.get[0] if state.exists else None
         keep = []
@@ -178,101 +182,68 @@ def _emit_once_per_horizon(horizon: dt.timedelta):
                 keep.append(row)
                 last = row.fetched_at
         state.update((last,))
-        state.setTimeoutTimestamp(int(pd.Timestamp(last).timestamp() * 1000) + int(horizon.total_seconds() * 1000))
+        state.setTimeoutTimestamp(state.getCurrentProcessingTimeMs() + int(horizon.total_seconds() * 1000))
         if keep:
             yield pd.DataFrame(keep, columns=pdf.columns)[["id", "capture_id", "page", "pos", "fetched_at"]]
     return fn
 
 
-def _expire_or_emit(horizon):
-    inner = _emit_once_per_horizon(horizon)
-
-    def fn(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        yield from inner(key, batches, state)
-    return fn
-
-
 def calls_stream_dedup(stream_items: DataFrame, horizon: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
     """Each call id once; again only when it arrives more than ``horizon`` after its last emission.
 
-    Keyed state holds one timestamp per id and expires once the watermark passes the horizon,
-    so state stays bounded by the ids seen within one horizon.
+    Keyed state holds one timestamp per id and expires when the id has not arrived for the length of the horizon, so
+    state stays bounded by the ids that arrive within one. The watermark follows the time of arrival, not that of the
+    poll, so polls that land late are never dropped unseen.
     """
-    typed = stream_items.filter(F.col("id").isNotNull())
-    return (typed.withWatermark("fetched_at", f"{int(horizon.total_seconds())} seconds").groupBy("id")
-            .applyInPandasWithState(_expire_or_emit(horizon), DEDUP_OUT, DEDUP_STATE, "append", "EventTimeTimeout"))
+    typed = stream_items.filter(F.col("id").isNotNull()).withColumn("_arrived", F.current_timestamp())
+    return typed.withWatermark("_arrived", "1 hour").groupBy("id").applyInPandasWithState(
+        _emit_once_per_horizon(horizon), DEDUP_OUT, DEDUP_STATE, "append", "EventTimeTimeout")
 
 
 # ---- endpoint health with keyed state ------------------------------------------------------------
 
-HEALTH_OUT = "endpoint string, checks long, healthy boolean, failures int, evictions long, last_evicted_seq long"
-HEALTH_STATE = ("checks long, healthy boolean, failures int, evictions long, last_evicted_seq long, "
-                "folded_seq long, pending_seq array<long>, pending_ok array<boolean>, pending_at array<long>")
+CHECKS_KEPT = "seq array<long>, ok array<boolean>"
 
 
-def _fold(st: dict, seqs, oks, evict_after: int) -> dict:
-    for s, ok in zip(seqs, oks):
-        st["checks"] += 1
-        if ok:
-            st["healthy"], st["failures"] = True, 0
-        else:
-            st["healthy"], st["failures"] = False, st["failures"] + 1
-            if st["failures"] >= evict_after:
-                st["evictions"] += 1
-                st["last_evicted_seq"] = s if st["last_evicted_seq"] is None else max(st["last_evicted_seq"], s)
-                st["failures"] = 0
-        st["folded_seq"] = s
-    return st
+def _keep_checks(key, batches, state):
+    checks = dict(zip(*state.get)) if state.exists else {}
+    for pdf in batches:
+        # Copies of a check share its number.
+        checks.update(zip(pdf["seq"].tolist(), pdf["ok"].tolist()))
+    numbers = sorted(checks)
+    outcomes = [checks[n] for n in numbers]
+    state.update((numbers, outcomes))
+    yield pd.DataFrame({"endpoint": [key[0]], "block": [key[1]], "seq": [numbers], "ok": [outcomes]})
 
 
-def _health_fn(evict_after: int, lateness_ms: int):
-    def fn(key, batches, state):
-        if state.exists:
-            (checks, healthy, failures, evictions, last_ev, folded, p_seq, p_ok, p_at) = state.get
-            st = dict(checks=checks, healthy=healthy, failures=failures, evictions=evictions,
-                      last_evicted_seq=last_ev, folded_seq=folded)
-            pending = list(zip(p_seq or [], p_ok or [], p_at or []))
-        else:
-            st = dict(checks=0, healthy=False, failures=0, evictions=0, last_evicted_seq=None, folded_seq=None)
-            pending = []
-        seen = {p[0] for p in pending}
-        for pdf in batches:
-            ats = (pd.to_datetime(pdf["checked_at"]).astype("int64") // 1_000_000).tolist() if len(pdf) else []
-            for s, ok, at in zip(pdf["seq"].tolist(), pdf["ok"].tolist(), ats):
-                # Copies of a check share its seq; a seq already folded is a copy as well.
-                if s in seen or (st["folded_seq"] is not None and s <= st["folded_seq"]):
-                    continue
-                seen.add(s)
-                pending.append((s, bool(ok), at))
-        pending.sort()
-        wm = state.getCurrentWatermarkMs()
-        settled = [p for p in pending if p[2] < wm - lateness_ms] if wm > 0 else []
-        if settled:
-            cut = max(p[0] for p in settled)
-            ready = [p for p in pending if p[0] <= cut]
-            pending = [p for p in pending if p[0] > cut]
-            st = _fold(st, [p[0] for p in ready], [p[1] for p in ready], evict_after)
-        view = _fold(dict(st), [p[0] for p in pending], [p[1] for p in pending], evict_after)
-        state.update((st["checks"], st["healthy"], st["failures"], st["evictions"], st["last_evicted_seq"],
-                      st["folded_seq"], [p[0] for p in pending], [p[1] for p in pending], [p[2] for p in pending]))
-        yield pd.DataFrame([{"endpoint": key[0], "checks": view["checks"], "healthy": view["healthy"],
-                             "failures": view["failures"], "evictions": view["evictions"],
-                             "last_evicted_seq": view["last_evicted_seq"]}])
-    return fn
+def endpoint_checks(checks: DataFrame) -> DataFrame:
+    """Blocks of each endpoint's checks in order, given out anew (update mode) whenever checks of the block arrive.
 
+    Keyed state holds number and outcome of every check, a block of them under each key. So a check may arrive however
+    late and only its own block is read again.
+    """
+    known = checks.select("endpoint", R.check_block().alias("block"), "seq", F.coalesce("ok", F.lit(False)).alias("ok"))
+    kept = known.groupBy("endpoint", "block").applyInPandasWithState(
+        _keep_checks, f"endpoint string, block long, {CHECKS_KEPT}", CHECKS_KEPT, "update", "NoTimeout")
+    return kept.select("endpoint", "block", F.arrays_zip("seq", "ok").alias("checks"))
 
-def endpoint_health(checks: DataFrame, lateness: str = "1 hour", evict_after: int = 3) -> DataFrame:
-    """Per endpoint health as checks arrive (update mode: the current view of each touched endpoint).
 
-    Checks may arrive out of order within ``lateness``: they wait in the endpoint's state until
-    the watermark passes them and are then folded in seq order into a fixed-size summary.
-    """
-    ms = int(pd.Timedelta(lateness).total_seconds() * 1000)
-    return (checks.withWatermark("checked_at", lateness).groupBy("endpoint")
-            .applyInPandasWithState(_health_fn(evict_after, ms), HEALTH_OUT, HEALTH_STATE, "update", "NoTimeout"))
+class HealthStream:
+    """Endpoint checks as they land, in any order; each batch folds the blocks that it touches."""
+
+    def __init__(self, spark: SparkSession, source: str, work: str):
+        self.spark, self.source, self.work = spark, source, work.rstrip("/")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        append_once(R.fold_blocks(batch).withColumn("batch_no", F.lit(batch_id)), f"{self.work}/folded", str(batch_id))
+
+    def run(self, max_files: int | None = None) -> None:
+        run_available(endpoint_checks(stream_table(self.spark, self.source, max_files)), self.process,
+                      f"{self.work}/checkpoint", output_mode="update")
+
+    def health(self) -> DataFrame:
+        folded = read_parts(self.spark, f"{self.work}/folded").drop("batch")
+        return R.join_blocks(keep_latest(folded, ["endpoint", "block"], ["batch_no"]))
 
 
 # ---- roster snapshots as they land ---------------------------------------------------------------

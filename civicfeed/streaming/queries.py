@@ -10,7 +10,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicfeed.operators.dedup import keep_latest
 from civicfeed.operators.store import append_once
 from civicfeed.plans import calls as C
 from civicfeed.plans.bulletin import BULLETIN_RECORDS_SQL
@@ -19,8 +18,8 @@ from civicfeed.plans.geocode import geocoder_for
 from civicfeed.session import scratch_path
 from civicfeed.sources.tables import table_path
 from civicfeed.streaming.common import read_parts, run_available, stream_table
-from civicfeed.streaming.loads import (BulletinStream, CallsStream, RosterStream, append_log_lines, calls_stream_dedup,
-                                       endpoint_health)
+from civicfeed.streaming.loads import (BulletinStream, CallsStream, HealthStream, RosterStream, append_log_lines,
+                                       calls_stream_dedup)
 
 
 def bulletin_stream_load_query(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
@@ -57,14 +56,9 @@ def calls_stream_dedup_query(spark: SparkSession, base: str, horizon_days: int =
 
 
 def endpoint_health_stream_query(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    work = scratch_path(spark, "endpoint-health")
-    src = stream_table(spark, table_path(base, "proxy_checks"), max_files)
-    out = endpoint_health(src)
-    run_available(out, lambda df, bid: append_once(df.withColumn("batch_no", F.lit(bid)), f"{work}/out", str(bid)),
-                  f"{work}/checkpoint", output_mode="update")
-    views = read_parts(spark, f"{work}/out").drop("batch")
-    final = keep_latest(views, ["endpoint"], ["batch_no"])
-    return final.select("endpoint", "checks", "healthy", "failures", "evictions", "last_evicted_seq")
+    job = HealthStream(spark, table_path(base, "proxy_checks"), scratch_path(spark, "endpoint-health"))
+    job.run(max_files)
+    return job.health()
 
 
 def roster_snapshot_stream_query(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:

@@ -91,8 +91,9 @@ def test_calls_dedup_horizon(spark):
     rows = [(1, "a", 1, 0, t0), (1, "b", 1, 0, t0 + dt.timedelta(days=3)), (1, "c", 1, 0, t0 + dt.timedelta(days=9)),
             (2, "a", 1, 1, t0), (2, "c", 1, 1, t0 + dt.timedelta(days=9))]
     schema = "id long, capture_id string, page int, pos int, fetched_at timestamp"
-    # Polls land in fetch order.
+    # Polls land in fetch order, but for one that comes a month late.
     rows.sort(key=lambda r: (r[4], r[0]))
+    rows.append((3, "z", 1, 0, t0 - dt.timedelta(days=30)))
     for i, r in enumerate(rows):
         spark.createDataFrame([r], schema).write.parquet(f"{base}/items/part={i:02d}")
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/items")
@@ -101,7 +102,7 @@ def test_calls_dedup_horizon(spark):
     from civicfeed.streaming.common import run_available
     run_available(out, lambda df, b: append_once(df, f"{base}/out", str(b)), f"{base}/ckpt")
     got = sorted((r["id"], r["capture_id"]) for r in spark.read.parquet(f"{base}/out").collect())
-    assert got == [(1, "a"), (1, "c"), (2, "a"), (2, "c")]
+    assert got == [(1, "a"), (1, "c"), (2, "a"), (2, "c"), (3, "z")]
     assert os.path.isdir(f"{base}/ckpt")
 
 
@@ -162,3 +163,31 @@ def test_bulletin_stream_earlier_repeat_landing_late_takes_its_place(spark, data
         loads.BulletinStream(spark, base, work, None).run(max_files=1)
     got = loads.BulletinStream(spark, base, work, None).inserted().select("id", "crime").collect()
     assert [r["crime"] for r in got] == ["FIRST SEEN"]
+
+
+def test_health_stream_takes_late_checks(spark, monkeypatch):
+    """Checks made up for the test land in any order, some days late and some twice; the stream ends as the replay does."""
+    import random
+
+    from civicfeed.plans import runs
+
+    monkeypatch.setattr(runs, "BLOCK_CHECKS", 7)
+    rng = random.Random(5)
+    checks = [(rng.choice(["a", "a", "b", None]), n, rng.random() < 0.3) for n in range(60)]
+    landed = rng.sample(checks, len(checks)) + checks[10:15]
+    base = tempfile.mkdtemp(prefix="civicfeed-test-")
+    job = loads.HealthStream(spark, f"{base}/checks", f"{base}/work")
+    for i in range(3):
+        spark.createDataFrame(landed[i::3], "endpoint string, seq long, ok boolean").coalesce(1).write.parquet(
+            f"{base}/checks/part={i}")
+        job.run()
+    want = runs.failure_streaks(spark.createDataFrame(checks, "endpoint string, seq long, ok boolean"))
+    replay = {}
+    for endpoint, n, ok in checks:
+        count, failures, evictions, last = replay.get(endpoint, (0, 0, 0, None))
+        failures = 0 if ok else failures + 1
+        if failures == 3:
+            failures, evictions, last = 0, evictions + 1, n
+        replay[endpoint] = (count + 1, failures, evictions, last)
+    for got in (job.health(), want):
+        assert {r.endpoint: (r.checks, r.failures, r.evictions, r.last_evicted_seq) for r in got.collect()} == replay
