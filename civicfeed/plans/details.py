@@ -282,6 +282,24 @@ def roster_sync(state: DataFrame, snapshot_items: DataFrame, details: DataFrame)
     return both.select(*out)
 
 
+def roster_changes(state: DataFrame, snapshot_items: DataFrame) -> DataFrame:
+    """For each complete snapshot: inmates listed, and how many of them it inserts, updates and releases.
+
+    An inmate is inserted when neither stored nor listed before, and released when held until then and not listed.
+    """
+    listed = snapshot_items.select("capture_id", "fetched_at", "book_id").distinct()
+    snaps = listed.select("capture_id", "fetched_at").distinct().withColumn(
+        "snap_no", F.row_number().over(Window.orderBy("fetched_at", "capture_id")))
+    listed = listed.join(snaps, ["capture_id", "fetched_at"]).select("snap_no", "book_id")
+    held = state.filter("released_date IS NULL").select(F.lit(0).alias("snap_no"), "book_id").distinct().union(listed)
+    released = held.withColumn("snap_no", F.col("snap_no") + 1).join(listed, ["snap_no", "book_id"], "left_anti")
+    inserted = listed.groupBy("book_id").agg(F.min("snap_no").alias("snap_no")).join(state, "book_id", "left_anti")
+    for name, rows in (("listed", listed), ("inserted", inserted), ("released", released)):
+        snaps = snaps.join(rows.groupBy("snap_no").agg(F.count("*").alias(name)), "snap_no", "left").fillna(0, [name])
+    return snaps.select("capture_id", "fetched_at", "listed", "inserted",
+                        (F.col("listed") - F.col("inserted")).alias("updated"), "released")
+
+
 def roster_charges(snapshot_items: DataFrame, details: DataFrame) -> DataFrame:
     """Charge rows of every listed inmate, keyed by book id and position.
 

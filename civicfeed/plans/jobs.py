@@ -88,8 +88,7 @@ def sync_roster(spark: SparkSession, base: str, out: str) -> str:
     roster = D.roster_sync(state, snaps, details)
     version = publish(roster, f"{out}/roster")
     publish(D.roster_charges(snaps, details), f"{out}/roster_charges")
-    per_snap = snaps.groupBy("capture_id", "fetched_at").agg(F.count_distinct("book_id").alias("listed"))
-    publish(per_snap, f"{out}/roster_snapshots")
+    publish(D.roster_changes(state, snaps), f"{out}/roster_snapshots")
     snaps.unpersist()
     return version
 

@@ -44,3 +44,19 @@ def test_published_versions(spark, data_dir):
     jobs.trim_history(spark, base, out)
     runs = read_current(spark, f"{out}/job_runs")
     assert runs.groupBy("job_id").count().filter("count > 5").count() == 0
+
+
+def test_roster_changes_per_snapshot(spark):
+    """Inmates and snapshots made up for the test."""
+    import datetime as dt
+
+    from civicfeed.plans import details
+
+    day = dt.datetime(2025, 1, 1)
+    state = spark.createDataFrame([("A", None), ("B", day), ("C", None)], "book_id string, released_date timestamp_ntz")
+    listed = {"s1": "AD", "s2": "DEBB", "s3": "E"}
+    items = spark.createDataFrame([(c, day + dt.timedelta(days=int(c[1])), b) for c, ids in listed.items() for b in ids],
+                                  "capture_id string, fetched_at timestamp, book_id string")
+    got = {r.capture_id: (r.listed, r.inserted, r.updated, r.released)
+           for r in details.roster_changes(state, items).collect()}
+    assert got == {"s1": (2, 1, 1, 1), "s2": (3, 1, 2, 1), "s3": (1, 0, 1, 2)}
