@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicfeed.llm.text import ascii_lower, documents, let, words
+from civicfeed.operators.joins import bounded_broadcast
 from civicfeed.operators.store import materialize
 
 SHINGLE_WORDS = 5
@@ -26,6 +27,8 @@ PERCENT = 85
 DRAWS = 4
 # Union sketches of 64 values are off by 0.045 (one deviation) at this similarity; pairs may fall short by four.
 SLACK = 0.18
+# Ids (16 bytes a row) sent to every task to pick their documents; more of them are joined by a shuffle.
+SENT_IDS = 500_000
 
 
 def shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
@@ -95,10 +98,10 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int,
     likely = materialize(with_both(pairs, nodes, "sketch").filter(
         estimate(F.col("sketch_a"), F.col("sketch_b")) >= percent / 100 - SLACK).select("a", "b"))
     ids = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    wanted = nodes.join(ids, "node").select("node", F.col("first_id").alias("doc_id"))
+    wanted = materialize(nodes.select("node", "doc_id").join(ids, "node"))
     # A generator keeps the optimizer from computing the set again for the filter.
-    full = docs.join(wanted, "doc_id").select("node", F.explode(F.array(shingles(F.col("text"), size))).alias("set")).filter(
-        F.xxhash64("set") == F.col("node"))
+    full = docs.join(bounded_broadcast(wanted, SENT_IDS), "doc_id").select(
+        "node", F.explode(F.array(shingles(F.col("text"), size))).alias("set")).filter(F.xxhash64("set") == F.col("node"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     return with_both(likely, full, "set").withColumn("common", common).filter(
         100 * F.col("common") >= percent * (F.size("set_a") + F.size("set_b") - F.col("common"))).select("a", "b").distinct()
@@ -112,18 +115,23 @@ def find_near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SHINGL
     included, are linked with nothing. Adds n_shingles (size of the set), component_id and kept.
     """
     docs = docs.select("doc_id", "text")
+    # The upper halves of the hashes are enough to compare two sketches, and keep their order.
     sized = materialize(docs.select("doc_id", shingles(F.col("text"), size).alias("set")).select(
         "doc_id", F.size("set").cast("long").alias("n_shingles"), F.xxhash64("set").alias("node"),
-        F.slice("set", 1, SKETCH).alias("sketch")))
+        F.slice("set", 1, LISTED).alias("values"),
+        F.transform(F.slice("set", 1, SKETCH), lambda h: F.shiftright(h, 32).cast("int")).alias("sketch")))
     full = sized.filter("n_shingles > 0")
     first = full.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    nodes = materialize(full.join(first, "node").filter(F.col("doc_id").eqNullSafe(F.col("first_id"))).select(
-        "node", "first_id", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["node"]))
-    values = nodes.select("node", "n", F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
-    shared = values.groupBy("value").agg(F.count("*").alias("members")).filter("members > 1")
-    listed = values.join(shared, "value")
-    spread = listed.groupBy("node").agg(F.sum(F.log("members")).alias("spread"))
-    listed = materialize(listed.drop("members").join(spread, "node").withColumn("component", F.col("node")))
+    values = full.select("node", F.col("n_shingles").alias("n"), F.explode("values").alias("value"))
+    shared = materialize(values.groupBy("value").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter(
+        "low < high").select("value"))
+    listed = materialize(values.join(bounded_broadcast(shared, SENT_IDS), "value").distinct())
+    members = listed.groupBy("value").agg(F.count("*").alias("members"))
+    spread = materialize(listed.join(members, "value").groupBy("node").agg(F.sum(F.log("members")).alias("spread")))
+    # Only documents that share a listed value can have links. Copies have equal sketches.
+    nodes = materialize(full.join(bounded_broadcast(spread.select("node"), SENT_IDS), "node").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")))
+    listed = materialize(listed.join(spread, "node").withColumn("component", F.col("node")))
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     grouped = first.select("node", F.col("node").alias("component"))
     while True:
@@ -142,7 +150,7 @@ def find_near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SHINGL
     named = first.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     component = named.join(smallest, "component").select("node", "component_id")
-    return sized.drop("sketch").join(component, "node", "left").select(
+    return sized.select("doc_id", "n_shingles", "node").join(component, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
