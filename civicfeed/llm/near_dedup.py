@@ -22,6 +22,9 @@ SHINGLE_WORDS = 5
 SKETCH = 64
 # Values of each sketch that have an inverted list.
 LISTED = 16
+# So many of them, the rarest first, bring a document together with others. The rarest value that two similar documents
+# share comes after those that only one of them has, and more than nine of 16 are hardly ever such (below 1 in 10,000).
+RAREST = 10
 PERCENT = 85
 # Members of each list, besides the most widespread one, that all others in it meet.
 DRAWS = 4
@@ -127,11 +130,16 @@ def find_near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SHINGL
         "low < high").select("value"))
     listed = materialize(values.join(bounded_broadcast(shared, SENT_IDS), "value").distinct())
     members = listed.groupBy("value").agg(F.count("*").alias("members"))
-    spread = materialize(listed.join(members, "value").groupBy("node").agg(F.sum(F.log("members")).alias("spread")))
+    ranked = listed.join(members, "value").groupBy("node", "n").agg(
+        F.sort_array(F.collect_list(F.struct("members", "value"))).alias("v"))
+    # Values that no other document has are the rarest of all.
+    own = F.least("n", F.lit(LISTED)).cast("int") - F.size("v")
+    ranked = materialize(ranked.withColumn("v", F.slice("v", F.lit(1), F.greatest(RAREST - own, F.lit(0)))).filter(
+        "size(v) > 0").withColumn("spread", F.aggregate("v", F.lit(0.0), lambda t, x: t + F.log(x["members"]))))
     # Only documents that share a listed value can have links. Copies have equal sketches.
-    nodes = materialize(full.join(bounded_broadcast(spread.select("node"), SENT_IDS), "node").groupBy("node").agg(
+    nodes = materialize(full.join(bounded_broadcast(ranked.select("node"), SENT_IDS), "node").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")))
-    listed = materialize(listed.join(spread, "node").withColumn("component", F.col("node")))
+    listed = materialize(ranked.select("node", "n", "spread", F.col("node").alias("component"), F.explode("v.value").alias("value")))
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     grouped = first.select("node", F.col("node").alias("component"))
     while True:
