@@ -1,35 +1,42 @@
 """Near-duplicate documents through bottom-k sketches.
 
 One hash function orders a document's five-word shingles, and its smallest hashes are the sketch. Inverted lists of
-these values bring documents together. Within a list every document meets a few members: the one whose values are most
-widespread (an original shares more with its copies than they do with each other) and some random ones. Pairs whose
-union sketch suggests enough overlap are checked on their full sets, and links are followed to components. Lists that
-still hold unlinked documents go into another round, until a round finds no new link.
+these values bring documents together. All members of a list whose sizes allow it are compared on their full sets of
+shingles: a long list is split into blocks, and each pair of blocks is one piece of work. Links are followed to
+components.
 
 Documents with the same set of shingles are one node throughout, however many copies there are.
 """
 
 from __future__ import annotations
 
+import functools
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicfeed.llm.shared_files import map_array, new_file
 from civicfeed.llm.text import ascii_lower, documents, let, words
 from civicfeed.operators.joins import bounded_broadcast
 from civicfeed.operators.store import materialize
+from civicfeed.session import scratch_path
 
 SHINGLE_WORDS = 5
-SKETCH = 64
 # Values of each sketch that have an inverted list.
 LISTED = 16
 # So many of them, the rarest first, bring a document together with others. The rarest value that two similar documents
-# share comes after those that only one of them has, and more than nine of 16 are hardly ever such (below 1 in 10,000).
-RAREST = 10
+# share comes after those that only one of them has, and more than eleven of 16 are hardly ever such (below 1 in 10,000
+# even at a similarity of 0.8).
+RAREST = 12
 PERCENT = 85
-# Members of each list, besides the most widespread one, that all others in it meet.
-DRAWS = 4
-# Union sketches of 64 values are off by 0.045 (one deviation) at this similarity; pairs may fall short by four.
-SLACK = 0.18
+# Documents in one block of a long list.
+BLOCK = 500
 # Ids (16 bytes a row) sent to every task to pick their documents; more of them are joined by a shuffle.
 SENT_IDS = 500_000
 
@@ -43,12 +50,6 @@ def shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
     return F.sort_array(F.array_distinct(runs))
 
 
-def estimate(a: Column, b: Column, size: int = SKETCH) -> Column:
-    """Similarity of two sets from their sketches: how much of the union's sketch both hold."""
-    return let(F.slice(F.sort_array(F.array_union(a, b)), 1, size),
-               lambda u: F.size(F.array_intersect(u, F.array_intersect(a, b))) / F.size(u))
-
-
 def components(links: DataFrame) -> DataFrame:
     """node and ``component`` (its smallest node) for every node in ``links`` (a, b).
 
@@ -72,42 +73,106 @@ def components(links: DataFrame) -> DataFrame:
         links.select("b", "b").distinct())
 
 
-def _meet(listed: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of each list's members with chosen ones of other components, where the sizes allow the similarity.
-
-    Chosen are the member with the most widespread values and one at random from each of ``DRAWS`` parts of the list.
+def _store_sets(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Write the sets (node, set) one after the other to a file, and say where each lies."""
+    uri, out, at = None, None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if out is None:
+            uri, out = new_file(folder, ".sets")
+        sets = batch.column(1)
+        sizes = np.diff(sets.offsets.to_numpy())
+        out.write(sets.flatten().to_numpy().astype("<i8").tobytes())
+        ends = at + np.cumsum(sizes, dtype=np.int64)
+        at = int(ends[-1])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([TaskContext.get().partitionId()] * len(sizes), pa.int32()),
+             pa.array([uri] * len(sizes)), pa.array(ends - sizes), pa.array(sizes, pa.int32())],
+            ["node", "file", "uri", "start", "n"])
+    if out is not None:
+        out.close()
+
+
+@functools.lru_cache(maxsize=1024)
+def _sets(uri: str) -> np.ndarray:
+    return map_array(uri, "<i8")
+
+
+def linked(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links (places in ``sets``) that join all similar sets, as few as that takes.
+
+    With two sides only sets of different sides are compared, else all with each other.
     """
-    draw = F.xxhash64("node", "value")
-    drawn = listed.groupBy("value", F.pmod(draw, F.lit(DRAWS)).alias("part")).agg(
-        F.min(F.struct(draw.alias("order"), "node", "n", "component")).alias("m"),
-        F.max(F.struct("spread", "node", "n", "component")).alias("top"))
-    chosen = drawn.groupBy("value").agg(F.max("top").alias("top"), F.collect_list("m").alias("m")).select(
-        "value", F.explode(F.array_distinct(F.concat(
-            F.array(F.struct("top.node", "top.n", "top.component")),
-            F.transform("m", lambda x: F.struct(x["node"], x["n"], x["component"]))))).alias("y"))
-    return listed.join(chosen, "value").filter("component != y.component").filter(
-        100 * F.least("n", "y.n") >= percent * F.greatest("n", "y.n")).select(
-        F.least("node", "y.node").alias("a"), F.greatest("node", "y.node").alias("b")).distinct()
-
-
-def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int, size: int) -> DataFrame:
-    """The pairs that are similar enough: first by their sketches, then on the full sets of both."""
-
-    def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(table.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-        return pairs
-
-    likely = materialize(with_both(pairs, nodes, "sketch").filter(
-        estimate(F.col("sketch_a"), F.col("sketch_b")) >= percent / 100 - SLACK).select("a", "b"))
-    ids = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    wanted = materialize(nodes.select("node", "doc_id").join(ids, "node"))
-    # A generator keeps the optimizer from computing the set again for the filter.
-    full = docs.join(bounded_broadcast(wanted, SENT_IDS), "doc_id").select(
-        "node", F.explode(F.array(shingles(F.col("text"), size))).alias("set")).filter(F.xxhash64("set") == F.col("node"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return with_both(likely, full, "set").withColumn("common", common).filter(
-        100 * F.col("common") >= percent * (F.size("set_a") + F.size("set_b") - F.col("common"))).select("a", "b").distinct()
+    order = np.argsort(side, kind="stable")
+    split = int(np.count_nonzero(side == 0))
+    first, second = (order[:split], order[split:]) if 0 < split < len(sets) else (order, order)
+    sizes = np.array([len(s) for s in sets])
+    values, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    ends = np.cumsum(sizes)
+    own = lambda i: ids[ends[i] - sizes[i]:ends[i]]
+    # By size, so that those of a similar size are one slice.
+    second = second[np.argsort(sizes[second], kind="stable")]
+    theirs, rows = sizes[second], np.concatenate([own(j) for j in second])
+    starts = np.concatenate([[0], np.cumsum(theirs)])
+    group, marked, links = np.arange(len(sets)), np.zeros(len(values), np.int32), []
+    for i in first:
+        low = np.searchsorted(100 * theirs, percent * sizes[i])
+        high = np.searchsorted(percent * theirs, 100 * sizes[i], side="right")
+        if low == high or (group[second[low:high]] == group[i]).all():
+            continue
+        marked[own(i)] = 1
+        common = np.add.reduceat(marked[rows[starts[low]:starts[high]]], starts[low:high] - starts[low])
+        marked[own(i)] = 0
+        for j in second[low:high][100 * common >= percent * (sizes[i] + theirs[low:high] - common)]:
+            if group[i] != group[j]:
+                links.append((i, j))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def _compare(batches: Iterator[pa.RecordBatch], files: dict[int, str], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        a, b = [], []
+        members = batch.column(0)
+        node, file, start, n, side = (c.to_numpy() for c in members.flatten().flatten())
+        edges = np.concatenate([[0], np.cumsum(np.diff(members.offsets.to_numpy()))])
+        for low, high in zip(edges, edges[1:]):
+            sets = [_sets(files[f])[s:s + k] for f, s, k in zip(file[low:high].tolist(), start[low:high].tolist(), n[low:high].tolist())]
+            for i, j in linked(sets, side[low:high], percent):
+                a.append(node[low + i])
+                b.append(node[low + j])
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _blocks(listed: DataFrame, percent: int) -> DataFrame:
+    """``listed`` (value, node, n) with ``work`` and ``side``: each two members of similar size share a piece of work.
+
+    A list of up to ``BLOCK`` members is one piece. Longer ones are split by size, so that similar documents are in the
+    same or neighbouring classes, and then into blocks; each two blocks of such classes are a piece with two sides.
+    """
+    lists = listed.groupBy("value").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("digest"))
+    # Of lists with the same members one is enough.
+    lists = materialize(lists.filter("members > 1").groupBy("members", "digest").agg(F.min("value").alias("value")))
+    short = listed.join(lists.filter(F.col("members") <= BLOCK).select("value"), "value").select(
+        "node", F.struct("value", *[F.lit(0).alias(c) for c in ("c", "p", "d", "q")]).alias("work"), F.lit(0).alias("side"))
+    # A little wider than the similarity, so that rounding never puts two classes between similar sizes.
+    width = -math.log(min(percent, 99) / 100) * 1.000001
+    long = listed.join(F.broadcast(lists.filter(F.col("members") > BLOCK).select("value")), "value").withColumn(
+        "c", F.floor(F.log("n") / width).cast("int"))
+    classes = long.groupBy("value", "c").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = materialize(classes.groupBy("value").agg(F.map_from_entries(F.collect_list(F.struct("c", "blocks"))).alias("blocks")))
+    count = lambda c: F.coalesce(F.try_element_at("blocks", c), F.lit(0))
+    c, p = F.col("c"), F.col("p")
+    piece = lambda c, p, d, q, side: F.struct(F.struct(
+        F.col("value"), c.alias("c"), p.alias("p"), d.alias("d"), q.alias("q")).alias("work"), side.cast("int").alias("side"))
+    each = lambda n, body: F.transform(F.filter(F.sequence(F.lit(0), n), lambda q: q < n), body)
+    long = long.join(F.broadcast(blocks), "value").withColumn("p", F.pmod(F.xxhash64("node", "value"), count(c)).cast("int"))
+    long = long.select("node", F.explode(F.concat(
+        each(count(c), lambda q: piece(c, F.least(p, q), c, F.greatest(p, q), p > q)),
+        each(count(c + 1), lambda q: piece(c, p, c + 1, q, F.lit(0))),
+        each(count(c - 1), lambda q: piece(c - 1, q, c, p, F.lit(1))))).alias("x")).select("node", "x.work", "x.side")
+    return short.union(long)
 
 
 def find_near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -118,11 +183,9 @@ def find_near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SHINGL
     included, are linked with nothing. Adds n_shingles (size of the set), component_id and kept.
     """
     docs = docs.select("doc_id", "text")
-    # The upper halves of the hashes are enough to compare two sketches, and keep their order.
     sized = materialize(docs.select("doc_id", shingles(F.col("text"), size).alias("set")).select(
         "doc_id", F.size("set").cast("long").alias("n_shingles"), F.xxhash64("set").alias("node"),
-        F.slice("set", 1, LISTED).alias("values"),
-        F.transform(F.slice("set", 1, SKETCH), lambda h: F.shiftright(h, 32).cast("int")).alias("sketch")))
+        F.slice("set", 1, LISTED).alias("values")))
     full = sized.filter("n_shingles > 0")
     first = full.groupBy("node").agg(F.min("doc_id").alias("first_id"))
     values = full.select("node", F.col("n_shingles").alias("n"), F.explode("values").alias("value"))
@@ -134,27 +197,23 @@ def find_near_copies(docs: DataFrame, percent: int = PERCENT, size: int = SHINGL
         F.sort_array(F.collect_list(F.struct("members", "value"))).alias("v"))
     # Values that no other document has are the rarest of all.
     own = F.least("n", F.lit(LISTED)).cast("int") - F.size("v")
-    ranked = materialize(ranked.withColumn("v", F.slice("v", F.lit(1), F.greatest(RAREST - own, F.lit(0)))).filter(
-        "size(v) > 0").withColumn("spread", F.aggregate("v", F.lit(0.0), lambda t, x: t + F.log(x["members"]))))
-    # Only documents that share a listed value can have links. Copies have equal sketches.
-    nodes = materialize(full.join(bounded_broadcast(ranked.select("node"), SENT_IDS), "node").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")))
-    listed = materialize(ranked.select("node", "n", "spread", F.col("node").alias("component"), F.explode("v.value").alias("value")))
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
-    grouped = first.select("node", F.col("node").alias("component"))
-    while True:
-        found = materialize(_confirm(_meet(listed, percent), nodes, docs, percent, size))
-        if found.isEmpty():
-            break
-        # Earlier rounds go on as one link for each node, to the name of its component.
-        grouped = components(links.union(found))
-        links = grouped.filter("node != component").toDF("a", "b")
-        # What is linked with a list's most widespread member has met it; the others go on without them.
-        left = listed.drop("component").join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        hub = left.groupBy("value").agg(F.max(F.struct("spread", "node", "component")).alias("hub"))
-        left = left.join(hub, "value").filter(F.col("component") != F.col("hub.component"))
-        again = left.groupBy("value").agg(F.count("*").alias("members")).filter("members > 1")
-        listed = materialize(left.join(again, "value").select("value", "node", "n", "spread", "component"))
+    ranked = ranked.withColumn("v", F.slice("v", F.lit(1), F.greatest(RAREST - own, F.lit(0)))).filter("size(v) > 0")
+    listed = materialize(ranked.select("node", "n", F.explode("v.value").alias("value")))
+    work = materialize(_blocks(listed, percent))
+    # One document of each node that meets others; ids may be null.
+    ids = first.join(work.select("node").distinct(), "node", "left_semi").select(F.col("first_id").alias("id")).distinct()
+    chosen = docs.join(bounded_broadcast(materialize(ids), SENT_IDS), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    # A generator keeps the optimizer from computing the set again for its hash.
+    sets = materialize(chosen.select(F.explode(F.array(shingles(F.col("text"), size))).alias("set")).select(
+        F.xxhash64("set").alias("node"), "set").mapInArrow(
+        partial(_store_sets, folder=scratch_path(docs.sparkSession, "shingles")),
+        "node long, file int, uri string, start long, n int"))
+    files = {r["file"]: r["uri"] for r in sets.select("file", "uri").distinct().collect()}
+    places = sets.groupBy("node").agg(F.min(F.struct("file", "start", "n")).alias("at"))
+    pieces = work.join(places, "node").groupBy("work").agg(
+        F.collect_list(F.struct("node", "at.file", "at.start", "at.n", "side")).alias("members"))
+    links = materialize(pieces.select("members").mapInArrow(partial(_compare, files=files, percent=percent), "a long, b long"))
+    grouped = components(links)
     named = first.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     component = named.join(smallest, "component").select("node", "component_id")

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from civicfeed.llm import near_dedup
 from civicfeed.llm.exact_dedup import build_directory, find_copies
 from civicfeed.llm.near_dedup import components, find_near_copies
 
@@ -79,6 +80,18 @@ def test_near_copies(spark, rows):
     assert all(got[i].n_shingles == len(s) and got[i].kept == (find(i) == i) for i, s in sets.items())
 
 
+def test_near_copies_among_many_with_one_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 100)
+    passage = " ".join(f"p{i}" for i in range(304))
+    own = lambda name, n: " ".join(f"{name}w{i}" for i in range(n))
+    # Unrelated documents have a similarity of 0.79, the two halves of a pair one of 0.89.
+    texts = [f"{passage} {own(f'd{k}', 40)}" for k in range(600)]
+    texts += [f"{own(f's{k}', 20)} {passage} {own(f'{side}{k}', 20)}" for k in range(60) for side in "ab"]
+    got = {r.doc_id: r.component_id for r in find_near_copies(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {i: i if i < 600 else i - i % 2 for i in range(720)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(30).selectExpr("id as a", "id + 1 as b").union(spark.sql("select 100L, 101L"))
     got = {r.node: r.component for r in components(links).collect()}
