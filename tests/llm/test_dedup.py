@@ -92,6 +92,18 @@ def test_near_copies_among_many_with_one_passage(spark, monkeypatch):
     assert got == {i: i if i < 600 else i - i % 2 for i in range(720)}
 
 
+def test_gradually_changed_copies_are_one_family(spark):
+    # Each text replaces five words of the one before it; only neighbours are similar enough.
+    words = [f"w{i}" for i in range(200)]
+    texts = []
+    for k in range(300):
+        at = 5 * (7 * k % 40)
+        words[at:at + 5] = [f"k{k}w{i}" for i in range(5)]
+        texts.append((k, " ".join(words)))
+    got = find_near_copies(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(30).selectExpr("id as a", "id + 1 as b").union(spark.sql("select 100L, 101L"))
     got = {r.node: r.component for r in components(links).collect()}
