@@ -32,8 +32,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each component of near-duplicates."""
-    return docs.join(find_near_copies(docs).filter("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One document of each component of near-duplicates: texts that share four fifths of their shingles or more."""
+    return docs.join(find_near_copies(docs, percent=80).filter("kept").select("doc_id").distinct(), "doc_id", "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
