@@ -1,8 +1,8 @@
-"""Letter n-gram language model with interpolated modified Kneser-Ney smoothing.
+"""Word n-gram language model with interpolated modified Kneser-Ney smoothing.
 
-A text is spelled out as its lower-cased words with one space between them and an end mark. Spelling words keeps
-the model open to words it has never seen. Spark counts the n-grams; the model is a set of arrays sorted by hash in
-the shared folder, which workers memory-map, so no worker has to hold the model in its own memory.
+A text is its lower-cased words and an end mark. All words that training has not seen count as one more word. Spark
+counts the n-grams; the model is a set of arrays sorted by hash in the shared folder, which workers memory-map, so no
+worker has to hold the model in its own memory.
 """
 
 from __future__ import annotations
@@ -22,11 +22,10 @@ from civicfeed.llm.shared_files import map_array, new_file
 from civicfeed.llm.text import ascii_lower, documents, words
 from civicfeed.session import scratch_path
 
-ORDER = 5
-# White space never occurs within a word, so a tab can stand before a text and a line feed after it.
-BEGIN, END = "\t", "\n"
-CHUNK = 2_000_000
-# Odd multipliers, one for each place counted from the predicted letter.
+ORDER = 2
+# White space never occurs within a word, so a line feed can stand after a text. Before it stands a hash of its own.
+BEGIN, END = 0, "\n"
+# Odd multipliers, one for each place counted from the predicted word.
 PLACES = np.random.default_rng(11).integers(0, 1 << 63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHARDS = "name string, first long, keys string, size long, values array<string>"
 
@@ -40,45 +39,31 @@ class Shard(NamedTuple):
     values: list[str]
 
 
-def chunks(texts: list[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Code points, row numbers, and whether each letter is to be predicted, about ``CHUNK`` letters at a time.
+def joined(tokens: pa.ListArray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all texts' words in a row, their row numbers, and whether each word is to be predicted.
 
-    The first ``order - 1`` letters of each part are context; long texts go on in a later part.
+    Before each text stand ``order - 1`` marks that are only context.
     """
-    rows, parts, size = [], [], 0
-    for row, text in enumerate(texts):
-        text = BEGIN * (order - 1) + text + END
-        for start in range(0, len(text) - order + 1, CHUNK):
-            rows.append(row)
-            parts.append(text[start:start + CHUNK + order - 1])
-            size += len(parts[-1])
-            if size >= CHUNK:
-                yield _letters(rows, parts, order)
-                rows, parts, size = [], [], 0
-    if rows:
-        yield _letters(rows, parts, order)
-
-
-def _letters(rows: list[int], parts: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    codes = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    sizes = np.array([len(p) for p in parts])
-    predicted = np.ones(len(codes), bool)
+    sizes = np.diff(tokens.offsets.to_numpy()) + order - 1
+    predicted = np.ones(sizes.sum(), bool)
     starts = np.cumsum(sizes) - sizes
     for i in range(order - 1):
         predicted[starts + i] = False
-    return codes, np.repeat(rows, sizes), predicted
+    codes = np.full(len(predicted), BEGIN, np.int64)
+    codes[predicted] = tokens.flatten().to_numpy()
+    return codes, np.repeat(np.arange(len(sizes)), sizes), predicted
 
 
-def gram_hashes(letters: np.ndarray) -> np.ndarray:
-    """Signed 64-bit hashes of rows of code points; the last column is the predicted letter."""
-    out = np.zeros(len(letters), np.uint64)
-    for place, column in enumerate(letters.T[::-1]):
+def gram_hashes(grams: np.ndarray) -> np.ndarray:
+    """Signed 64-bit hashes of n-grams, one in each row; the last column is the predicted word."""
+    out = np.zeros(len(grams), np.uint64)
+    for place, column in enumerate(grams.T[::-1]):
         out += column.astype(np.uint64) * PLACES[place]
     return out.view(np.int64)
 
 
 def distinct_grams(codes: np.ndarray, predicted: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-grams ending in a predicted letter as rows of code points; which one each letter ends; the counts."""
+    """Distinct n-grams ending in a predicted word, one in each row; which one each word ends; the counts."""
     ends = np.flatnonzero(predicted)
     hashes = np.zeros(len(ends), np.uint64)
     for place in range(order):
@@ -87,18 +72,16 @@ def distinct_grams(codes: np.ndarray, predicted: np.ndarray, order: int) -> tupl
     return codes[ends[first][:, None] + np.arange(1 - order, 1)], which, counts
 
 
-def _spell(letters: np.ndarray) -> list[str]:
-    order = letters.shape[1]
-    text = np.ascontiguousarray(letters, "<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    return [text[i:i + order] for i in range(0, len(text), order)]
+def places(order: int) -> list[str]:
+    """Columns of an n-gram's words."""
+    return [f"w{i}" for i in range(order)]
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for codes, _, predicted in chunks(batch.column(0).to_pylist(), order):
-            letters, _, counts = distinct_grams(codes, predicted, order)
-            yield pa.RecordBatch.from_arrays([pa.array(_spell(letters), pa.string()), pa.array(counts, pa.int64())],
-                                             ["gram", "n"])
+        codes, _, predicted = joined(batch.column(0), order)
+        grams, _, counts = distinct_grams(codes, predicted, order)
+        yield pa.RecordBatch.from_arrays([*(pa.array(w) for w in grams.T), pa.array(counts, pa.int64())], [*places(order), "n"])
 
 
 def _store(batches: Iterator[pa.RecordBatch], name: str, folder: str, values: int) -> Iterator[pa.RecordBatch]:
@@ -155,7 +138,6 @@ class Model(NamedTuple):
 
     order: int
     shards: dict[str, list[Shard]]
-    letters: int
     tokens: int
     vocabulary: int
 
@@ -163,12 +145,12 @@ class Model(NamedTuple):
 def gram_tables(counts: DataFrame, order: int) -> Iterator[tuple[int, DataFrame]]:
     """For each length from ``order`` down to 1, its n-grams with the counts that Kneser-Ney smoothing uses.
 
-    The longest have their own counts; a shorter one counts the distinct letters seen before it.
+    The longest have their own counts; a shorter one counts the distinct words seen before it.
     """
     table = counts
     yield order, table
     for n in range(order - 1, 0, -1):
-        table = table.groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
+        table = table.groupBy(*[F.col(f"w{i + 1}").alias(f"w{i}") for i in range(n)]).agg(F.count("*").alias("n"))
         yield n, table
 
 
@@ -182,19 +164,18 @@ def discounts(counts_of_counts: list[int]) -> list[float]:
             for k, less, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashed(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        grams = batch.column(0).to_pylist()
-        if grams:
-            codes = np.frombuffer("".join(grams).encode("utf-32-le", "surrogatepass"), np.uint32)
-            keys = gram_hashes(codes.reshape(len(grams), -1)) if len(codes) else np.zeros(len(grams), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), *batch.columns[1:]], ["key", *batch.schema.names[1:]])
+        grams = np.empty((batch.num_rows, order), np.int64)
+        for i in range(order):
+            grams[:, i] = batch.column(i).to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(gram_hashes(grams)), *batch.columns[order:]], ["key", *batch.schema.names[order:]])
 
 
-def hashed(table: DataFrame) -> DataFrame:
-    """``table`` with its leading n-gram column replaced by the n-grams' hashes."""
-    values = table.columns[1:]
-    return table.mapInArrow(_hashed, ", ".join(["key long", *(f"{v} double" for v in values)]))
+def hashed(table: DataFrame, order: int) -> DataFrame:
+    """``table`` with the ``order`` leading columns, an n-gram's words, replaced by the n-gram's hash."""
+    values = table.columns[order:]
+    return table.mapInArrow(partial(_hashed, order=order), ", ".join(["key long", *(f"{v} double" for v in values)]))
 
 
 def token_hashes(text) -> F.Column:
@@ -205,35 +186,33 @@ def token_hashes(text) -> F.Column:
 def train(docs: DataFrame, folder: str, order: int = ORDER) -> Model:
     """Count all ``docs`` (text) and store the model's arrays below ``folder``. A null text counts as empty."""
     spark = docs.sparkSession
-    spelled = docs.select(F.array_join(words(ascii_lower(F.col("text"))), " ").alias("text"))
-    spelled.mapInArrow(partial(_count, order=order), "gram string, n long").groupBy("gram").agg(
+    docs.select(token_hashes(F.col("text")).alias("tokens")).mapInArrow(
+        partial(_count, order=order), ", ".join(f"{w} long" for w in [*places(order), "n"])).groupBy(*places(order)).agg(
         F.sum("n").alias("n")).write.parquet(f"{folder}/grams")
     docs.select(F.explode(token_hashes(F.col("text"))).alias("key")).groupBy("key").agg(
         F.count("*").cast("double").alias("n")).write.parquet(f"{folder}/tokens")
     tokens = spark.read.parquet(f"{folder}/tokens")
     total = tokens.agg(F.sum("n"), F.count("*")).first()
     runs = store_arrays(tokens, "tokens", f"{folder}/arrays")
-    letters = 0
     for n, table in gram_tables(spark.read.parquet(f"{folder}/grams"), order):
-        seen = table.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)], F.count("*")).first()
-        letters = seen[4]  # of the last table: distinct letters
-        off = discounts(seen[:4])
+        seen = table.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
+        off = discounts(list(seen))
         taken = F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
-        grams = table.select("gram", (F.col("n") - taken).alias("kept"))
-        contexts = table.groupBy(F.expr(f"substring(gram, 1, {n - 1})").alias("gram")).agg(
-            F.sum("n").cast("double").alias("total"), F.sum(taken).alias("taken"))
-        runs = runs.union(store_arrays(hashed(grams), f"grams{n}", f"{folder}/arrays")).union(
-            store_arrays(hashed(contexts), f"contexts{n}", f"{folder}/arrays"))
+        grams = table.select(*places(n), (F.col("n") - taken).alias("kept"))
+        contexts = table.groupBy(*places(n - 1)).agg(
+            F.sum("n").cast("double").alias("total"), F.sum(taken).alias("taken")).filter("total > 0")
+        runs = runs.union(store_arrays(hashed(grams, n), f"grams{n}", f"{folder}/arrays")).union(
+            store_arrays(hashed(contexts, n - 1), f"contexts{n}", f"{folder}/arrays"))
     runs.write.parquet(f"{folder}/runs")
     shards: dict[str, list[Shard]] = {}
     for r in spark.read.parquet(f"{folder}/runs").orderBy("name", "first").collect():
         shards.setdefault(r["name"], []).append(Shard(r["first"], r["keys"], r["size"], r["values"]))
-    return Model(order, shards, letters, int(total[0] or 0), total[1])
+    return Model(order, shards, int(total[0] or 0), total[1])
 
 
 def gram_probabilities(model: Model, grams: np.ndarray) -> np.ndarray:
-    """Probability of the last letter of each row of code points after the letters before it."""
-    p = np.full(len(grams), 1 / (max(model.letters, 1) + 1))
+    """Probability of the last word of each row of word hashes after the words before it."""
+    p = np.full(len(grams), 1 / (max(model.vocabulary, 1) + 1))
     for n in range(1, model.order + 1):
         _, (kept,) = _by_hash(model.shards.get(f"grams{n}", []), gram_hashes(grams[:, -n:]), 1)
         context = grams[:, -n:-1] if n > 1 else grams[:, :0]
@@ -254,20 +233,19 @@ def _by_hash(shards: list[Shard], keys: np.ndarray, values: int) -> tuple[np.nda
 def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     least = model.tokens + 0.1 * (model.vocabulary + 1)
     for batch in batches:
-        texts, tokens = batch.column("text").to_pylist(), batch.column("tokens")
+        tokens, n_rows = batch.column("tokens"), batch.num_rows
         sizes = np.diff(tokens.offsets.to_numpy())
-        rows = np.repeat(np.arange(len(texts)), sizes)
+        rows = np.repeat(np.arange(n_rows), sizes)
         _, (counts,) = _by_hash(model.shards.get("tokens", []), tokens.flatten().to_numpy(), 1)
-        base = np.bincount(rows, np.log10((counts + 0.1) / least), len(texts))
-        known = np.bincount(rows, counts > 0, len(texts)).astype(np.int64)
-        score = np.zeros(len(texts))
-        for codes, row, predicted in chunks(texts, model.order):
-            grams, which, _ = distinct_grams(codes, predicted, model.order)
-            score += np.bincount(row[predicted], np.log10(gram_probabilities(model, grams))[which], len(texts))
+        base = np.bincount(rows, np.log10((counts + 0.1) / least), n_rows)
+        known = np.bincount(rows, counts > 0, n_rows).astype(np.int64)
+        codes, row, predicted = joined(tokens, model.order)
+        grams, which, _ = distinct_grams(codes, predicted, model.order)
+        score = np.bincount(row[predicted], np.log10(gram_probabilities(model, grams))[which], n_rows)
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(i) for i in range(batch.num_columns - 2)), pa.array(sizes, pa.int64()), pa.array(known),
-             pa.array([model.tokens] * len(texts), pa.int64()), pa.array(base), pa.array(score)],
-            [*batch.schema.names[:-2], "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+            [*(batch.column(i) for i in range(batch.num_columns - 1)), pa.array(sizes, pa.int64()), pa.array(known),
+             pa.array([model.tokens] * n_rows, pa.int64()), pa.array(base), pa.array(score)],
+            [*batch.schema.names[:-1], "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -279,8 +257,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     rest = [c for c in docs.columns if c != "text"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*rest).schema),
                         "n_tokens long, n_known long, train_tokens long, base_score double, score double"])
-    return docs.select(*rest, F.array_join(words(ascii_lower(F.col("text"))), " ").alias("text"),
-                       token_hashes(F.col("text")).alias("tokens")).mapInArrow(partial(_score, model=model), schema)
+    return docs.select(*rest, token_hashes(F.col("text")).alias("tokens")).mapInArrow(partial(_score, model=model), schema)
 
 
 def lm_query(spark: SparkSession, base: str) -> DataFrame:

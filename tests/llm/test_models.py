@@ -6,20 +6,27 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from civicfeed.llm import ngram_lm
 from civicfeed.llm.language_id import identify, train_prototypes
 from civicfeed.llm.mixing import mix, plan, schedule, with_sizes
 
 
-def test_letter_probabilities_add_up(spark, tmp_path):
+def hashes(spark, words):
+    return spark.range(1).select(F.array(*[F.xxhash64(F.lit(w)) for w in words])).first()[0]
+
+
+def test_word_probabilities_add_up(spark, tmp_path):
     texts = ["the cat sat", "The  hat", "a cat\nsat", None, "hat the mat that sat", "é"]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     model = ngram_lm.train(docs, str(tmp_path / "model"), order=3)
-    letters = sorted(set("".join(t or "" for t in texts).lower()) - {"\n"} | {" ", "\n"})
-    for context in ("\t\t", "th", "zz", "t ", "\té"):
-        grams = np.array([[ord(c) for c in context + x] for x in letters], np.uint32)
-        assert 0.9 < ngram_lm.gram_probabilities(model, grams).sum() < 1.0001
+    vocabulary = hashes(spark, sorted({w for t in texts for w in (t or "").lower().split()} | {"\n"}))
+    the, cat, unseen = hashes(spark, ["the", "cat", "dog"])
+    for context in ((0, 0), (the, cat), (unseen, unseen), (unseen, the), (0, the)):
+        # One more word stands for all that training has not seen.
+        grams = np.array([[*context, w] for w in [*vocabulary, unseen]], np.int64)
+        assert ngram_lm.gram_probabilities(model, grams).sum() == pytest.approx(1)
     tokens = Counter(w for t in texts for w in [*(t or "").lower().split(), "\n"])
     total, kinds = sum(tokens.values()), len(tokens)
     assert (model.tokens, model.vocabulary) == (total, kinds)
@@ -30,21 +37,19 @@ def test_letter_probabilities_add_up(spark, tmp_path):
     assert (got[1].n_tokens, got[1].n_known, got[2].n_tokens) == (3, 2, 1)
 
 
-def test_score_does_not_depend_on_parts(spark, tmp_path, monkeypatch):
+def test_score_does_not_depend_on_parts(spark, tmp_path):
     docs = spark.createDataFrame([(i, "ab cab bac " * (20 * i + 1)) for i in range(8)], "doc_id long, text string")
     model = ngram_lm.train(docs.select("text"), str(tmp_path / "model"))
-    texts = [r.text.strip() for r in docs.collect()]
-
-    def total():
-        out = np.zeros(len(texts))
-        for codes, row, predicted in ngram_lm.chunks(texts, model.order):
-            grams, which, _ = ngram_lm.distinct_grams(codes, predicted, model.order)
-            out += np.bincount(row[predicted], np.log10(ngram_lm.gram_probabilities(model, grams))[which], len(texts))
-        return out
-
-    whole = total()
-    monkeypatch.setattr(ngram_lm, "CHUNK", 7)
-    assert total() == pytest.approx(whole)
+    total = lambda parts: [r.score for r in ngram_lm.score(docs.repartition(parts), model).orderBy("doc_id").collect()]
+    assert total(1) == pytest.approx(total(8))
+
+
+def test_score_knows_the_order_of_words(spark, tmp_path):
+    docs = spark.createDataFrame([("red house by the green lake",)] * 5 + [("green red lake house",)], "text string")
+    model = ngram_lm.train(docs, str(tmp_path / "model"))
+    rows = spark.createDataFrame([(1, "the green lake"), (2, "lake the green")], "doc_id long, text string")
+    got = {r.doc_id: r for r in ngram_lm.score(rows, model).collect()}
+    assert got[1].base_score == pytest.approx(got[2].base_score) and got[1].score > got[2].score + 1
 
 
 def test_empty_model(spark, tmp_path):
