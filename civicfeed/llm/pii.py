@@ -1,8 +1,9 @@
 """Personal data in texts: strict patterns, and boosted trees over looser candidates.
 
 Strict patterns with their checks (number ranges, check digits) give the base spans. Generators of high recall propose
-further spans that may overlap them. Gradient-boosted trees learn from the base spans how such data is written and
-what stands around it, and a threshold for each kind, calibrated on candidates held back, selects what else to redact.
+further spans that may overlap them. Gradient-boosted trees learn from the base spans, and from written-out forms that
+spell such data, how it is written and what stands around it. A threshold for each kind, calibrated on all candidates
+held back, selects what else to redact.
 """
 
 from __future__ import annotations
@@ -99,6 +100,15 @@ def _span(k: int):
     return lambda m: F.struct(F.lit(k).alias("kind"), m["start"].alias("start"), m["end"].alias("end"))
 
 
+def spells(found: Column, kind: Column) -> Column:
+    """Whether a loose match holds valid data once at signs and dots in words, or other separators, are normalised."""
+    address = F.regexp_replace(F.regexp_replace(found, r" ?[(\[]at[)\]] ?", "@"), r" ?[(\[]dot[)\]] ?", ".")
+    close = F.regexp_replace(found, " ", "")
+    return F.when(kind == 0, address.rlike(PATTERNS["email"])).when(
+        kind == 1, F.when(close.rlike(f"^{PATTERNS['ip']}$"), is_valid("ip", close)).otherwise(False)).when(
+        kind == 2, is_valid("card", found)).otherwise(found.startswith("+") & is_valid("phone", found))
+
+
 def _candidate(m: Column) -> Column:
     """A loose match with its kind, judged by its digits, and its features."""
     found = m["found"]
@@ -107,7 +117,7 @@ def _candidate(m: Column) -> Column:
     dots = count(".")
     kind = F.when(found.rlike(NEEDED["email"]), 0).when((dots == 3) & (n <= 12), 1).when(n >= 13, 2).otherwise(3)
     return F.struct(
-        kind.alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.length(found).cast("double").alias("n_chars"),
+        kind.alias("kind"), m["start"].alias("start"), m["end"].alias("end"), spells(found, kind).alias("spelled"), F.length(found).cast("double").alias("n_chars"),
         n.alias("n_digits"), dots.alias("n_dots"), count(" ").alias("n_spaces"), count("-").alias("n_hyphens"),
         count("()").alias("brackets"), (F.ascii(F.regexp_extract(found, "[0-9]", 0)) - 48).cast("double").alias("first_digit"),
         m["before"].rlike(CONTEXT_WORDS).cast("double").alias("named"),
@@ -116,14 +126,14 @@ def _candidate(m: Column) -> Column:
 
 
 def _train(cases: DataFrame) -> GBTClassificationModel | None:
-    """Trees that tell base spans from other candidates; None if the cases hold only one of the two."""
+    """Trees that tell personal data from other candidates; None if the cases hold only one of the two."""
     if cases.select("label").distinct().count() < 2:
         return None
     return GBTClassifier(maxIter=8, maxDepth=3, seed=1, featuresCol="features", labelCol="label").fit(cases)
 
 
 def _thresholds(scored: DataFrame) -> dict[int, float]:
-    """For each kind the lowest score, in steps of 0.05, from which nearly all candidates are base spans."""
+    """For each kind the lowest score, in steps of 0.05, from which nearly all candidates are personal data."""
     steps = scored.groupBy("kind", F.floor(F.col("score") * 20).alias("step")).agg(
         F.sum("label").alias("right"), F.count("*").alias("n")).collect()
     out = {}
@@ -149,21 +159,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = materialize(docs.select("doc_id", base_spans(text).alias("base"), loose.alias("loose")).withColumn(
         "row", F.monotonically_increasing_id()))
     exact = F.exists("base", lambda b: (b["start"] < F.col("c.end")) & (F.col("c.start") < b["end"]))
-    cases = found.select("row", "base", F.explode("loose").alias("c")).select("row", "c.*", exact.cast("double").alias("label"))
+    cases = found.select("row", "base", F.explode("loose").alias("c")).select(
+        "row", "c.*", exact.alias("covered")).withColumn("label", (F.col("covered") | F.col("spelled")).cast("double")).drop("spelled")
     cases = materialize(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(cases).drop(*FEATURES))
     share = min(1.0, TRAINING_ROWS / max(cases.count(), 1))
     draw = F.pmod(F.xxhash64("row", "start"), F.lit(1 << 30)) / (1 << 30)
-    sample = cases.filter(draw < share)
-    model = _train(sample.filter(F.col("start") % 3 != 0))
+    model = _train(cases.filter(draw < share).filter(F.col("start") % 3 != 0))
     added = F.array().cast("array<struct<kind:int,start:int,end:int>>")
     if model is None:
         return found.select("doc_id", "base", added.alias("added"))
     scored = lambda rows: model.transform(rows).withColumn("score", vector_to_array("probability")[1])
-    limits = _thresholds(scored(sample.filter(F.col("start") % 3 == 0)))
+    limits = _thresholds(scored(cases.filter(F.col("start") % 3 == 0)))
     enough = F.lit(False)
     for kind, least in limits.items():
         enough = enough | ((F.col("kind") == kind) & (F.col("score") >= least))
-    chosen = scored(cases.filter("label = 0")).filter(enough).groupBy("row").agg(
+    chosen = scored(cases.filter("not covered")).filter(enough).groupBy("row").agg(
         F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("added"))
     return found.join(chosen, "row", "left").select("doc_id", "base", F.coalesce("added", added).alias("added"))
 

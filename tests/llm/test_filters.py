@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from civicfeed.llm import pii
 from civicfeed.llm.pii import KINDS, find_personal_data, personal_data_query
 from civicfeed.llm.quality_rules import judge, with_measures
 from civicfeed.llm.url_filter import RULES, judge_urls
@@ -41,6 +42,17 @@ def test_personal_data_base_spans(spark):
     assert find_personal_data(docs.limit(0)).isEmpty() and len(KINDS) == 4
 
 
+def test_written_out_addresses_of_a_rare_kind_are_added(spark, monkeypatch):
+    monkeypatch.setattr(pii, "TRAINING_ROWS", 400)
+    # All addresses and numbers are made up for the test.
+    lead = lambda i: "so " + "x" * (i % 7) + " "
+    texts = [lead(i) + (f"name{i}@host.org" if i % 20 == 0 else f"name{i} (at) host (dot) org" if i % 20 == 1 else f"order {5551000000 + i}")
+             for i in range(3000)]
+    rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = {r.doc_id: [texts[r.doc_id][a.start:a.end] for a in r.added] for r in rows}
+    assert got == {i: [f"name{i} (at) host (dot) org"] if i % 20 == 1 else [] for i in range(3000)}
+
+
 def repeated(words):
     runs = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
     n = Counter(runs)
