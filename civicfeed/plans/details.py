@@ -153,6 +153,13 @@ def roster_details(details: DataFrame) -> DataFrame:
                     F.from_json("charges", ROSTER_CHARGES).alias("charges"))
 
 
+def latest_roster_details(details: DataFrame) -> DataFrame:
+    """The latest status 200 detail page of each inmate, parsed; older versions of a page are never read."""
+    d = details.filter((F.col("feed") == "roster") & (F.col("status") == 200))
+    last = d.groupBy("entity_key").agg(F.max("fetched_at").alias("fetched_at"))
+    return roster_details(d.join(last, ["entity_key", "fetched_at"]).dropDuplicates(["entity_key"]))
+
+
 def supervision_details(details: DataFrame) -> DataFrame:
     """One row per accepted supervision detail page (pages without labels are rejected)."""
     d = details.filter((F.col("feed") == "supervision") & (F.col("status") == 200))
@@ -211,10 +218,13 @@ ROSTER_LIST_TEXT = ("firstname", "lastname", "middlename", "disp_name", "sex", "
 
 
 def roster_snapshots(pages: DataFrame) -> DataFrame:
-    """Items of complete roster snapshots (status 200 with a non-empty list), typed."""
+    """Items of complete roster snapshots (status 200 with a non-empty list), typed.
+
+    Items without a book_id stay, with a null one: they name no inmate, but their snapshot still releases the absent.
+    """
     items = page_items(pages.filter((F.col("feed") == "roster")), keep=("capture_id", "fetched_at", "page"))
     typed = items.select(
-        "capture_id", "fetched_at", "page", "pos", strip_ws(jget("item", "$.book_id")).alias("book_id"),
+        "capture_id", "fetched_at", "page", "pos", F.nullif(jget("item", "$.book_id"), F.lit("")).alias("book_id"),
         jget("item", "$.invid").alias("invid"),
         *[jget("item", f"$.{f}").alias(f) for f in ROSTER_LIST_TEXT + ("chrgdesc", "disp_charge")],
         as_int(jget("item", "$.age", "variant")).alias("age"),
@@ -222,7 +232,13 @@ def roster_snapshots(pages: DataFrame) -> DataFrame:
           for f in ("dob", "date_arr")])
     typed = with_record_date(typed, "_dob", "dob")
     typed = with_record_date(typed, "_date_arr", "arrest_date")
-    return typed.drop("_dob", "_date_arr").filter(F.col("book_id").isNotNull())
+    return typed.drop("_dob", "_date_arr")
+
+
+def numbered_snapshots(snapshot_items: DataFrame) -> DataFrame:
+    """Complete snapshots in the order in which they apply: snap_no (from 1), capture_id, fetched_at. One row each."""
+    snaps = snapshot_items.groupBy("capture_id").agg(F.min("fetched_at").alias("fetched_at"))
+    return snaps.withColumn("snap_no", F.row_number().over(Window.orderBy("fetched_at", "capture_id")))
 
 
 ROSTER_COLUMNS = ("book_id", "invid", "firstname", "lastname", "middlename", "disp_name", "age", "dob", "sex", "race",
@@ -230,9 +246,11 @@ ROSTER_COLUMNS = ("book_id", "invid", "firstname", "lastname", "middlename", "di
                   "next_court_date", "last_updated")
 
 
-def roster_sync(state: DataFrame, snapshot_items: DataFrame, details: DataFrame) -> DataFrame:
+def roster_sync(state: DataFrame, snapshot_items: DataFrame, parsed: DataFrame) -> DataFrame:
     """Final roster after applying every complete snapshot in fetch order to ``state``.
 
+    ``parsed`` holds each inmate's latest detail page (:func:`latest_roster_details`).
+
     Applying snapshots one by one has a closed form, so all of them are applied in one plan:
     a listed inmate takes the list values of the last snapshot naming it (its first item there)
     and is released at the fetch time of the next snapshot, if any; an inmate stored but never
@@ -240,19 +258,16 @@ def roster_sync(state: DataFrame, snapshot_items: DataFrame, details: DataFrame)
     aggregate; the snapshot table (one row per snapshot) is small.
     """
     snapshot_items = materialize(snapshot_items)
-    snaps = snapshot_items.select("capture_id", "fetched_at").distinct()
-    snaps = snaps.withColumn("snap_no", F.row_number().over(Window.orderBy("fetched_at", "capture_id")))
-    snaps = snaps.withColumn("released_at", utc_wall_time("fetched_at"))
+    snaps = numbered_snapshots(snapshot_items).withColumn("released_at", utc_wall_time("fetched_at"))
     first_at = snaps.agg(F.min_by("released_at", "snap_no")).first()[0]
-    items = snapshot_items.join(bounded_broadcast(snaps.select("capture_id", "snap_no")), "capture_id")
+    items = snapshot_items.filter("book_id IS NOT NULL").join(bounded_broadcast(snaps.select("capture_id", "snap_no")), "capture_id")
     fields = ["invid", *ROSTER_LIST_TEXT, "age", "dob", "arrest_date"]
     last = items.groupBy("book_id").agg(F.max(F.struct("snap_no", (-F.col("page")).alias("np"),
                                                        (-F.col("pos")).alias("npos"), *fields)).alias("l"))
     last = last.select("book_id", F.col("l.snap_no").alias("last_snap"), *[F.col(f"l.{f}").alias(f) for f in fields])
     nxt = snaps.select((F.col("snap_no") - 1).alias("last_snap"), F.col("released_at").alias("next_release"))
     listed = last.join(bounded_broadcast(nxt), "last_snap", "left")
-    rd = roster_details(details).select("entity_key", "fetched_at", "total_bond", "next_court_date", "photo")
-    latest = keep_latest(rd, ["entity_key"], ["fetched_at"]).select(
+    latest = parsed.select(
         F.col("entity_key").alias("book_id"), F.col("total_bond").alias("total_bond_amount"), "next_court_date",
         F.col("photo").alias("_photo"), F.col("fetched_at").alias("_detail_at"))
     listed = listed.join(latest, "book_id", "left")
@@ -282,36 +297,62 @@ def roster_sync(state: DataFrame, snapshot_items: DataFrame, details: DataFrame)
     return both.select(*out)
 
 
+def listed_inmates(snapshot_items: DataFrame) -> DataFrame:
+    """Each inmate once for every complete snapshot that lists them: snap_no, fetched_at, book_id."""
+    numbers = bounded_broadcast(numbered_snapshots(snapshot_items))
+    named = snapshot_items.filter("book_id IS NOT NULL").select("capture_id", "book_id").distinct()
+    return named.join(numbers, "capture_id").select("snap_no", "fetched_at", "book_id")
+
+
 def roster_changes(state: DataFrame, snapshot_items: DataFrame) -> DataFrame:
-    """For each complete snapshot: inmates listed, and how many of them it inserts, updates and releases.
+    """For each complete snapshot, by ``version``: inmates listed, and how many it inserts, updates, reopens and releases.
 
-    An inmate is inserted when neither stored nor listed before, and released when held until then and not listed.
+    After a snapshot exactly its inmates are held. So it releases those that the one before it lists and it doesn't (for
+    the first one: those held in ``state``), and reopens those it lists that were known before, but not held.
     """
-    listed = snapshot_items.select("capture_id", "fetched_at", "book_id").distinct()
-    snaps = listed.select("capture_id", "fetched_at").distinct().withColumn(
-        "snap_no", F.row_number().over(Window.orderBy("fetched_at", "capture_id")))
-    listed = listed.join(snaps, ["capture_id", "fetched_at"]).select("snap_no", "book_id")
+    snapshot_items = materialize(snapshot_items.select("capture_id", "fetched_at", "book_id"))
+    snaps, listed = numbered_snapshots(snapshot_items), listed_inmates(snapshot_items).select("snap_no", "book_id")
     held = state.filter("released_date IS NULL").select(F.lit(0).alias("snap_no"), "book_id").distinct().union(listed)
-    released = held.withColumn("snap_no", F.col("snap_no") + 1).join(listed, ["snap_no", "book_id"], "left_anti")
+    held = held.withColumn("snap_no", F.col("snap_no") + 1)
+    released = held.join(listed, ["snap_no", "book_id"], "left_anti")
     inserted = listed.groupBy("book_id").agg(F.min("snap_no").alias("snap_no")).join(state, "book_id", "left_anti")
-    for name, rows in (("listed", listed), ("inserted", inserted), ("released", released)):
+    returned = listed.join(held, ["snap_no", "book_id"], "left_anti")
+    for name, rows in (("listed", listed), ("inserted", inserted), ("returned", returned), ("released", released)):
         snaps = snaps.join(rows.groupBy("snap_no").agg(F.count("*").alias(name)), "snap_no", "left").fillna(0, [name])
-    return snaps.select("capture_id", "fetched_at", "listed", "inserted",
-                        (F.col("listed") - F.col("inserted")).alias("updated"), "released")
+    return snaps.select(F.col("snap_no").alias("version"), "capture_id", "fetched_at", "listed", "inserted",
+                        (F.col("listed") - F.col("inserted")).alias("updated"),
+                        (F.col("returned") - F.col("inserted")).alias("reopened"), "released")
+
 
+def roster_stays(snapshot_items: DataFrame) -> DataFrame:
+    """Custody stays: each unbroken run of complete snapshots that list an inmate.
 
-def roster_charges(snapshot_items: DataFrame, details: DataFrame) -> DataFrame:
+    released_at is the fetch time of the next complete snapshot after the run, null while the inmate is still held; days are
+    whole days from first_seen to then.
+    """
+    snapshot_items = materialize(snapshot_items.select("capture_id", "fetched_at", "book_id"))
+    in_order = Window.partitionBy("book_id").orderBy("snap_no")
+    runs = listed_inmates(snapshot_items).withColumn("run", F.col("snap_no") - F.row_number().over(in_order)).groupBy(
+        "book_id", "run").agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
+                              F.count("*").alias("snapshots"), F.max("snap_no").alias("last_no"))
+    following = numbered_snapshots(snapshot_items).select((F.col("snap_no") - 1).alias("last_no"), F.col("fetched_at").alias("released_at"))
+    stays = runs.join(bounded_broadcast(following), "last_no", "left")
+    days = F.floor((F.unix_micros("released_at") - F.unix_micros("first_seen")) / F.lit(86_400_000_000)).cast("int")
+    return stays.select("book_id", F.row_number().over(Window.partitionBy("book_id").orderBy("run")).alias("stay"),
+                        "first_seen", "last_seen", "snapshots", "released_at", days.alias("days"))
+
+
+def roster_charges(snapshot_items: DataFrame, parsed: DataFrame) -> DataFrame:
     """Charge rows of every listed inmate, keyed by book id and position.
 
     Charges come from the inmate's latest detail page, each carrying the list's display charge;
     an inmate whose page has no charges (or who has no page) gets one row from the list's charge
     description. Built from the last snapshot naming the inmate.
     """
-    last = (snapshot_items.groupBy("book_id")
+    last = (snapshot_items.filter("book_id IS NOT NULL").groupBy("book_id")
             .agg(F.max(F.struct("fetched_at", (-F.col("pos")).alias("np"), "chrgdesc", "disp_charge")).alias("l"))
             .select("book_id", F.col("l.chrgdesc").alias("chrgdesc"), F.col("l.disp_charge").alias("disp_charge")))
-    rd = roster_details(details).select(F.col("entity_key").alias("book_id"), "fetched_at", "charges")
-    latest = keep_latest(rd, ["book_id"], ["fetched_at"]).select("book_id", "charges")
+    latest = parsed.select(F.col("entity_key").alias("book_id"), "charges")
     j = last.join(latest, "book_id", "left")
     fallback = F.array(F.struct(F.col("chrgdesc").alias("charge"), F.lit(None).cast("string").alias("status"),
                                 F.lit(None).cast("string").alias("docket"), F.lit(None).cast("string").alias("bond")))
@@ -378,12 +419,17 @@ def supervision_list_page_query(spark: SparkSession, base: str, offset: int = 0,
 
 
 def roster_charges_query(spark: SparkSession, base: str) -> DataFrame:
-    return roster_charges(roster_snapshots(read_table(spark, base, "feed_pages")), _details(spark, base))
+    return roster_charges(roster_snapshots(read_table(spark, base, "feed_pages")), latest_roster_details(_details(spark, base)))
+
+
+def roster_stays_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every inmate's stays, with release time and length."""
+    return roster_stays(roster_snapshots(read_table(spark, base, "feed_pages")))
 
 
 def roster_sync_query(spark: SparkSession, base: str) -> DataFrame:
     snaps = roster_snapshots(read_table(spark, base, "feed_pages"))
-    return roster_sync(read_table(spark, base, "roster_state"), snaps, _details(spark, base)).select(
+    return roster_sync(read_table(spark, base, "roster_state"), snaps, latest_roster_details(_details(spark, base))).select(
         "book_id", "firstname", "lastname", "age", "dob", "arrest_date", "released_date", "total_bond_amount",
         "next_court_date", "photo_data", "last_updated")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civicfeed.operators.dedup import semantic_dedup
 from civicfeed.operators.merge import delete_keys
-from civicfeed.operators.store import append_once, publish
+from civicfeed.operators.store import append_once, current_version, materialize, publish, read_current
 from civicfeed.plans import bulletin as B
 from civicfeed.plans import calls as C
 from civicfeed.plans import details as D
@@ -77,19 +77,28 @@ def load_calls(spark: SparkSession, base: str, out: str, run_id: str) -> bool:
 
 
 def sync_roster(spark: SparkSession, base: str, out: str) -> str:
-    """Publish the synced roster and its charge rows; record counts per snapshot.
+    """Apply the snapshots that landed since the last run; publish roster, charge rows and counts per snapshot.
 
-    Incomplete snapshots (error status or empty list) never release anyone.
+    Continues from the version published last. When a snapshot lands that is older than the last one applied, all landed
+    ones are applied again to the first state. Incomplete snapshots (error status or empty list) never release anyone.
     """
-    pages = read_table(spark, base, "feed_pages")
-    details = read_table(spark, base, "detail_pages")
-    snaps = D.roster_snapshots(pages).cache()
-    state = read_table(spark, base, "roster_state")
-    roster = D.roster_sync(state, snaps, details)
-    version = publish(roster, f"{out}/roster")
+    details = D.latest_roster_details(read_table(spark, base, "detail_pages"))
+    snaps = materialize(D.roster_snapshots(read_table(spark, base, "feed_pages")))
+    state, new, before = read_table(spark, base, "roster_state"), snaps, None
+    if current_version(spark, f"{out}/roster"):
+        applied = read_current(spark, f"{out}/roster_snapshots")
+        unseen = snaps.join(applied.select("capture_id"), "capture_id", "left_anti")
+        last = applied.agg(F.max(F.struct("fetched_at", "capture_id")).alias("l")).first()["l"]
+        late = last and not unseen.filter(F.struct("fetched_at", "capture_id") < F.struct(*map(F.lit, last))).isEmpty()
+        if not late:
+            state, new, before = read_current(spark, f"{out}/roster"), unseen, applied
+    version = publish(D.roster_sync(state, new, details), f"{out}/roster")
     publish(D.roster_charges(snaps, details), f"{out}/roster_charges")
-    publish(D.roster_changes(state, snaps), f"{out}/roster_snapshots")
-    snaps.unpersist()
+    changes = D.roster_changes(state, new)
+    if before is not None:
+        done = before.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+        changes = before.unionByName(changes.withColumn("version", F.col("version") + done))
+    publish(changes, f"{out}/roster_snapshots")
     return version
 
 

@@ -249,16 +249,14 @@ class HealthStream:
 # ---- roster snapshots as they land ---------------------------------------------------------------
 
 class RosterStream:
-    """Roster list pages and detail pages as they land; each batch publishes a new roster version.
-
-    Each complete snapshot is applied once: a batch whose snapshots are all later than the last
-    applied one applies just those to the current version. A snapshot that lands out of fetch
-    order restarts from the latest version published before its fetch time and re-applies the
-    landed snapshots after it, so the final roster is the one fetch order gives. The latest
-    detail page per inmate is kept as its own small table, and every inmate that was ever listed
-    takes its bond and court date from it, so a detail page landing after its snapshot still
-    counts. Work per batch grows with the roster and the batch, not with the stream's history
-    (except for the rare out-of-order restart).
+    """Roster list pages and detail pages as they land; each complete snapshot publishes a new roster version.
+
+    Snapshots that are all later than the last applied one are applied to the current version, one after the other. A
+    snapshot that lands out of fetch order restarts from the latest version before its fetch time and re-applies the
+    landed snapshots after it, so every version is the one that fetch order gives. The latest detail page per inmate is
+    kept as its own small table, and every inmate that was ever listed takes its bond and court date from it, so a detail
+    page landing after its snapshot still counts: it publishes the current version anew. Work per batch grows with the
+    roster and the batch, not with the stream's history (except for the rare out-of-order restart).
     """
 
     def __init__(self, spark: SparkSession, base: str, work: str):
@@ -280,51 +278,48 @@ class RosterStream:
         state = read_table(self.spark, self.base, "roster_state").select(*D.ROSTER_COLUMNS)
         return state.withColumn("_listed", F.lit(False)), None
 
+    def _apply(self, base: DataFrame, snaps: DataFrame, parsed: DataFrame) -> DataFrame:
+        """``base`` after ``snaps``; every inmate ever listed has bond and court date of its latest detail page (or none)."""
+        now_listed = snaps.select("book_id").distinct().withColumn("_now", F.lit(True))
+        marked = (D.roster_sync(base.drop("_listed"), snaps, parsed)
+                  .join(base.select("book_id", F.col("_listed").alias("_was")), "book_id", "left")
+                  .join(now_listed, "book_id", "left")
+                  .withColumn("_listed", F.coalesce("_was", F.lit(False)) | F.coalesce("_now", F.lit(False))))
+        fresh = parsed.select(F.col("entity_key").alias("book_id"), F.col("total_bond").alias("_fresh_total_bond_amount"),
+                              F.col("next_court_date").alias("_fresh_next_court_date"))
+        from_detail = ("total_bond_amount", "next_court_date")
+        return marked.join(fresh, "book_id", "left").select(
+            *[F.when(F.col("_listed"), F.col(f"_fresh_{c}")).otherwise(F.col(c)).alias(c) if c in from_detail
+              else F.col(c) for c in D.ROSTER_COLUMNS], "_listed")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         new_lists = batch.filter(F.col("kind") == "list").drop("kind", "entity_key", "content")
         new_dets = batch.filter(F.col("kind") == "detail").drop("kind", "capture_id", "page", "feed_day")
         append_once(new_lists, f"{self.work}/landed_list", str(batch_id))
-        append_once(new_dets, f"{self.work}/landed_detail", str(batch_id))
         # Latest detail page per inmate, carried from version to version.
         prev = current_version(spark, f"{self.work}/latest_detail")
         dets = new_dets if prev is None else spark.read.parquet(prev).unionByName(new_dets)
-        publish(keep_latest(dets, ["entity_key"], ["fetched_at"]), f"{self.work}/latest_detail")
-        latest_dets = read_current(spark, f"{self.work}/latest_detail")
-        snaps_new = D.roster_snapshots(new_lists)
-        first_new = snaps_new.select("fetched_at", "capture_id").orderBy("fetched_at", "capture_id").limit(1).first()
-        current = self._base_version(None)
-        if first_new is None or current[1] is None or tuple(first_new) > current[1]:
-            base, through = current
-            snaps = snaps_new
-        else:
-            base, through = self._base_version(tuple(first_new))
-            landed = D.roster_snapshots(read_parts(spark, f"{self.work}/landed_list").drop("batch"))
-            snaps = landed if through is None else landed.filter(
-                F.struct("fetched_at", "capture_id") > F.struct(F.lit(through[0]), F.lit(through[1])))
-        snaps = materialize(snaps)
-        applied = D.roster_sync(base.drop("_listed"), snaps, latest_dets)
-        now_listed = snaps.select("book_id").distinct().withColumn("_now", F.lit(True))
-        marked = (applied.join(base.select("book_id", F.col("_listed").alias("_was")), "book_id", "left")
-                  .join(now_listed, "book_id", "left")
-                  .withColumn("_listed", F.coalesce("_was", F.lit(False)) | F.coalesce("_now", F.lit(False)))
-                  .drop("_was", "_now"))
-        # Every inmate ever listed takes bond and court date from its latest detail page (or none).
-        fresh = D.roster_details(latest_dets).select(F.col("entity_key").alias("book_id"),
-                                                     F.col("total_bond").alias("_fresh_total_bond_amount"),
-                                                     F.col("next_court_date").alias("_fresh_next_court_date"))
-        from_detail = ("total_bond_amount", "next_court_date")
-        roster = marked.join(fresh, "book_id", "left").select(
-            *[F.when(F.col("_listed"), F.col(f"_fresh_{c}")).otherwise(F.col(c)).alias(c) if c in from_detail
-              else F.col(c) for c in D.ROSTER_COLUMNS], "_listed")
-        last = snaps.select("fetched_at", "capture_id").orderBy(F.desc("fetched_at"), F.desc("capture_id")).limit(1).first()
-        if last is not None and through is not None and tuple(last) < through:
-            last = None
-        path = publish(roster, f"{self.work}/roster")
-        through_at, through_cap = (tuple(last) if last is not None else (through or (None, None)))
-        meta = spark.createDataFrame([(int(batch_id), path, through_at, through_cap)],
-                                     "batch_no long, path string, through_at timestamp, through_cap string")
-        append_once(meta, f"{self.work}/versions", str(batch_id))
+        publish(keep_latest(dets.filter("status = 200"), ["entity_key"], ["fetched_at"]), f"{self.work}/latest_detail")
+        parsed = materialize(D.roster_details(read_current(spark, f"{self.work}/latest_detail")))
+        snaps = materialize(D.roster_snapshots(new_lists))
+        first_new = snaps.select("fetched_at", "capture_id").orderBy("fetched_at", "capture_id").limit(1).first()
+        roster, through = self._base_version(None)
+        if first_new is not None and through is not None and tuple(first_new) <= through:
+            roster, through = self._base_version(tuple(first_new))
+            snaps = D.roster_snapshots(read_parts(spark, f"{self.work}/landed_list").drop("batch"))
+            if through is not None:
+                snaps = snaps.filter(F.struct("fetched_at", "capture_id") > F.struct(F.lit(through[0]), F.lit(through[1])))
+            snaps = materialize(snaps)
+        # One row for each snapshot of the batch; without any, the current version takes the new detail pages.
+        order = [tuple(r)[1:] for r in D.numbered_snapshots(snaps).orderBy("snap_no").select("snap_no", "fetched_at", "capture_id").collect()]
+        done = []
+        for at, capture in order or [through or (None, None)]:
+            path = publish(self._apply(roster, snaps.filter(F.col("capture_id") == capture), parsed), f"{self.work}/roster")
+            roster = spark.read.parquet(path)
+            done.append((int(batch_id), path, at, capture))
+        append_once(spark.createDataFrame(done, "batch_no long, path string, through_at timestamp, through_cap string"),
+                    f"{self.work}/versions", str(batch_id))
 
     def run(self, max_files: int | None = None) -> None:
         spark = self.spark
@@ -342,6 +337,14 @@ class RosterStream:
     def roster(self) -> DataFrame:
         return read_current(self.spark, f"{self.work}/roster").drop("_listed")
 
+    def versions(self) -> DataFrame:
+        """Each snapshot's version with its counts (:func:`civicfeed.plans.details.roster_changes`), path and last batch."""
+        landed = D.roster_snapshots(read_parts(self.spark, f"{self.work}/landed_list"))
+        latest = self._versions().filter("through_cap IS NOT NULL").groupBy(F.col("through_cap").alias("capture_id")).agg(
+            F.max(F.struct("batch_no", "path")).alias("v"))
+        counts = D.roster_changes(read_table(self.spark, self.base, "roster_state", "book_id", "released_date"), landed)
+        return counts.join(latest, "capture_id").select(counts["*"], F.col("v.batch_no").alias("batch"), "v.path")
+
 
 def log_lines(lines: DataFrame) -> DataFrame:
     """Captured lines trimmed, blank ones dropped: log_id, run_id, line, created_at."""

@@ -67,6 +67,13 @@ def roster_snapshot_stream_query(spark: SparkSession, base: str, max_files: int
     return job.roster().select("book_id", "released_date", "arrest_date", "total_bond_amount")
 
 
+def roster_stream_versions_query(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
+    """What each snapshot changed as the stream applied it: inmates listed, inserted, updated, reopened and released."""
+    job = RosterStream(spark, base, scratch_path(spark, "roster-stream"))
+    job.run(max_files)
+    return job.versions().drop("path")
+
+
 def run_log_stream_query(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     work = scratch_path(spark, "run-log-stream")
     append_log_lines(spark, table_path(base, "run_log_lines"), f"{work}/logs", f"{work}/checkpoint", max_files)

@@ -225,7 +225,7 @@ def test_roster_sync_snapshot_rules(spark):
                            ("roster", "r0", T0 - dt.timedelta(days=1), T0.date(), 1, 503, "")])
     det = spark.createDataFrame([], "feed string, entity_key string, fetched_at timestamp, status int, body string, "
                                     "content binary")
-    out = {r["book_id"]: r for r in details.roster_sync(state, details.roster_snapshots(pages), det).collect()}
+    out = {r["book_id"]: r for r in details.roster_sync(state, details.roster_snapshots(pages), details.latest_roster_details(det)).collect()}
     assert out["A"]["released_date"] == T0
     assert out["B"]["firstname"] == "ROBERT" and out["B"]["released_date"] is None and out["B"]["age"] == 40
     assert out["B"]["arrest_date"] == dt.datetime(2025, 9, 20)

@@ -118,7 +118,7 @@ def test_roster_stream_out_of_order_equals_sync(spark, data_dir):
     streamed = loads.RosterStream(spark, base, work).roster()
     pages = spark.read.parquet(f"{base}/feed_pages.parquet")
     batch = details.roster_sync(spark.read.parquet(f"{base}/roster_state.parquet"), details.roster_snapshots(pages),
-                                spark.read.parquet(f"{base}/detail_pages.parquet"))
+                                details.latest_roster_details(spark.read.parquet(f"{base}/detail_pages.parquet")))
     cols = ["book_id", "firstname", "age", "dob", "arrest_date", "released_date", "total_bond_amount", "next_court_date"]
     assert _rows(streamed, cols) == _rows(batch, cols)
 
