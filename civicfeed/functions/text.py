@@ -52,11 +52,6 @@ def blank_to_null(c) -> Column:
     return F.when(F.length(strip_ws(c)) > 0, c)
 
 
-def first_present(*cols) -> Column:
-    """The first of several alternative fields that is neither null nor empty."""
-    return F.coalesce(*[F.nullif(_col(c), F.lit("")) for c in cols])
-
-
 def normalize_bond(c) -> Column:
     """Bond text: ``NO BOND`` or ``N/A`` (any case) gives ``0.00``; empty gives null."""
     c = _col(c)

@@ -78,7 +78,7 @@ def publish(df: DataFrame, root: str, partition_by: list[str] | None = None) ->
     return target
 
 
-def append_once(df: DataFrame, root: str, batch_id: str) -> bool:
+def append_once(df: DataFrame, root: str, batch_id: str, partition_by: list[str] | None = None) -> bool:
     """Append ``df`` to table folder ``root`` as part ``batch_id`` unless that part exists.
 
     A replayed batch finds its part already written and writes nothing, so appends are
@@ -90,13 +90,21 @@ def append_once(df: DataFrame, root: str, batch_id: str) -> bool:
     if fs.exists(p):
         return False
     staging = f"{root.rstrip('/')}/_staging/batch={batch_id}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
+    df.write.mode("errorifexists").partitionBy(partition_by or []).parquet(staging)
     fs2, sp, jvm = _fs(spark, staging)
     fs2.mkdirs(jvm.org.apache.hadoop.fs.Path(root))
     _rename(fs2, sp, p)
     return True
 
 
+def read_parts(spark: SparkSession, root: str) -> DataFrame | None:
+    """All parts appended under ``root`` (None when nothing was written yet)."""
+    fs, p, _ = _fs(spark, root)
+    if not fs.exists(p):
+        return None
+    return spark.read.parquet(root)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the session's checkpoint folder and read it back with a cut lineage.
 

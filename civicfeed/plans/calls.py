@@ -143,13 +143,17 @@ def load_with_rejects_query(spark: SparkSession, base: str) -> DataFrame:
     return r.select("capture_id", "page", "pos", "ok", "reasons")
 
 
+def call_positions(calls: DataFrame) -> DataFrame:
+    """``calls`` with ``_ll``, the (lat, lon) of their projected coordinates; null where one is null, 0 or not finite."""
+    usable = [F.coalesce((F.abs(c) > 0) & (F.abs(c) < float("inf")), F.lit(False)) for c in ("geox", "geoy")]
+    # A projection of its own, so that the iterative latitude is computed once per row.
+    return calls.withColumn("_ll", F.when(usable[0] & usable[1], reproject(F.col("geox"), F.col("geoy"))))
+
+
 def reproject_calls_query(spark: SparkSession, base: str) -> DataFrame:
-    """Latitude and longitude of every call with non-zero projected coordinates."""
-    c = read_table(spark, base, "dispatch_calls", "id", "geox", "geoy").filter(
-        F.col("geox").isNotNull() & F.col("geoy").isNotNull() & (F.col("geox") != 0) & (F.col("geoy") != 0))
-    # Stage the struct once so the iterative latitude is computed once per row.
-    xy = c.withColumn("_ll", reproject(F.col("geox"), F.col("geoy")))
-    return xy.select("id", "geox", "geoy", F.col("_ll.lat").alias("lat"), F.col("_ll.lon").alias("lon"))
+    """Latitude and longitude of every stored call's projected coordinates."""
+    calls = call_positions(read_table(spark, base, "dispatch_calls", "id", "geox", "geoy"))
+    return calls.select("id", F.col("_ll.lat").alias("lat"), F.col("_ll.lon").alias("lon"))
 
 
 # ---- statements of the results in DuckDB SQL, used to test the jobs above ------------------------

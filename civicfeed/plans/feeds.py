@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicfeed.functions.dates import with_record_date
-from civicfeed.functions.text import first_present, strip_ws
+from civicfeed.functions.text import strip_ws
 from civicfeed.functions.values import as_int, as_text, is_text, is_number, parse_json
 from civicfeed.operators.dedup import keep_latest
 from civicfeed.operators.merge import upsert
@@ -53,28 +53,9 @@ def registry_list(pages: DataFrame) -> DataFrame:
         F.length("registrant_id") > 0)
 
 
-def filter_scope(items: DataFrame, county: str | None = None, changed_on=None) -> DataFrame:
-    """Registry entries of one county and, optionally, only those changed on a given day."""
-    out = items
-    if county is not None:
-        out = out.filter(F.upper(strip_ws(F.col("county"))) == county.upper())
-    if changed_on is not None:
-        out = out.filter(F.col("last_changed") == F.lit(changed_on))
-    return out
-
-
 def registry_changed_since(pages: DataFrame, as_of: dt.date) -> DataFrame:
-    """Registry entries whose last change was the day before ``as_of``.
-
-    Every landed registry item counts, also those on pages after a capture's ending page:
-    the question is which registrants changed, not which pages a sync would walk.
-    """
-    items = page_items(pages.filter(F.col("feed") == "registry"), keep=("capture_id",))
-    last = jget("item", "$.last_changed", "variant")
-    items = items.select(strip_ws(jget("item", "$.registrant_id")).alias("registrant_id"),
-                         F.when(is_text(last), as_text(last)).alias("last_changed_raw")).filter(
-        F.length("registrant_id") > 0)
-    items = with_record_date(items, "last_changed_raw", "_lc")
+    """Registry entries whose last change was the day before ``as_of``, on the pages that a registry load walks."""
+    items = with_record_date(registry_list(pages), "last_changed_raw", "_lc")
     day = F.to_date("_lc")
     return (items.filter(day == F.date_sub(F.lit(as_of), 1))
             .select("registrant_id", day.alias("last_changed")).distinct())
@@ -111,11 +92,15 @@ def _field(name: str, typ: str = "string"):
     return jget("r", f"$['{name}']", typ)
 
 
+def registrant_id(record: str):
+    """The first of a record's id fields that holds a non-empty text or a number other than 0."""
+    return F.coalesce(*[_num_text(jget(record, f"$.{f}", "variant")) for f in ("registrant", "registrant_id", "id")])
+
+
 def map_registrants(triaged: DataFrame) -> DataFrame:
     """Registrant rows with nested convictions (with victims), aliases and markings.
 
-    The id is the first non-empty of ``registrant``, ``registrant_id`` and ``id``; a record
-    without one is dropped. Dates parse with the loader formats; a record whose birth date or
+    A record without an id (:func:`registrant_id`) is dropped. Dates parse with the loader formats; a record whose birth date or
     change date is present but unparsable is dropped, so a bad date never half-loads a record.
     """
     r = triaged.filter(F.col("outcome") == "ok").select("entity_key", "fetched_at", "content", F.col("record_v").alias("r"))
@@ -138,7 +123,7 @@ def map_registrants(triaged: DataFrame) -> DataFrame:
                              F.try_variant_get(dist_raw, "$", "double"))
                       .when(is_text(dist_raw) & (dist_txt != ""), dist_txt.try_cast("double")))
     m = r.select(
-        first_present(_field("registrant"), _field("registrant_id"), _field("id")).alias("registrant_id"),
+        registrant_id("r").alias("registrant_id"),
         _num_text(_field("oci", "variant")).try_cast("int").alias("oci"),
         *[_field(f).alias(f) for f in ("last_name", "first_name", "middle_name", "gender", "tier", "race",
                                   "hair_color", "eye_color")],
@@ -168,20 +153,6 @@ REGISTRANT_COLUMNS = ("registrant_id", "oci", "last_name", "first_name", "middle
                       "updated_at", "photo_data")
 
 
-def registry_children(mapped: DataFrame) -> dict[str, DataFrame]:
-    """Flatten nested registrant records into the four child tables keyed by parent and position."""
-    conv = mapped.select("registrant_id", F.posexplode("convictions").alias("pos", "c"))
-    return {
-        "registry_convictions": conv.select("registrant_id", "pos", "c.conviction_text", "c.registrant_age"),
-        "registry_victims": conv.select("registrant_id", F.col("pos").alias("conviction_pos"),
-                                        F.posexplode("c.victims").alias("pos", "v")).select(
-            "registrant_id", "conviction_pos", "pos", "v.gender", "v.age_group"),
-        "registry_aliases": mapped.select("registrant_id", F.posexplode("aliases").alias("pos", "a")).select(
-            "registrant_id", "pos", "a.last_name", "a.first_name", "a.middle_name"),
-        "registry_markings": mapped.select("registrant_id", F.posexplode("markings").alias("pos", "marking_value")),
-    }
-
-
 def registry_sync(pages: DataFrame, details: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Upsert listed registrants from their latest ok detail record; returns the new state with ``action``.
 
@@ -315,7 +286,9 @@ SELECT entity_key, fetched_at, outcome, CASE WHEN outcome = 'ok' THEN CAST(chose
 
 REGISTRY_CHANGED_SINCE_SQL = f"""
 WITH lists AS ({PAGE_LISTS_SQL}),
-items AS (SELECT unnest(json_extract(items, '$[*]')) AS item FROM lists WHERE feed = 'registry' AND items IS NOT NULL),
+walked AS ({CAPTURE_PAGES_UNTIL_EMPTY_SQL}),
+items AS (SELECT unnest(json_extract(items, '$[*]')) AS item FROM lists SEMI JOIN walked USING (feed, capture_id, page)
+          WHERE feed = 'registry'),
 typed AS (
   SELECT {strip_sql("json_extract_string(item, '$.registrant_id')")} AS registrant_id,
          CASE WHEN json_type(item, '$.last_changed') = 'VARCHAR' THEN json_extract_string(item, '$.last_changed') END AS raw

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civicfeed.operators.dedup import semantic_dedup
 from civicfeed.operators.merge import delete_keys
-from civicfeed.operators.store import append_once, current_version, materialize, publish, read_current
+from civicfeed.operators.store import append_once, current_version, materialize, publish, read_current, read_parts
 from civicfeed.plans import bulletin as B
 from civicfeed.plans import calls as C
 from civicfeed.plans import details as D
@@ -23,7 +23,6 @@ from civicfeed.plans import upkeep as U
 from civicfeed.plans.geocode import geocoder_for
 from civicfeed.sources.pages import page_items
 from civicfeed.sources.tables import read_table
-from civicfeed.streaming.common import read_parts
 
 
 class LoadFailed(RuntimeError):

@@ -74,11 +74,14 @@ def patch_event_times_query(spark: SparkSession, base: str) -> DataFrame:
     return patch_event_times(arrests)
 
 
-def delete_keys_query(spark: SparkSession, base: str) -> DataFrame:
-    """Arrest rows without the (id, key) pairs that duplicate clean-up drops."""
+def delete_keys_query(spark: SparkSession, base: str, doomed: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Arrest rows without the ``doomed`` (id, key) pairs; by default those that duplicate clean-up drops."""
     arrests = read_table(spark, base, "arrest_log")
-    _, dropped = semantic_dedup(arrests)
-    return delete_keys(arrests, dropped, ["id", "key"]).select("id", "key", "name", "event_time")
+    if doomed is None:
+        _, pairs = semantic_dedup(arrests)
+    else:
+        pairs = spark.createDataFrame(doomed, "id string, key string")
+    return delete_keys(arrests, pairs, ["id", "key"]).select("id", "key", "name", "event_time")
 
 
 def duplicate_groups_query(spark: SparkSession, base: str) -> DataFrame:

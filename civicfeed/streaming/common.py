@@ -39,11 +39,3 @@ def run_available(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None],
         w = w.queryName(name)
     q: StreamingQuery = w.start()
     q.awaitTermination()
-
-
-def read_parts(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    """All parts appended under ``root`` (None when nothing was written yet)."""
-    fs, p, _ = _fs(spark, root)
-    if not fs.exists(p):
-        return None
-    return spark.read.parquet(root)

@@ -11,21 +11,21 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicfeed.functions.dates import utc_wall_time
 from civicfeed.functions.text import strip_ws
 from civicfeed.operators.dedup import keep_first, keep_latest
 from civicfeed.operators.merge import stored_keys
-from civicfeed.operators.store import append_once, current_version, materialize, publish, read_current
+from civicfeed.operators.store import append_once, current_version, materialize, publish, read_current, read_parts
 from civicfeed.plans import bulletin as B
 from civicfeed.plans import calls as C
 from civicfeed.plans import details as D
 from civicfeed.plans import runs as R
 from civicfeed.sources.pages import page_endings
 from civicfeed.sources.tables import read_table, table_path
-from civicfeed.streaming.common import read_parts, run_available, stream_table
+from civicfeed.streaming.common import run_available, stream_table
 
 
 def releasable_pages(landed: DataFrame, wait: bool = True) -> DataFrame:
@@ -52,6 +52,22 @@ def releasable_pages(landed: DataFrame, wait: bool = True) -> DataFrame:
     return marked.join(limits, "capture_id").filter(ok).drop("_gap", "_end", "ends")
 
 
+# Folders that landed pages are spread over by capture, so that a batch reads only those of its own captures.
+CAPTURE_FOLDERS = 64
+
+
+def capture_folder() -> Column:
+    return F.pmod(F.xxhash64("capture_id"), F.lit(CAPTURE_FOLDERS)).cast("int")
+
+
+def earlier_than_written(new: DataFrame, written: DataFrame | None, keys: list[str], order: list[str]) -> DataFrame:
+    """Rows of ``new`` (one per key) whose key isn't in ``written`` or only with a record that was fetched later."""
+    if written is None:
+        return new
+    best = written.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_best"))
+    return new.join(best, keys, "left").filter(F.col("_best").isNull() | (F.struct(*order) < F.col("_best"))).drop("_best")
+
+
 class BulletinStream:
     """Bulletin pages loaded as they land.
 
@@ -61,82 +77,87 @@ class BulletinStream:
     it before; parse event time and geocode only those; append them with their fetch order. The
     inserted rows are the first written record per key, so a repeat that lands late but was
     fetched earlier takes its key's place, as in the batch load, while every part stays
-    append-only. With ``late_days`` set, records whose capture lag is at least that many days go
-    to a side table instead of the load.
+    append-only.
+
+    Pages behind a missing one may turn out to lie behind the end of their capture. When all that has landed is processed,
+    their records are kept apart, in a version that the next run replaces.
+
+    Records whose capture lag is at least ``late_days`` are loaded like all others and listed as well.
     """
 
-    def __init__(self, spark: SparkSession, base: str, work: str, geocoder=None, late_days: int | None = None):
+    def __init__(self, spark: SparkSession, base: str, work: str, geocoder=None, late_days: int = 7):
         self.spark, self.base, self.work = spark, base, work.rstrip("/")
         self.geocoder, self.late_days = geocoder, late_days
         self.target = read_table(spark, base, "arrest_log", "id", "key")
 
-    def _written(self) -> DataFrame | None:
-        """Per key written so far: the fetch order of its written record."""
-        parts = read_parts(self.spark, f"{self.work}/inserted")
-        if parts is None:
-            return None
-        return parts.groupBy(*B.KEY).agg(F.min(F.struct(*B.ORDER)).alias("_best"))
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        append_once(batch.filter(F.col("feed") == "bulletin"), f"{self.work}/landed", str(batch_id))
-        landed = spark.read.parquet(f"{self.work}/landed").drop("batch")
+        pages = batch.filter(F.col("feed") == "bulletin").withColumn("folder", capture_folder())
+        append_once(pages, f"{self.work}/landed", str(batch_id), ["folder"])
+        # At most one row for each folder.
+        folders = [r.folder for r in pages.select("folder").distinct().collect()]
+        landed = self.spark.read.parquet(f"{self.work}/landed").filter(F.col("folder").isin(folders)).drop("batch", "folder")
         touched = batch.select("capture_id").distinct()
-        self._load(releasable_pages(landed.join(touched, "capture_id", "left_semi")), str(batch_id))
+        fresh = self._unreleased(releasable_pages(landed.join(touched, "capture_id", "left_semi"))).cache()
+        late, rows = self._records(fresh)
+        append_once(late, f"{self.work}/late", str(batch_id))
+        append_once(rows, f"{self.work}/inserted", str(batch_id))
+        append_once(fresh.select("capture_id", "page"), f"{self.work}/released", str(batch_id))
+        fresh.unpersist()
 
-    def release_waiting(self) -> None:
-        """Load the pages that still wait for a missing one, once everything that has landed is processed."""
+    def hold_waiting(self) -> None:
+        """Publish what the pages hold that still wait for a missing one; replaces what was published before."""
         landed = read_parts(self.spark, f"{self.work}/landed")
         if landed is not None:
-            last = landed.agg(F.max(F.col("batch").cast("long"))).first()[0]
-            self._load(releasable_pages(landed.drop("batch"), wait=False), f"rest-{last}")
-
-    def _load(self, fresh: DataFrame, part: str) -> None:
-        released_before = read_parts(self.spark, f"{self.work}/released")
-        if released_before is not None:
-            fresh = fresh.join(released_before.select("capture_id", "page"), ["capture_id", "page"], "left_anti")
-        fresh = fresh.cache()
-        items = B.bulletin_items(fresh.withColumn("feed", F.lit("bulletin")))
-        if self.late_days is not None:
-            lag = F.datediff(F.to_date(utc_wall_time("fetched_at")), F.col("feed_day"))
-            items = items.withColumn("lag", lag)
-            late = items.filter(F.col("lag") >= self.late_days)
-            append_once(late.select("capture_id", "page", "pos", "id", "key", "feed_day", F.col("lag").cast("int")),
-                        f"{self.work}/late", part)
-            items = items.filter(F.col("lag") < self.late_days).drop("lag")
+            waiting = self._unreleased(releasable_pages(landed.drop("batch", "folder"), wait=False)).cache()
+            late, rows = self._records(waiting)
+            publish(late, f"{self.work}/waiting_late")
+            publish(rows, f"{self.work}/waiting")
+            waiting.unpersist()
+
+    def _unreleased(self, pages: DataFrame) -> DataFrame:
+        released = read_parts(self.spark, f"{self.work}/released")
+        return pages if released is None else pages.join(
+            released.select("capture_id", "page"), ["capture_id", "page"], "left_anti")
+
+    def _records(self, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Late records of ``pages``, and the rows that they add to the arrest log, with their fetch order."""
+        items = B.bulletin_items(pages.withColumn("feed", F.lit("bulletin")))
+        lag = F.datediff(F.to_date(utc_wall_time("fetched_at")), F.col("feed_day"))
+        late = items.withColumn("lag", lag.cast("int")).filter(F.col("lag") >= self.late_days).select(
+            "capture_id", "page", "pos", "id", "key", "feed_day", "lag")
         ok = items.filter(F.col("key").isNotNull() & F.col("invid").isNotNull())
         first = keep_first(ok, B.KEY, B.ORDER)
         new = first.join(stored_keys(self.target, B.KEY), B.KEY, "left_anti")
-        written = self._written()
-        if written is not None:
-            new = (new.join(written, B.KEY, "left")
-                   .filter(F.col("_best").isNull() | (F.struct(*B.ORDER) < F.col("_best"))).drop("_best"))
+        new = earlier_than_written(new, read_parts(self.spark, f"{self.work}/inserted"), B.KEY, B.ORDER)
         timed = B.enrich_event_time(new)
         placed = self.geocoder(timed, "location") if self.geocoder else timed.withColumns(
             {"lat": F.lit(None).cast("double"), "lon": F.lit(None).cast("double")})
-        append_once(placed.select(*B.ARREST_COLUMNS, *B.ORDER), f"{self.work}/inserted", part)
-        append_once(fresh.select("capture_id", "page"), f"{self.work}/released", part)
-        fresh.unpersist()
+        return late, placed.select(*B.ARREST_COLUMNS, *B.ORDER)
 
     def run(self, max_files: int | None = None) -> None:
         src = stream_table(self.spark, table_path(self.base, "feed_pages"), max_files)
         run_available(src.filter(F.col("feed") == "bulletin"), self.process, f"{self.work}/checkpoint")
-        self.release_waiting()
+        self.hold_waiting()
+
+    def _with_waiting(self, parts: str, waiting: str) -> DataFrame | None:
+        found = read_parts(self.spark, f"{self.work}/{parts}")
+        return None if found is None else found.drop("batch").unionByName(read_current(self.spark, f"{self.work}/{waiting}"))
 
-    def inserted(self) -> DataFrame:
+    def inserted(self) -> DataFrame | None:
         """The loaded rows: per (id, key) the written record first in fetch order."""
-        parts = read_parts(self.spark, f"{self.work}/inserted")
-        if parts is None:
-            return None
-        return keep_first(parts.drop("batch"), B.KEY, B.ORDER).select(*B.ARREST_COLUMNS)
+        rows = self._with_waiting("inserted", "waiting")
+        return None if rows is None else keep_first(rows, B.KEY, B.ORDER).select(*B.ARREST_COLUMNS)
 
-    def late(self) -> DataFrame:
-        parts = read_parts(self.spark, f"{self.work}/late")
-        return parts.drop("batch") if parts is not None else None
+    def late(self) -> DataFrame | None:
+        return self._with_waiting("late", "waiting_late")
 
 
 class CallsStream:
-    """Dispatch call polls loaded as they land; only each batch's inserted calls are geocoded."""
+    """Dispatch call polls loaded as they land; only each batch's inserted calls are geocoded.
+
+    A call is written again only when a poll lands late that was fetched before the written one. The inserted calls are the
+    first written record per id in fetch order, as in the batch load.
+    """
 
     def __init__(self, spark: SparkSession, base: str, work: str, geocoder=None):
         self.spark, self.base, self.work = spark, base, work.rstrip("/")
@@ -144,23 +165,21 @@ class CallsStream:
         self.target = read_table(spark, base, "dispatch_calls", "id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parts = read_parts(self.spark, f"{self.work}/inserted")
-        known = self.target if parts is None else self.target.unionByName(parts.select("id"))
         valid, rejected, _ = C.split_rejects(C.call_items(batch))
         append_once(rejected.select("capture_id", "page", "pos", "reasons"), f"{self.work}/rejected", str(batch_id))
-        first = keep_first(valid, ["id"], C.ORDER)
-        new = first.join(known.distinct(), "id", "left_anti")
+        new = keep_first(valid, ["id"], C.ORDER).join(stored_keys(self.target, ["id"]), "id", "left_anti")
+        new = earlier_than_written(new, read_parts(self.spark, f"{self.work}/inserted"), ["id"], C.ORDER)
         placed = self.geocoder(new, "address") if self.geocoder else new.withColumns(
             {"lat": F.lit(None).cast("double"), "lon": F.lit(None).cast("double")})
-        append_once(placed.select(*C.CALL_COLUMNS), f"{self.work}/inserted", str(batch_id))
+        append_once(placed.select(*C.CALL_COLUMNS, *C.ORDER), f"{self.work}/inserted", str(batch_id))
 
     def run(self, max_files: int | None = None) -> None:
         src = stream_table(self.spark, table_path(self.base, "feed_pages"), max_files)
         run_available(src.filter(F.col("feed") == "calls"), self.process, f"{self.work}/checkpoint")
 
-    def inserted(self) -> DataFrame:
+    def inserted(self) -> DataFrame | None:
         parts = read_parts(self.spark, f"{self.work}/inserted")
-        return parts.drop("batch") if parts is not None else None
+        return None if parts is None else keep_first(parts.drop("batch"), ["id"], C.ORDER).select(*C.CALL_COLUMNS)
 
 
 # ---- calls seen once per horizon (keyed state) ----------------------------------------------------

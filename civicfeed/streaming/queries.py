@@ -10,14 +10,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicfeed.operators.store import append_once
+from civicfeed.operators.store import append_once, read_parts
 from civicfeed.plans import calls as C
 from civicfeed.plans.bulletin import BULLETIN_RECORDS_SQL
 from civicfeed.plans.sql_parts import strip_sql
 from civicfeed.plans.geocode import geocoder_for
 from civicfeed.session import scratch_path
 from civicfeed.sources.tables import table_path
-from civicfeed.streaming.common import read_parts, run_available, stream_table
+from civicfeed.streaming.common import run_available, stream_table
 from civicfeed.streaming.loads import (BulletinStream, CallsStream, HealthStream, RosterStream, append_log_lines,
                                        calls_stream_dedup)
 

@@ -231,3 +231,31 @@ def test_roster_sync_snapshot_rules(spark):
     assert out["B"]["arrest_date"] == dt.datetime(2025, 9, 20)
     assert out["C"]["released_date"] == dt.datetime(2025, 1, 1)
     assert out["D"]["firstname"] == "DEE" and out["D"]["released_date"] is None
+
+
+def test_registry_changes_end_where_the_listing_ends(spark):
+    """Registrants made up for the test."""
+    page = lambda no, rows: ("registry", "c", T0, T0.date(), no, 200, json.dumps({"records": rows}))
+    changed = T0.date().strftime("%Y-%m-%d")
+    pages = _pages(spark, [page(1, [{"registrant_id": " A ", "last_changed": changed}]), page(2, []),
+                           page(3, [{"registrant_id": "B", "last_changed": changed}])])
+    got = feeds.registry_changed_since(pages, T0.date() + dt.timedelta(days=1)).collect()
+    assert [(r.registrant_id, r.last_changed) for r in got] == [("A", T0.date())]
+
+
+def test_every_call_gets_a_position_or_null(spark):
+    rows = [(1, 5700000.0, 1100000.0), (2, 5700000.0, 3650000.0), (3, 0.0, 1.0), (4, None, 1.0), (5, float("nan"), 1.0),
+            (6, 1.0, float("inf"))]
+    got = {r.id: (r._ll.lat, r._ll.lon) if r._ll else None
+           for r in calls.call_positions(spark.createDataFrame(rows, "id long, geox double, geoy double")).collect()}
+    assert got[1] == pytest.approx((35.4968208, -90.9030371), abs=1e-7)
+    assert got[2] == pytest.approx((42.4765240, -90.6127083), abs=1e-7)
+    assert [got[i] for i in (3, 4, 5, 6)] == [None] * 4
+
+
+def test_delete_given_keys(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    stored = spark.read.parquet(f"{base}/arrest_log.parquet").select("id", "key").collect()
+    doomed = [tuple(r) for r in stored[:3]] + [("no such id", "AR")]
+    left = upkeep.delete_keys_query(spark, base, doomed).select("id", "key").collect()
+    assert sorted(map(tuple, left)) == sorted(tuple(r) for r in stored if tuple(r) not in doomed)

@@ -191,3 +191,54 @@ def test_health_stream_takes_late_checks(spark, monkeypatch):
         replay[endpoint] = (count + 1, failures, evictions, last)
     for got in (job.health(), want):
         assert {r.endpoint: (r.checks, r.failures, r.evictions, r.last_evicted_seq) for r in got.collect()} == replay
+
+
+def _feed_page(feed, capture, at, page, rows):
+    import json
+    return (feed, capture, at, at.date(), page, 200, json.dumps({"rows": rows}))
+
+
+def _land_rows(spark, base, i, *rows):
+    schema = "feed string, capture_id string, fetched_at timestamp, feed_day date, page int, status int, body string"
+    spark.createDataFrame(list(rows), schema).coalesce(1).write.parquet(f"{base}/feed_pages.parquet/part={i}")
+
+
+def test_page_behind_an_end_that_lands_later_never_loads(spark, data_dir):
+    """Records made up for the test: page 3 of a capture waits, and turns out to lie behind the empty page 2."""
+    import datetime as dt
+
+    base, work = tempfile.mkdtemp(prefix="civicfeed-test-"), tempfile.mkdtemp(prefix="civicfeed-work-")
+    spark.read.parquet(f"{data_dir}/sf0.001/arrest_log.parquet").write.parquet(f"{base}/arrest_log.parquet")
+    record = lambda n, crime: {"id": n, "key": "AR", "invid": 7, "name": f"TEST {n}", "crime": crime}
+    at = dt.datetime(2025, 1, 3, 8)
+
+    def loaded():
+        job = loads.BulletinStream(spark, base, work)
+        job.run(max_files=1)
+        return sorted((r.name, r.crime) for r in job.inserted().collect())
+
+    _land_rows(spark, base, 0, _feed_page("bulletin", "a", at, 1, [record(1, "a")]), _feed_page("bulletin", "a", at, 3, [record(2, "a"), record(3, "a")]))
+    assert loaded() == [("TEST 1", "a"), ("TEST 2", "a"), ("TEST 3", "a")]
+    # A later capture holds one of them as well; it counts once page 3 of the first is out.
+    later = at + dt.timedelta(days=1)
+    _land_rows(spark, base, 1, _feed_page("bulletin", "b", later, 1, [record(2, "b")]))
+    assert loaded() == [("TEST 1", "a"), ("TEST 2", "a"), ("TEST 3", "a")]
+    _land_rows(spark, base, 2, _feed_page("bulletin", "a", at, 2, []))
+    assert loaded() == [("TEST 1", "a"), ("TEST 2", "b")]
+    batch = bulletin.bulletin_inserts(spark.read.parquet(f"{base}/feed_pages.parquet"), spark.read.parquet(f"{base}/arrest_log.parquet"))
+    assert loaded() == sorted((r.name, r.crime) for r in batch.collect())
+
+
+def test_later_call_poll_landing_first_gives_way(spark, data_dir):
+    """Calls made up for the test."""
+    import datetime as dt
+
+    base, work = tempfile.mkdtemp(prefix="civicfeed-test-"), tempfile.mkdtemp(prefix="civicfeed-work-")
+    spark.read.parquet(f"{data_dir}/sf0.001/dispatch_calls.parquet").write.parquet(f"{base}/dispatch_calls.parquet")
+    at = dt.datetime(2025, 1, 3, 8)
+    call = lambda nature: {"id": "900000001", "invid": 1, "agency": "PD", "starttime": "1/3/2025", "nature": nature}
+    for i, (capture, hours, nature) in enumerate([("b", 2, "second"), ("a", 0, "first"), ("c", 3, "third")]):
+        _land_rows(spark, base, i, _feed_page("calls", capture, at + dt.timedelta(hours=hours), 1, [call(nature)]))
+        loads.CallsStream(spark, base, work).run(max_files=1)
+    job = loads.CallsStream(spark, base, work)
+    assert [r.nature for r in job.inserted().collect()] == ["first"]
