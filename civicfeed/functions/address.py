@@ -33,8 +33,7 @@ class AddressRules:
     towns: tuple[str, ...] = ()
     replacements: tuple[tuple[str, str], ...] = ()
     suffixes: tuple[str, ...] = STREET_SUFFIXES
-    long_arterial: str | None = None
-    short_arterial: str | None = None
+    arterials: tuple[tuple[str, str], ...] = ()
     lat_range: tuple[float, float] = (40.0, 44.0)
     lon_range: tuple[float, float] = (-97.0, -89.0)
     bad_tokens: tuple[str, ...] = field(default=BAD_ADDRESS_TOKENS)
@@ -156,7 +155,7 @@ def address_candidates(df: DataFrame, cleaned: str, rules: AddressRules) -> Data
 
     Tier 1 is the cleaned text; tier 2 each street of an intersection (with the last part's
     city, or the default one); tier 3 the text without its house number; tier 4 the text before
-    the first comma without a leading number; tier 5 the short arterial name; tier 6 the county
+    the first comma without a leading number; tier 5 the names under which arterial roads are listed; tier 6 the county
     form of the default city. Lower tiers win; tier 2 averages the streets found.
     """
     c = _c(cleaned)
@@ -177,9 +176,8 @@ def address_candidates(df: DataFrame, cleaned: str, rules: AddressRules) -> Data
     singles = [F.struct(F.lit(1).alias("tier"), F.lit(0).alias("part"), c.alias("query")),
                F.struct(F.lit(3).alias("tier"), F.lit(0).alias("part"), tier3.alias("query")),
                F.struct(F.lit(4).alias("tier"), F.lit(0).alias("part"), tier4.alias("query"))]
-    if rules.long_arterial and rules.short_arterial:
-        singles.append(F.struct(F.lit(5).alias("tier"), F.lit(0).alias("part"),
-                                F.when(c.contains(rules.long_arterial), F.lit(rules.short_arterial)).alias("query")))
+    for k, (road, query) in enumerate(rules.arterials):
+        singles.append(F.struct(F.lit(5).alias("tier"), F.lit(k).alias("part"), F.when(c.contains(road), F.lit(query)).alias("query")))
     county = F.when(c.contains(rules.default_city),
                     F.replace(c, F.lit(rules.default_city), F.lit(f"{rules.default_city} COUNTY")))
     singles.append(F.struct(F.lit(6).alias("tier"), F.lit(0).alias("part"), county.alias("query")))

@@ -116,16 +116,36 @@ def enrich_event_time(df: DataFrame, src: str = "time", out: str = "event_time")
     return parsed.withColumn(out, F.coalesce("_parsed", sentinel_time())).drop("_parsed")
 
 
+def new_records(pages: DataFrame, target: DataFrame) -> DataFrame:
+    """The first record of each (id, key) that the arrest log doesn't hold, with its capture's feed day."""
+    items = bulletin_items(pages)
+    ok = items.filter(F.col("key").isNotNull() & F.col("invid").isNotNull())
+    return keep_first(ok, KEY, ORDER).join(stored_keys(target, KEY), KEY, "left_anti")
+
+
+def enrich_summary(pages: DataFrame, target: DataFrame, geocoder) -> DataFrame:
+    """Per feed day: inserted rows, those whose time parsed or failed, and those that each way of geocoding resolved.
+
+    The address columns share the inserted rows: no_address, tier0 (coordinates in the text), flagged (never looked up),
+    tier1 to tier6 (:func:`civicfeed.functions.address.address_candidates`) and not_found.
+    """
+    new = materialize(new_records(pages, target).select("feed_day", "time", "location"))
+    timed = materialize(with_narrative_time(new, "time", "parsed").select("feed_day", "location", F.col("parsed").isNotNull().alias("parsed")))
+    tier = F.col("geo_tier")
+    kinds = {"no_address": tier.isNull(), "tier0": tier == 0, "flagged": tier == -1, **{f"tier{k}": tier == k for k in range(1, 7)},
+             "not_found": tier == 99}
+    return geocoder(timed, "location", keep_tier=True).groupBy("feed_day").agg(
+        F.count("*").alias("inserted"), F.count_if("parsed").alias("time_parsed"), F.count_if(~F.col("parsed")).alias("time_failed"),
+        *[F.count_if(F.coalesce(rows, F.lit(False))).alias(name) for name, rows in kinds.items()])
+
+
 def bulletin_inserts(pages: DataFrame, target: DataFrame, geocoder=None) -> DataFrame:
     """Rows to append to the arrest log: first record of each unseen (id, key), enriched.
 
     ``geocoder`` maps a DataFrame with an address column ``location`` to one with ``lat`` and
     ``lon`` added; without one the coordinates stay null.
     """
-    items = bulletin_items(pages)
-    ok = items.filter(F.col("key").isNotNull() & F.col("invid").isNotNull())
-    first = keep_first(ok, KEY, ORDER)
-    new = first.join(stored_keys(target, KEY), KEY, "left_anti")
+    new = new_records(pages, target)
     timed = materialize(enrich_event_time(new)) if geocoder else enrich_event_time(new)
     placed = geocoder(timed, "location") if geocoder else timed.withColumns(
         {"lat": F.lit(None).cast("double"), "lon": F.lit(None).cast("double")})
@@ -187,6 +207,12 @@ def bulletin_load_query(spark: SparkSession, base: str) -> DataFrame:
     return bulletin_inserts(read_table(spark, base, "feed_pages"), target, geocoder_for(spark, base))
 
 
+def bulletin_enrich_summary_query(spark: SparkSession, base: str) -> DataFrame:
+    """How the inserted rows of each feed day got their time and position."""
+    from civicfeed.plans.geocode import geocoder_for
+    return enrich_summary(read_table(spark, base, "feed_pages"), read_table(spark, base, "arrest_log", *KEY), geocoder_for(spark, base))
+
+
 def bulletin_load_summary_query(spark: SparkSession, base: str) -> DataFrame:
     items = bulletin_items(read_table(spark, base, "feed_pages"))
     return load_summary_counts(items, read_table(spark, base, "arrest_log", *KEY))

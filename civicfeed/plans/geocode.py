@@ -22,17 +22,21 @@ TIER_BAD = -1
 TIER_NOT_FOUND = 99
 
 
-def rules_from_gazetteer(gazetteer: DataFrame, base: AddressRules = AddressRules()) -> AddressRules:
-    """Rules whose default city and state are the ones most gazetteer entries carry."""
-    m = (gazetteer.select(F.regexp_extract("query", r", ([^,]+), ([A-Z]+)$", 1).alias("city"),
-                          F.regexp_extract("query", r", ([^,]+), ([A-Z]+)$", 2).alias("state"))
-         .filter(F.col("city") != "").groupBy("city", "state").count()
-         .orderBy(F.desc("count"), "city").first())
-    if m is None:
-        return base
-    return AddressRules(default_city=m["city"], state=m["state"], towns=base.towns, replacements=base.replacements,
-                        suffixes=base.suffixes, long_arterial=base.long_arterial, short_arterial=base.short_arterial,
-                        lat_range=base.lat_range, lon_range=base.lon_range, bad_tokens=base.bad_tokens)
+def rules_from_table(rules: DataFrame) -> AddressRules:
+    """Local address data from a table of rules (rule_id, kind, find, value), applied in the order of rule_id.
+
+    Kinds: ``replace`` (text and its replacement), ``town``, ``suffix`` (of streets), ``arterial`` (road and the text to look up
+    for it), ``city`` and ``state`` (the defaults).
+    """
+    found = {}
+    # Each rule becomes a step of the plan, so there are few of them.
+    for r in rules.orderBy("rule_id").collect():
+        found.setdefault(r.kind, []).append((r.find, r.value))
+    names = lambda kind: tuple(find for find, _ in found.get(kind, []))
+    plain = AddressRules()
+    return AddressRules(default_city=(names("city") or (plain.default_city,))[0], state=(names("state") or (plain.state,))[0],
+                        towns=names("town"), replacements=tuple(found.get("replace", [])), arterials=tuple(found.get("arterial", [])),
+                        suffixes=tuple(f" {s}" for s in names("suffix")) or plain.suffixes)
 
 
 def geocode_addresses(addresses: DataFrame, gazetteer: DataFrame, rules: AddressRules,
@@ -86,10 +90,10 @@ class Geocoder:
 
 
 def geocoder_for(spark: SparkSession, base: str, rules: AddressRules | None = None) -> Geocoder:
-    """Geocoder over the gazetteer and place aliases stored below ``base``."""
-    gaz = bounded_broadcast(read_table(spark, base, "gazetteer", "query", "lat", "lon"))
+    """Geocoder over both gazetteers, the place aliases and the address rules stored below ``base``."""
+    city, towns = (read_table(spark, base, t, "query", "lat", "lon") for t in ("gazetteer", "gazetteer_towns"))
     places = read_table(spark, base, "place_aliases", "name", "address")
-    return Geocoder(gaz, places, rules or rules_from_gazetteer(gaz))
+    return Geocoder(bounded_broadcast(city.union(towns)), places, rules or rules_from_table(read_table(spark, base, "address_rules")))
 
 
 def stored_addresses(spark: SparkSession, base: str) -> DataFrame:

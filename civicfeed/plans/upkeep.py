@@ -62,6 +62,37 @@ def lookup_keys(arrests: DataFrame, ids: DataFrame) -> DataFrame:
     return j.select("id", "key", "name", "event_time", F.coalesce("found", F.lit(False)).alias("found"))
 
 
+def with_content_ids(arrests: DataFrame) -> DataFrame:
+    """``arrests`` with ``new_id``, the id that the bulletin load gives to their content."""
+    return arrests.withColumn("new_id", content_id(strip_ws("site_id"), "name", "time", "charge", "location"))
+
+
+def rekey_map(arrests: DataFrame) -> DataFrame:
+    """One row for each content id and key: the stored rows that it stands for and their former ids."""
+    return with_content_ids(arrests).groupBy(F.col("new_id").alias("id"), "key").agg(
+        F.count("*").alias("rows"), F.sort_array(F.collect_set("id")).alias("old_ids"))
+
+
+def rekey(arrests: DataFrame) -> DataFrame:
+    """The arrest log under content ids, one row for each id and key.
+
+    The fields that make the id come from one row. Every other column takes the first filled value by former id, where a
+    parsed time and resolved coordinates come before failure marks.
+    """
+    identity, points = ["site_id", "name", "time", "charge", "location"], ["lat", "lon"]
+    rest = [c for c in arrests.columns if c not in ("id", "key", *identity, *points)]
+    first = lambda filled, value, *before: F.min(F.when(filled, F.struct(*[b.alias(f"b{i}") for i, b in enumerate(before)], F.col("id").alias("at"), value.alias("v"))))["v"]
+    failed = F.col("event_time") == sentinel_time()
+    types = dict(arrests.dtypes)
+    picked = [first(F.col(c).isNotNull() & (F.col(c) != "" if types[c] == "string" else F.lit(True)), F.col(c), *([failed] if c == "event_time" else [])).alias(c)
+              for c in rest]
+    merged = with_content_ids(arrests).groupBy("new_id", "key").agg(
+        F.min(F.struct("id", *identity)).alias("_same"), *picked,
+        first(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct(*points), (F.col("lat") == 0) & (F.col("lon") == 0)).alias("_at"))
+    columns = {"id": "new_id", **{c: f"_same.{c}" for c in identity}, **{c: f"_at.{c}" for c in points}}
+    return merged.select(*[F.col(columns.get(c, c)).alias(c) for c in arrests.columns])
+
+
 # ---- jobs over a folder of tables -------------------------------------------------------------
 
 def event_time_backfill_query(spark: SparkSession, base: str) -> DataFrame:
@@ -84,6 +115,11 @@ def delete_keys_query(spark: SparkSession, base: str, doomed: list[tuple[str, st
     return delete_keys(arrests, pairs, ["id", "key"]).select("id", "key", "name", "event_time")
 
 
+def arrest_log_rekey_query(spark: SparkSession, base: str) -> DataFrame:
+    """The content ids of the stored arrest log, each with the ids that it replaces."""
+    return rekey_map(read_table(spark, base, "arrest_log", "id", "key", "site_id", "name", "time", "charge", "location"))
+
+
 def duplicate_groups_query(spark: SparkSession, base: str) -> DataFrame:
     return duplicate_groups(read_table(spark, base, "arrest_log", "id", "key", "event_time", "name"))
 
@@ -332,3 +368,10 @@ WITH req AS (SELECT DISTINCT id FROM ({records}))
 SELECT r.id, a.key, a.name, a.event_time, a.id IS NOT NULL AS found
 FROM req r LEFT JOIN arrest_log a ON a.id = r.id
 """.format(records=BULLETIN_RECORDS_SQL)
+
+ARREST_LOG_REKEY_SQL = f"""
+SELECT md5(concat_ws('_', coalesce({strip_sql('site_id')}, ''), {norm_sql('name')}, {norm_sql('time')}, {norm_sql('charge')},
+                     {norm_sql('location')})) AS id,
+       key, count(*) AS rows, list_sort(list(DISTINCT id)) AS old_ids
+FROM arrest_log a GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ from civicfeed.plans import jobs
 
 def _base(spark, data_dir):
     base = tempfile.mkdtemp(prefix="civicfeed-jobs-")
-    for t in ("feed_pages", "detail_pages", "arrest_log", "dispatch_calls", "roster_state", "gazetteer",
+    for t in ("feed_pages", "detail_pages", "arrest_log", "dispatch_calls", "roster_state", "gazetteer", "gazetteer_towns", "address_rules",
               "place_aliases", "job_runs", "run_log_lines"):
         shutil.copy(f"{data_dir}/sf0.001/{t}.parquet", f"{base}/{t}.parquet")
     return base

@@ -4,10 +4,11 @@ import datetime as dt
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicfeed.operators.ordering import positions, prefix_sums
-from civicfeed.plans import bulletin, details, feeds, runs, upkeep
+from civicfeed.plans import bulletin, calls, details, feeds, runs, upkeep
 from civicfeed.sources.pages import page_manifest, pages_until_empty
 
 PAGE_SCHEMA = "feed string, capture_id string, fetched_at timestamp, feed_day date, page int, status int, body string"
@@ -259,3 +260,47 @@ def test_delete_given_keys(spark, data_dir):
     doomed = [tuple(r) for r in stored[:3]] + [("no such id", "AR")]
     left = upkeep.delete_keys_query(spark, base, doomed).select("id", "key").collect()
     assert sorted(map(tuple, left)) == sorted(tuple(r) for r in stored if tuple(r) not in doomed)
+
+
+def test_stored_rows_move_to_content_ids(spark, data_dir):
+    arrests = spark.read.parquet(f"{data_dir}/odd/arrest_log.parquet")
+    mapped = {(r.id, r.key): r for r in upkeep.rekey_map(arrests).collect()}
+    assert sum(r.rows for r in mapped.values()) == arrests.count()
+    moved = upkeep.rekey(arrests)
+    assert moved.columns == arrests.columns and moved.count() == len(mapped)
+    assert all(r.old_ids == [r.id] and r.rows == 1 for r in upkeep.rekey_map(moved).collect())
+    marker = dt.datetime(1900, 1, 1)
+    best = {}
+    for r in upkeep.with_content_ids(arrests).collect():
+        time, at = best.get((r.new_id, r.key), (None, None))
+        if r.event_time is not None and (time is None or time == marker):
+            time = r.event_time
+        if r.lat is not None and r.lon is not None and (at is None or at == (0, 0)):
+            at = (r.lat, r.lon)
+        best[r.new_id, r.key] = (time, at)
+    for r in moved.collect():
+        time, at = best[r.id, r.key]
+        assert (r.event_time is None, r.event_time == marker) == (time is None, time == marker)
+        assert (r.lat is None, (r.lat, r.lon) == (0, 0)) == (at is None, at == (0, 0))
+
+
+def test_address_rules_resolve_towns_replacements_and_arterials(spark):
+    """Places and rules made up for the test."""
+    from civicfeed.plans.geocode import Geocoder, rules_from_table
+
+    rules = rules_from_table(spark.createDataFrame(
+        [(1, "city", "MAINTOWN", None), (2, "state", "IA", None), (3, "town", "SMALLTOWN", None), (4, "replace", "OLD WAY", "NEW WAY"),
+         (5, "arterial", "WEST ARTERIAL", "W ART"), (6, "suffix", "ST", None)], "rule_id long, kind string, find string, value string"))
+    gazetteer = spark.createDataFrame([("ELM ST SMALLTOWN", 1.0, 2.0), ("5 NEW WAY, MAINTOWN, IA", 3.0, 4.0), ("W ART", 5.0, 6.0)],
+                                      "query string, lat double, lon double")
+    rows = spark.createDataFrame([("12 Elm St Smalltown",), ("5 old way",), ("900 WEST ARTERIAL",), ("NOWHERE",), (None,)], "a string")
+    got = {r.a: (r.lat, r.geo_tier) for r in Geocoder(gazetteer, None, rules)(rows, "a", keep_tier=True).collect()}
+    assert got == {"12 Elm St Smalltown": (1.0, 4), "5 old way": (3.0, 1), "900 WEST ARTERIAL": (5.0, 5), "NOWHERE": (0.0, 99), None: (None, None)}
+
+
+def test_enrich_summary_adds_up(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    seen = {r.feed_day: r.inserted for r in bulletin.bulletin_load_summary_query(spark, base).collect() if r.inserted}
+    rows = bulletin.bulletin_enrich_summary_query(spark, base).collect()
+    assert {r.feed_day: r.inserted for r in rows} == seen
+    assert all(r.inserted == r.time_parsed + r.time_failed == sum(r[4:]) for r in rows)

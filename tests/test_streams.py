@@ -37,7 +37,7 @@ def _rows(df, cols):
 
 
 def test_bulletin_stream_equals_batch_across_restart(spark, data_dir):
-    base, held = _stage(spark, data_dir, ["feed_pages", "arrest_log", "gazetteer", "place_aliases"], {"feed_pages": 3})
+    base, held = _stage(spark, data_dir, ["feed_pages", "arrest_log", "gazetteer", "gazetteer_towns", "address_rules", "place_aliases"], {"feed_pages": 3})
     work = tempfile.mkdtemp(prefix="civicfeed-work-")
     geo = geocoder_for(spark, base)
     _land(held["feed_pages"][0], base, "feed_pages", 0)
@@ -58,7 +58,7 @@ def test_bulletin_stream_equals_batch_across_restart(spark, data_dir):
 
 
 def test_calls_stream_equals_batch(spark, data_dir):
-    base, held = _stage(spark, data_dir, ["feed_pages", "dispatch_calls", "gazetteer", "place_aliases"], {"feed_pages": 2})
+    base, held = _stage(spark, data_dir, ["feed_pages", "dispatch_calls", "gazetteer", "gazetteer_towns", "address_rules", "place_aliases"], {"feed_pages": 2})
     for i, part in enumerate(held["feed_pages"]):
         _land(part, base, "feed_pages", i)
     work = tempfile.mkdtemp(prefix="civicfeed-work-")
@@ -125,7 +125,7 @@ def test_roster_stream_out_of_order_equals_sync(spark, data_dir):
 
 def test_bulletin_stream_out_of_order_equals_batch(spark, data_dir):
     """Pages landing against fetch order still load each key's earliest-fetched record."""
-    base, held = _stage(spark, data_dir, ["feed_pages", "arrest_log", "gazetteer", "place_aliases"], {"feed_pages": 3})
+    base, held = _stage(spark, data_dir, ["feed_pages", "arrest_log", "gazetteer", "gazetteer_towns", "address_rules", "place_aliases"], {"feed_pages": 3})
     work = tempfile.mkdtemp(prefix="civicfeed-work-")
     geo = geocoder_for(spark, base)
     for i in (2, 0, 1):
