@@ -7,10 +7,12 @@ load reads and writes only what it touches, an unfinished one is never seen, and
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civicfeed.operators.store import append_once, read_parts
 
@@ -28,7 +30,9 @@ def read_rows(spark: SparkSession, root: str) -> DataFrame | None:
         return None
     # At most one row for each bucket.
     newest = loads.groupBy("bucket").agg(F.max_by("name", "number").alias("name"))
-    rows = spark.read.option("basePath", f"{root}/rows").parquet(f"{root}/rows")
+    # Spark can't tell the columns of a table without rows.
+    columns = StructType.fromJson(json.loads(loads.agg(F.max_by("columns", "number")).first()[0]))
+    rows = spark.read.schema(columns).parquet(f"{root}/rows")
     return rows.join(F.broadcast(newest), ["name", "bucket"]).drop("name", "bucket")
 
 
@@ -50,6 +54,9 @@ def replace_rows(rows: DataFrame, keys: DataFrame, key: str, root: str, run_id:
         kept = stored.withColumn("bucket", bucket_of(key, buckets)).filter(F.col("bucket").isin(touched))
         new = new.unionByName(kept.join(keys, key, "left_anti"))
     name = uuid.uuid4().hex
+    stored_columns = new.withColumn("name", F.lit(name)).schema.json()
     new.repartition("bucket").write.partitionBy("bucket").parquet(f"{root}/rows/name={name}")
-    replaced = spark.createDataFrame([(b, name, number) for b in touched], "bucket int, name string, number long")
+    # The first entry belongs to no bucket and also tells the columns of a load that touched none.
+    replaced = spark.createDataFrame([(b, name, number, stored_columns) for b in [-1, *touched]],
+                                     "bucket int, name string, number long, columns string")
     return append_once(replaced, f"{root}/loads", run_id)

@@ -71,6 +71,19 @@ def call_inserts(pages: DataFrame, target: DataFrame, geocoder=None) -> DataFram
     return placed.select(*CALL_COLUMNS)
 
 
+def close_times(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Close times that later polls give for calls that are stored, or now inserted, without one: id, closetime, capture_id.
+
+    Of several polls with a close time the latest counts. Calls that have one keep it.
+    """
+    valid = materialize(split_rejects(call_items(pages))[0].select("id", *ORDER, "closetime"))
+    stored = stored.select("id", "closetime")
+    new = keep_first(valid, ["id"], ORDER).join(stored_keys(stored, ["id"]), "id", "left_anti").select("id", "closetime")
+    still_open = stored.union(new).filter("closetime IS NULL").select("id").distinct()
+    told = valid.filter("closetime IS NOT NULL").groupBy("id").agg(F.max(F.struct(*ORDER, "closetime")).alias("last"))
+    return told.join(still_open, "id", "left_semi").select("id", "last.closetime", "last.capture_id")
+
+
 def load_gate(pages: DataFrame, feed: str = "calls") -> DataFrame:
     """One row: whether a run over these pages must fail (no page fetched with status 200)."""
     p = pages.filter(F.col("feed") == feed)
@@ -138,6 +151,11 @@ def calls_load_query(spark: SparkSession, base: str) -> DataFrame:
                         geocoder_for(spark, base))
 
 
+def calls_close_times_query(spark: SparkSession, base: str) -> DataFrame:
+    """Close times to fill in, from all landed polls."""
+    return close_times(read_table(spark, base, "feed_pages"), read_table(spark, base, "dispatch_calls", "id", "closetime"))
+
+
 def load_with_rejects_query(spark: SparkSession, base: str) -> DataFrame:
     r = with_reasons(call_items(read_table(spark, base, "feed_pages")))
     return r.select("capture_id", "page", "pos", "ok", "reasons")
@@ -209,3 +227,13 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, pag
 SELECT {", ".join(c for c in CALL_COLUMNS if c not in ("lat", "lon"))}
 FROM ranked r WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM dispatch_calls d WHERE d.id = r.id)
 """
+
+CALLS_CLOSE_TIMES_SQL = f"""
+WITH typed AS ({_CALL_ITEMS_SQL}),
+valid AS (SELECT * FROM typed WHERE id IS NOT NULL AND invid IS NOT NULL AND starttime IS NOT NULL AND agency IS NOT NULL),
+new AS (SELECT id, closetime FROM valid WHERE id NOT IN (SELECT id FROM dispatch_calls)
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at, page, pos, capture_id) = 1),
+still_open AS (SELECT id FROM dispatch_calls WHERE closetime IS NULL UNION SELECT id FROM new WHERE closetime IS NULL)
+SELECT id, closetime, capture_id FROM valid WHERE closetime IS NOT NULL AND id IN (SELECT id FROM still_open)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page DESC, pos DESC, capture_id DESC) = 1
+"""

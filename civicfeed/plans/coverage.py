@@ -1,4 +1,4 @@
-"""What the landed captures still lack: days without a complete capture, and pages missing from a listing."""
+"""What landed captures lack or have overtaken: days and pages still to fetch, records that were changed or withdrawn."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicfeed.operators.store import materialize
+from civicfeed.plans.bulletin import bulletin_items
 from civicfeed.plans.feeds import capture_gate
 from civicfeed.sources.pages import page_manifest, with_record_list
 from civicfeed.sources.tables import read_table
@@ -62,6 +63,33 @@ def fetch_gaps(pages: DataFrame, start: dt.date | None = None, end: dt.date | No
     return days.union(holes)
 
 
+def withdrawn_records(pages: DataFrame) -> DataFrame:
+    """Bulletin records that an earlier capture of a day lists and the latest complete one doesn't.
+
+    ``state`` is changed when that capture has a record with the same key and source id, whose id is new_id, else withdrawn.
+    last_seen is the time of the latest earlier capture that lists the record.
+    """
+    pages = pages.filter("feed = 'bulletin'")
+    times = pages.groupBy("capture_id").agg(F.max("fetched_at").alias("at"))
+    captures = materialize(complete_captures(pages).join(times, "capture_id"))
+    latest = captures.filter("complete").groupBy("day").agg(F.max(F.struct("at", "capture_id")).alias("ref"))
+    dated = captures.join(latest, "day").select("capture_id", F.col("day").alias("feed_day"), "at", "ref")
+    records = bulletin_items(pages).filter("key IS NOT NULL").select("capture_id", "id", "key", "site_id")
+    listed = materialize(records.join(dated, "capture_id"))
+    now = listed.filter("capture_id = ref.capture_id")
+    before = listed.filter(F.struct("at", "capture_id") < F.col("ref")).groupBy("feed_day", "id", "key").agg(
+        F.max("at").alias("last_seen"), F.min("site_id").alias("site_id"))
+    gone = before.join(now.select("feed_day", "id", "key").distinct(), ["feed_day", "id", "key"], "left_anti")
+    renewed = now.filter("site_id != ''").groupBy("feed_day", "key", "site_id").agg(F.min("id").alias("new_id"))
+    return gone.join(renewed, ["feed_day", "key", "site_id"], "left").select(
+        "feed_day", "id", "key", F.when(F.col("new_id").isNull(), "withdrawn").otherwise("changed").alias("state"), "new_id", "last_seen")
+
+
+def bulletin_withdrawn_query(spark: SparkSession, base: str) -> DataFrame:
+    """Records that the insert-only arrest log keeps although they were changed or withdrawn."""
+    return withdrawn_records(read_table(spark, base, "feed_pages"))
+
+
 def fetch_gaps_query(spark: SparkSession, base: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Days and pages still to fetch."""
     return fetch_gaps(read_table(spark, base, "feed_pages"), start, end)

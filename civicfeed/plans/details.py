@@ -204,6 +204,14 @@ def supervision_load(pages: DataFrame, details: DataFrame) -> DataFrame:
                     F.coalesce("n_charges", F.lit(0)).cast("int").alias("n_charges"))
 
 
+def supervision_charges(pages: DataFrame, details: DataFrame) -> DataFrame:
+    """Charge rows of the latest accepted detail page of every listed offender, by their place on the page."""
+    listed = supervision_list(pages).select("OffenderNumber").distinct()
+    latest = keep_latest(supervision_details(details).select("OffenderNumber", "fetched_at", "charges"), ["OffenderNumber"], ["fetched_at"])
+    return latest.join(listed, "OffenderNumber", "left_semi").select("OffenderNumber", F.posexplode("charges").alias("pos", "c")).select(
+        "OffenderNumber", "pos", "c.*")
+
+
 def supervision_list_page(loaded: DataFrame, offset: int = 0, size: int = 25) -> DataFrame:
     """One page of the list in binary OffenderNumber order with 0-based positions."""
     top = loaded.orderBy("OffenderNumber").limit(offset + size)
@@ -414,6 +422,11 @@ def supervision_load_query(spark: SparkSession, base: str) -> DataFrame:
     return supervision_load(read_table(spark, base, "feed_pages"), _details(spark, base))
 
 
+def supervision_charges_query(spark: SparkSession, base: str) -> DataFrame:
+    """The charges loaded with each supervision detail."""
+    return supervision_charges(read_table(spark, base, "feed_pages"), _details(spark, base))
+
+
 def supervision_list_page_query(spark: SparkSession, base: str, offset: int = 0, size: int = 25) -> DataFrame:
     return supervision_list_page(supervision_load_query(spark, base), offset, size)
 

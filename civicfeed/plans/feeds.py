@@ -13,6 +13,7 @@ from civicfeed.functions.text import strip_ws
 from civicfeed.functions.values import as_int, as_text, is_text, is_number, parse_json
 from civicfeed.operators.dedup import keep_latest
 from civicfeed.operators.merge import upsert
+from civicfeed.operators.store import materialize
 from civicfeed.sources.pages import (capture_pages_until_empty, jget, page_items, page_manifest, page_records,
                                      pages_until_empty, with_record_list)
 from civicfeed.sources.tables import read_table
@@ -103,7 +104,9 @@ def map_registrants(triaged: DataFrame) -> DataFrame:
     A record without an id (:func:`registrant_id`) is dropped. Dates parse with the loader formats; a record whose birth date or
     change date is present but unparsable is dropped, so a bad date never half-loads a record.
     """
-    r = triaged.filter(F.col("outcome") == "ok").select("entity_key", "fetched_at", "content", F.col("record_v").alias("r"))
+    # Written once, as each of about forty fields would otherwise parse its response again.
+    r = materialize(triaged.filter(F.col("outcome") == "ok").select(
+        "entity_key", "fetched_at", "content", F.col("record_v").alias("r")))
     conv = F.transform(F.coalesce(_field("convictions", "array<variant>"), F.array().cast("array<variant>")), lambda c: F.struct(
         F.try_variant_get(c, "$.conviction", "string").alias("conviction_text"),
         F.coalesce(F.nullif(F.try_variant_get(c, "$.registrant_age", "string"), F.lit("")), F.lit("0")).alias("registrant_age"),

@@ -108,11 +108,13 @@ class BulletinStream:
         """Publish what the pages hold that still wait for a missing one; replaces what was published before."""
         landed = read_parts(self.spark, f"{self.work}/landed")
         if landed is not None:
-            waiting = self._unreleased(releasable_pages(landed.drop("batch", "folder"), wait=False)).cache()
-            late, rows = self._records(waiting)
+            waiting = materialize(self._unreleased(releasable_pages(landed.drop("batch", "folder"), wait=False)))
+            if waiting.isEmpty():
+                late, rows = (read_parts(self.spark, f"{self.work}/{t}").drop("batch").limit(0) for t in ("late", "inserted"))
+            else:
+                late, rows = self._records(waiting)
             publish(late, f"{self.work}/waiting_late")
             publish(rows, f"{self.work}/waiting")
-            waiting.unpersist()
 
     def _unreleased(self, pages: DataFrame) -> DataFrame:
         released = read_parts(self.spark, f"{self.work}/released")
@@ -121,7 +123,7 @@ class BulletinStream:
 
     def _records(self, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Late records of ``pages``, and the rows that they add to the arrest log, with their fetch order."""
-        items = B.bulletin_items(pages.withColumn("feed", F.lit("bulletin")))
+        items = materialize(B.bulletin_items(pages.withColumn("feed", F.lit("bulletin"))))
         lag = F.datediff(F.to_date(utc_wall_time("fetched_at")), F.col("feed_day"))
         late = items.withColumn("lag", lag.cast("int")).filter(F.col("lag") >= self.late_days).select(
             "capture_id", "page", "pos", "id", "key", "feed_day", "lag")

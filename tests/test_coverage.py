@@ -44,3 +44,19 @@ def test_gaps_equal_a_day_by_day_check(spark):
     # Ranges that touch would be one.
     ends = {(r.feed, r.last_day + dt.timedelta(days=1)) for r in got if r.last_day}
     assert not ends & {(r.feed, r.first_day) for r in got if r.first_day}
+
+
+def test_withdrawn_records(spark):
+    """A later complete capture changes one record, drops another and keeps the third."""
+    from civicfeed.plans.coverage import withdrawn_records
+
+    at = lambda h: dt.datetime(2025, 6, 1, h)
+    page = lambda capture, h, no, rows: ("bulletin", capture, at(h), DAY, no, 200, json.dumps({"rows": rows}))
+    record = lambda n, name: {"id": n, "key": "AR", "invid": 1, "name": name}
+    pages = [page("a", 1, 1, [record(1, "X"), record(2, "Y"), record(3, "Z"), record("", "W")]),
+             page("b", 2, 1, [record(2, "Y")]), page("b", 2, 3, []),  # incomplete
+             page("c", 3, 1, [record(1, "X JR"), record(3, "Z"), record("", "V")]), page("c", 3, 2, []),
+             page("d", 4, 1, [record(9, "LATE")])]  # incomplete
+    got = withdrawn_records(spark.createDataFrame(pages, PAGES)).collect()
+    assert sorted((r.state, r.last_seen, r.new_id is None) for r in got) == [
+        ("changed", at(1), False), ("withdrawn", at(1), True), ("withdrawn", at(2), True)]

@@ -60,3 +60,26 @@ def test_roster_changes_per_snapshot(spark):
     got = {r.capture_id: (r.listed, r.inserted, r.updated, r.released)
            for r in details.roster_changes(state, items).collect()}
     assert got == {"s1": (2, 1, 1, 1), "s2": (3, 1, 2, 1), "s3": (1, 0, 1, 2)}
+
+
+def test_all_loads_report_although_one_fails(spark, data_dir):
+    """The calls feed is left out, so its load fails; the others still load."""
+    import pytest
+
+    from civicfeed.operators.buckets import read_rows
+    from civicfeed.plans import calls, details, report
+
+    base = _base(spark, data_dir)
+    whole = {r.feed: r for r in report.load_report_query(spark, base).collect()}
+    assert whole["calls"].loaded == calls.calls_load_query(spark, base).count()
+    assert whole["supervision"].loaded == details.supervision_load_query(spark, base).count()
+    assert all(r.found == r.loaded + r.skipped + r.rejected > 0 for r in whole.values())
+    others, out = tempfile.mkdtemp(prefix="civicfeed-jobs-"), tempfile.mkdtemp(prefix="civicfeed-out-")
+    shutil.copytree(base, others, dirs_exist_ok=True, ignore=shutil.ignore_patterns("feed_pages.parquet"))
+    spark.read.parquet(f"{base}/feed_pages.parquet").filter("feed != 'calls'").write.parquet(f"{others}/feed_pages.parquet")
+    with pytest.raises(jobs.LoadFailed, match="calls: LoadFailed: no calls page"):
+        report.load_all(spark, others, out, "run-1")
+    got = {r.feed: r for r in spark.read.parquet(f"{out}/load_report").collect()}
+    assert got["calls"][:6] == ("calls", 0, 0, 0, 0, True)
+    assert {f: r.found for f, r in got.items() if f != "calls"} == {f: r.found for f, r in whole.items() if f != "calls"}
+    assert read_rows(spark, f"{out}/registrants").columns and read_current(spark, f"{out}/supervision_charges").columns

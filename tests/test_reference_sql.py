@@ -46,6 +46,8 @@ CASES = {
     "bulletin_late_rows": (streams.bulletin_late_rows_query, streams.BULLETIN_LATE_ROWS_SQL),
     "feed_freshness": (feeds.feed_freshness_query, feeds.FEED_FRESHNESS_SQL),
     "lookup_keys": (upkeep.lookup_keys_query, upkeep.LOOKUP_KEYS_SQL),
+    "arrest_log_rekey": (upkeep.arrest_log_rekey_query, upkeep.ARREST_LOG_REKEY_SQL),
+    "calls_close_times": (calls.calls_close_times_query, calls.CALLS_CLOSE_TIMES_SQL),
 }
 
 # Jobs whose SQL leaves some columns open or states JSON text that compares by parsed value:

@@ -62,3 +62,35 @@ def test_replace_reads_only_what_it_touches(spark):
     assert got == {k: "new" if k == 5 else "old" for k in range(1000) if k != 6}
     second = spark.read.parquet(f"{root}/rows").groupBy("name").count().orderBy("count").first()
     assert second["count"] < 100
+
+
+def test_export_batches(spark, data_dir):
+    """Payloads keep their size and hold every child row once."""
+    base = f"{data_dir}/sf0.01"
+    want = [tuple(r) for r in registry.registry_child_tables_query(spark, base).drop("child", "last_name").collect()]
+    limit = 3000
+    payloads = registry.registry_export_query(spark, base, limit).collect()
+    got, people = [], 0
+    for p in payloads:
+        found = json.loads(p.payload)["registrants"]
+        assert p.n == len(found) and p.bytes == len(p.payload.encode()) and (p.bytes <= limit or p.n == 1)
+        people += p.n
+        for r in found:
+            i = r["registrant_id"]
+            got += [(i, 0, k, c["conviction_text"], c["registrant_age"], None, None, None) for k, c in enumerate(r["conviction_list"])]
+            got += [(i, k, j, None, v["age_group"], v["gender"], None, None) for k, c in enumerate(r["conviction_list"]) for j, v in enumerate(c["victims"])]
+            got += [(i, 0, k, None, None, None, a["first_name"], a["middle_name"]) for k, a in enumerate(r["alias_list"])]
+            got += [(i, 0, k, m, None, None, None, None) for k, m in enumerate(r["markings"])]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert len(payloads) == len({p.batch_no for p in payloads}) <= 1 + 3 * sum(p.bytes for p in payloads) / limit
+    assert people == registry.latest_records(registry.registry_fetches(spark.read.parquet(f"{base}/detail_pages.parquet"))).count()
+
+
+def test_history(spark):
+    """Versions begin where a value changes, not where only its spelling does."""
+    a = {"id": "A", "n": 1, "o": {"x": 1, "y": [1.5, 100]}, "t": 'a "1.0, b'}
+    same = '[{"t": "a \\"1.0, b", "o": {"y": [1.50, 1e2], "x": 1.0}, "gone": null, "n": 1.0, "id": "A"}]'
+    table = details(spark, (3, 200, a | {"n": "1"}), (0, 200, a), (1, 200, same), (2, 200, a | {"n": 2, "o": None}), (2, 404, ""), (5, 200, {"id": "B"}))
+    day = lambda n: DAY + dt.timedelta(days=n)
+    got = sorted(map(tuple, registry.registry_history(registry.registry_fetches(table)).collect()))
+    assert got == [("A", 1, day(0), day(2), 2, []), ("A", 2, day(2), day(3), 1, ["n", "o"]), ("A", 3, day(3), None, 1, ["n", "o"]), ("B", 1, day(5), None, 1, [])]
