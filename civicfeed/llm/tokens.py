@@ -15,6 +15,8 @@ WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 CACHED_PIECES = 1_000_000
 CACHED_LENGTH = 64
+# Pieces encoded as one text.
+TOGETHER = 200
 
 
 def tokenizer_path(name: str) -> str:
@@ -44,10 +46,15 @@ class Encoder:
             self.known.clear()
         new = list(set().union(*pieces) - self.known.keys())
         fresh = {}
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for piece, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                fresh[piece] = np.array(e.ids, self.dtype).tobytes()
+        size = self.dtype.itemsize
+        for i in range(0, len(new), 50 * TOGETHER):
+            groups = [new[k:k + TOGETHER] for k in range(i, min(i + 50 * TOGETHER, len(new)), TOGETHER)]
+            # As one text given in words, a group costs less than its pieces as texts of their own.
+            for group, e in zip(groups, self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
+                data = np.array(e.ids, self.dtype).tobytes()
+                counts = np.bincount(np.array(e.word_ids, np.int64), minlength=len(group))
+                ends = [0, *(size * np.cumsum(counts)).tolist()]
+                fresh.update(zip(group, [data[a:b] for a, b in zip(ends, ends[1:])]))
         self.known.update(fresh)
         last = np.array([end], self.dtype).tobytes()
         out = [b"".join(map(self.known.__getitem__, p)) + last for p in pieces]
