@@ -1,5 +1,6 @@
 """Token records and packing: exact round trips over rows built here (texts are made up for the tests)."""
 
+import functools
 import os
 import random
 import zlib
@@ -24,8 +25,11 @@ def rows():
     return [(i * 7 % 101, t, "clash") for i, t in enumerate(odd + long + odd)] + [(None, "no id", "clash")]
 
 
+whole_texts = functools.cache(lambda name: Tokenizer.from_file(tokenizer_path(name)))
+
+
 def ids_of(name, text):
-    return Tokenizer.from_file(tokenizer_path(name)).encode(text or "", add_special_tokens=False).ids + [1]
+    return whole_texts(name).encode(text or "", add_special_tokens=False).ids + [1]
 
 
 @pytest.mark.parametrize("name", [WORDS, BYTES])
