@@ -1,7 +1,6 @@
 """Token records and packing: exact round trips over rows built here (texts are made up for the tests)."""
 
 import functools
-import os
 import random
 import zlib
 from io import BytesIO
