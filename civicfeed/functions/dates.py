@@ -204,11 +204,6 @@ def sentinel_time() -> Column:
     return F.lit(SENTINEL_TIME).cast("timestamp_ntz")
 
 
-def to_iso(c) -> Column:
-    """ISO 8601 text without zone; null stays null."""
-    return F.date_format(_col(c), "yyyy-MM-dd'T'HH:mm:ss")
-
-
 def utc_wall_time(c) -> Column:
     """An instant as UTC wall-clock time (TIMESTAMP_NTZ), whatever the session time zone."""
     secs = (F.unix_micros(_col(c).cast("timestamp")) / F.lit(1_000_000)).cast("decimal(18,6)")

@@ -47,11 +47,6 @@ def content_id(site_id, name, time, charge, location) -> Column:
     return F.md5(F.concat_ws("_", *parts))
 
 
-def blank_to_null(c) -> Column:
-    c = _col(c)
-    return F.when(F.length(strip_ws(c)) > 0, c)
-
-
 def normalize_bond(c) -> Column:
     """Bond text: ``NO BOND`` or ``N/A`` (any case) gives ``0.00``; empty gives null."""
     c = _col(c)
@@ -61,11 +56,6 @@ def normalize_bond(c) -> Column:
             .otherwise(c))
 
 
-def money(c) -> Column:
-    """A decimal view of money held as text (``$1,250.00`` -> 1250.00)."""
-    return (F.regexp_replace(_col(c), r"[$,\s]", "")).try_cast("decimal(18,2)")
-
-
 def encode_blob(c) -> Column:
     """Base64 text of a binary payload with no line breaks; null stays null."""
     return F.regexp_replace(F.base64(_col(c)), r"[\r\n]", "")
@@ -75,9 +65,3 @@ def url_join(base: str, link) -> Column:
     """A link made absolute: kept when it starts with ``http``, else prefixed by ``base``."""
     link = _col(link)
     return F.when(link.startswith("http"), link).otherwise(F.concat(F.lit(base), link))
-
-
-def form_encode(c) -> Column:
-    """Form encoding of a value as browsers send it (spaces as ``+``, ``~`` kept, ``*`` escaped)."""
-    e = F.url_encode(_col(c))
-    return F.replace(F.replace(e, F.lit("%7E"), F.lit("~")), F.lit("*"), F.lit("%2A"))

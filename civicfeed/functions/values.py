@@ -75,11 +75,3 @@ def nonzero_number(v) -> Column:
     d = F.try_variant_get(v, "$", "double")
     text = F.nullif(F.trim(as_text(v)), F.lit("")).try_cast("double")
     return F.when(is_text(v), text).when(is_number(v) & (d != 0), d)
-
-
-def to_number(c, null_tokens=()) -> Column:
-    """Text to double; empty, numeric 0 and the given tokens (any case) become null."""
-    c = _v(c)
-    d = c.try_cast("double")
-    bad = F.lower(F.trim(c)).isin(*[t.lower() for t in null_tokens]) if null_tokens else F.lit(False)
-    return F.when(~bad & (d != 0), d)

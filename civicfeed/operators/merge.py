@@ -1,4 +1,4 @@
-"""Idempotent table maintenance: insert-if-absent, upsert, child replacement, patches and deletes.
+"""Idempotent table maintenance: insert-if-absent, upsert, patches and deletes.
 
 Each operator computes the next state (or the rows to add) as a DataFrame; writing it is
 left to :mod:`civicfeed.operators.store`, which publishes complete versions only.
@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from civicfeed.operators.dedup import keep_first
 
@@ -46,12 +45,6 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return kept.select(*cols, "action").unionByName(changed.select(*cols, "action"))
 
 
-def replace_children(children: DataFrame, batch_children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Swap each batch parent's child rows for the new set (which may be empty)."""
-    others = children.join(parents.select(key).distinct(), key, "left_anti")
-    return others.unionByName(batch_children.select(*children.columns))
-
-
 def patch_columns(target: DataFrame, updates: DataFrame, keys: Sequence[str], cols: Sequence[str],
                   skip_nulls: bool = False) -> DataFrame:
     """Write ``cols`` of ``updates`` back into ``target`` by key; other rows and columns stay.
@@ -77,26 +70,6 @@ def delete_keys(target: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> Da
     return target.join(doomed.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def ensure_columns(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
-    """Add missing nullable columns as typed nulls; safe to repeat."""
-    missing = {f.name: F.lit(None).cast(f.dataType) for f in fields if f.name not in df.columns}
-    return df.withColumns(missing) if missing else df
-
-
-def close_missing(state: DataFrame, snapshot_keys: DataFrame, key: str, as_of: Column,
-                  released: str = "released_date") -> DataFrame:
-    """Stamp ``released`` on active rows whose key is absent from a complete snapshot."""
-    present = snapshot_keys.select(key).distinct().withColumn("_present", F.lit(True))
-    j = state.join(present, key, "left")
-    value = F.when(F.col(released).isNull() & F.col("_present").isNull(), as_of).otherwise(F.col(released))
-    return j.withColumn(released, value).drop("_present").select(*state.columns)
-
-
-def target_rows(table: DataFrame, new_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``table`` whose key is among ``new_keys`` (limits enrichment to just-inserted rows)."""
-    return table.join(new_keys.select(*keys).distinct(), list(keys), "left_semi")
-
-
 def pending_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows still waiting for enrichment: any of ``cols`` null (failure markers are not pending)."""
     cond = None

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from civicfeed.functions.dates import sentinel_time, with_narrative_time, SENTINEL_TIME
 from civicfeed.functions.text import content_id, strip_ws
-from civicfeed.functions.values import as_int, as_text, nonzero_number, raw_id_text
+from civicfeed.functions.values import as_int, nonzero_number, raw_id_text
 from civicfeed.operators.dedup import keep_first
-from civicfeed.operators.merge import stored_keys
+from civicfeed.operators.merge import insert_if_absent, stored_keys
 from civicfeed.operators.store import materialize
 from civicfeed.sources.pages import jget, pages_until_empty
 from civicfeed.sources.tables import read_table
@@ -120,7 +120,7 @@ def new_records(pages: DataFrame, target: DataFrame) -> DataFrame:
     """The first record of each (id, key) that the arrest log doesn't hold, with its capture's feed day."""
     items = bulletin_items(pages)
     ok = items.filter(F.col("key").isNotNull() & F.col("invid").isNotNull())
-    return keep_first(ok, KEY, ORDER).join(stored_keys(target, KEY), KEY, "left_anti")
+    return insert_if_absent(target, ok, KEY, ORDER)
 
 
 def enrich_summary(pages: DataFrame, target: DataFrame, geocoder) -> DataFrame:

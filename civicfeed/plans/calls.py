@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from civicfeed.functions.dates import with_record_date
 from civicfeed.functions.values import as_int, as_long, as_text, is_text, nonzero_number
-from civicfeed.operators.dedup import keep_first
-from civicfeed.operators.merge import stored_keys
+from civicfeed.operators.merge import insert_if_absent
 from civicfeed.operators.store import materialize
 from civicfeed.sources.pages import jget, page_items
 from civicfeed.sources.tables import read_table
@@ -64,8 +63,7 @@ def split_rejects(items: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def call_inserts(pages: DataFrame, target: DataFrame, geocoder=None) -> DataFrame:
     """Calls to append: valid records whose id is not stored, first per id, geocoded."""
     valid, _, _ = split_rejects(call_items(pages))
-    first = keep_first(valid, ["id"], ORDER)
-    new = first.join(stored_keys(target, ["id"]), "id", "left_anti")
+    new = insert_if_absent(target, valid, ["id"], ORDER)
     placed = geocoder(materialize(new), "address") if geocoder else new.withColumns(
         {"lat": F.lit(None).cast("double"), "lon": F.lit(None).cast("double")})
     return placed.select(*CALL_COLUMNS)
@@ -78,7 +76,7 @@ def close_times(pages: DataFrame, stored: DataFrame) -> DataFrame:
     """
     valid = materialize(split_rejects(call_items(pages))[0].select("id", *ORDER, "closetime"))
     stored = stored.select("id", "closetime")
-    new = keep_first(valid, ["id"], ORDER).join(stored_keys(stored, ["id"]), "id", "left_anti").select("id", "closetime")
+    new = insert_if_absent(stored, valid, ["id"], ORDER).select("id", "closetime")
     still_open = stored.union(new).filter("closetime IS NULL").select("id").distinct()
     told = valid.filter("closetime IS NOT NULL").groupBy("id").agg(F.max(F.struct(*ORDER, "closetime")).alias("last"))
     return told.join(still_open, "id", "left_semi").select("id", "last.closetime", "last.capture_id")

@@ -371,23 +371,6 @@ def roster_charges(snapshot_items: DataFrame, parsed: DataFrame) -> DataFrame:
                        F.col("c.bond").alias("bond_amount"))
 
 
-def form_fields(body: str | None, names: tuple[str, ...]) -> dict:
-    """The ``value`` of each named ``input`` of a page (empty when absent)."""
-    root = parse_html(body)
-    out = {n: "" for n in names}
-    for node in root.iter():
-        if node.tag == "input" and node.attrs.get("name") in out and out[node.attrs["name"]] == "":
-            out[node.attrs["name"]] = node.attrs.get("value") or ""
-    return out
-
-
-def html_form_fields(body: Column, names: tuple[str, ...]) -> Column:
-    """Arrow-batched extraction of named form inputs as a map (name -> value)."""
-    def batch(bodies: pd.Series) -> pd.Series:
-        return pd.Series([form_fields(b, names) for b in bodies])
-    return F.pandas_udf(batch, "map<string,string>")(body)
-
-
 # ---- jobs over a folder of tables -------------------------------------------------------------
 
 def _details(spark, base):

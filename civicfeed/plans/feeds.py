@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from civicfeed.functions.dates import with_record_date
 from civicfeed.functions.text import strip_ws
-from civicfeed.functions.values import as_int, as_text, is_text, is_number, parse_json
+from civicfeed.functions.values import as_text, is_text, is_number, parse_json
 from civicfeed.operators.dedup import keep_latest
 from civicfeed.operators.merge import upsert
 from civicfeed.operators.store import materialize
-from civicfeed.sources.pages import (capture_pages_until_empty, jget, page_items, page_manifest, page_records,
+from civicfeed.sources.pages import (capture_pages_until_empty, jget, page_manifest, page_records,
                                      pages_until_empty, with_record_list)
 from civicfeed.sources.tables import read_table
 from civicfeed.plans.sql_parts import PAGE_LISTS_SQL, record_date_sql, strip_sql

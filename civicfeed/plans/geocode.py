@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from civicfeed.functions.address import (AddressRules, address_candidates, clean_address,
                                           extract_coordinates, flag_bad_address)
 from civicfeed.operators.joins import bounded_broadcast
+from civicfeed.operators.merge import pending_rows
 from civicfeed.sources.tables import read_table
 
 # Tier codes beyond the lookup tiers.
@@ -146,11 +147,9 @@ def geocode_backfill_query(spark: SparkSession, base: str) -> DataFrame:
     lat, lon and the tier that resolved it; null or empty addresses stay null.
     """
     g = geocoder_for(spark, base)
-    arrests = (read_table(spark, base, "arrest_log", "id", "key", "location", "lat", "lon")
-               .filter(F.col("lat").isNull() | F.col("lon").isNull())
+    arrests = (pending_rows(read_table(spark, base, "arrest_log", "id", "key", "location", "lat", "lon"), ["lat", "lon"])
                .select(F.lit("arrest_log").alias("source"), "id", "key", F.col("location").alias("address")))
-    calls = (read_table(spark, base, "dispatch_calls", "id", "address", "lat", "lon")
-             .filter(F.col("lat").isNull() | F.col("lon").isNull())
+    calls = (pending_rows(read_table(spark, base, "dispatch_calls", "id", "address", "lat", "lon"), ["lat", "lon"])
              .select(F.lit("dispatch_calls").alias("source"), F.col("id").cast("string").alias("id"),
                      F.lit(None).cast("string").alias("key"), "address"))
     pending = arrests.unionByName(calls)

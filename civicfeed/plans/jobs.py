@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicfeed.operators.dedup import semantic_dedup
-from civicfeed.operators.merge import delete_keys
+from civicfeed.operators.dedup import keep_latest, semantic_dedup
+from civicfeed.operators.merge import delete_keys, patch_columns
 from civicfeed.operators.store import append_once, current_version, materialize, publish, read_current, read_parts
 from civicfeed.plans import bulletin as B
 from civicfeed.plans import calls as C
@@ -70,8 +70,9 @@ def load_calls(spark: SparkSession, base: str, out: str, run_id: str) -> bool:
     if C.load_gate(pages).first()["failed"]:
         raise LoadFailed("no calls page was fetched")
     stored = _with_appended(spark, read_table(spark, base, "dispatch_calls", "id"), f"{out}/dispatch_calls", ["id"])
-    _, rejected, _ = C.split_rejects(C.call_items(pages))
+    _, rejected, per_rule = C.split_rejects(C.call_items(pages))
     append_once(rejected.select("capture_id", "page", "pos", "reasons"), f"{out}/calls_rejects", run_id)
+    append_once(per_rule, f"{out}/calls_rejects_per_rule", run_id)
     return append_once(C.call_inserts(pages, stored, geocoder_for(spark, base)), f"{out}/dispatch_calls", run_id)
 
 
@@ -112,12 +113,27 @@ def load_supervision(spark: SparkSession, base: str, out: str, run_id: str) -> N
     seen = read_parts(spark, f"{out}/supervision_summary")
     new = summary if seen is None else summary.join(seen.select("OffenderNumber"), "OffenderNumber", "left_anti")
     append_once(new, f"{out}/supervision_summary", run_id)
-    det = D.supervision_details(details)
-    from civicfeed.operators.dedup import keep_latest
-    latest = keep_latest(det, ["OffenderNumber"], ["fetched_at"])
+    latest = keep_latest(D.supervision_details(details), ["OffenderNumber"], ["fetched_at"])
     publish(latest.drop("charges"), f"{out}/supervision_detail")
-    charges = latest.select("OffenderNumber", F.posexplode("charges").alias("pos", "c")).select("OffenderNumber", "pos", "c.*")
-    publish(charges, f"{out}/supervision_charges")
+    publish(D.supervision_charges(pages, details), f"{out}/supervision_charges")
+
+
+def update_calls(spark: SparkSession, base: str, out: str) -> str:
+    """Publish the stored calls with close times from later polls and with ``geog``, the position of their projected coordinates.
+
+    Calls that have a close time keep it, and a call without usable coordinates keeps its position.
+    """
+    calls = read_table(spark, base, "dispatch_calls")
+    closed = patch_columns(calls, C.close_times(read_table(spark, base, "feed_pages"), calls), ["id"], ["closetime"], skip_nulls=True)
+    placed = C.call_positions(closed)
+    return publish(placed.withColumn("geog", F.coalesce("_ll", "geog")).select(*calls.columns), f"{out}/dispatch_calls_updated")
+
+
+def rekey_arrests(spark: SparkSession, base: str, out: str) -> str:
+    """Publish the arrest log under content ids, and the map from each to the former ids that it replaces."""
+    arrests = read_table(spark, base, "arrest_log")
+    publish(U.rekey_map(arrests), f"{out}/arrest_log_ids")
+    return publish(U.rekey(arrests), f"{out}/arrest_log_rekeyed")
 
 
 def backfill_event_times(spark: SparkSession, base: str, out: str) -> str:

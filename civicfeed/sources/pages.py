@@ -108,10 +108,3 @@ def page_manifest(pages: DataFrame, size: int = 25, feed: str = "supervision") -
     fetched = p.filter(F.col("status") == 200).select("capture_id", "page").distinct().withColumn("present", F.lit(True))
     return (offsets.join(fetched, ["capture_id", "page"], "left")
             .select("capture_id", "total", "offset", "page", F.coalesce("present", F.lit(False)).alias("present")))
-
-
-def date_spine(end_col: Column, days: int, chunk: int) -> Column:
-    """The last ``days`` days up to ``end_col`` (both ends included) as (day, chunk) structs,
-    numbered oldest first in chunks of ``chunk`` days."""
-    return F.transform(F.sequence(F.date_sub(end_col, days - 1), end_col),
-                       lambda d, i: F.struct(d.alias("day"), F.floor(i / chunk).cast("int").alias("chunk")))

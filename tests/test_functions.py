@@ -57,7 +57,7 @@ def test_normal_form_and_content_id(spark):
 # Invented service area used by the address cases below.
 RULES = AddressRules(default_city="RIVERTON", state="IA", towns=("MILLBROOK", "OAKFORD"),
                      replacements=(("CRAL AVE", "CENTRAL AVE"), ("NW ARTERIAL", "NORTHWEST ARTERIAL"), ("52 S", "US HWY 52 S")),
-                     long_arterial="NORTHWEST ARTERIAL", short_arterial="NW ARTERIAL")
+                     arterials=(("NORTHWEST ARTERIAL", "NW ARTERIAL"),))
 
 
 def test_clean_address(spark):

@@ -3,6 +3,8 @@
 import shutil
 import tempfile
 
+from pyspark.sql import functions as F
+
 from civicfeed.operators.store import read_current
 from civicfeed.plans import jobs
 
@@ -83,3 +85,37 @@ def test_all_loads_report_although_one_fails(spark, data_dir):
     assert got["calls"][:6] == ("calls", 0, 0, 0, 0, True)
     assert {f: r.found for f, r in got.items() if f != "calls"} == {f: r.found for f, r in whole.items() if f != "calls"}
     assert read_rows(spark, f"{out}/registrants").columns and read_current(spark, f"{out}/supervision_charges").columns
+
+
+def test_supervision_gate_fires(spark, data_dir):
+    """Listed records without any offender number stop the load."""
+    import datetime as dt
+    import json
+
+    import pytest
+
+    base, out = tempfile.mkdtemp(prefix="civicfeed-jobs-"), tempfile.mkdtemp(prefix="civicfeed-out-")
+    shutil.copy(f"{data_dir}/sf0.001/detail_pages.parquet", f"{base}/detail_pages.parquet")
+    at = dt.datetime(2025, 1, 1)
+    spark.createDataFrame([("supervision", "c", at, at.date(), 1, 200, json.dumps({"data": [{"OffenderNumber": " "}]}))],
+                          "feed string, capture_id string, fetched_at timestamp, feed_day date, page int, status int, body string"
+                          ).write.parquet(f"{base}/feed_pages.parquet")
+    with pytest.raises(jobs.LoadFailed, match="none loaded"):
+        jobs.load_supervision(spark, base, out, "run-1")
+
+
+def test_upkeep_jobs(spark, data_dir):
+    base, out = _base(spark, data_dir), tempfile.mkdtemp(prefix="civicfeed-out-")
+    jobs.update_calls(spark, base, out)
+    before, after = spark.read.parquet(f"{base}/dispatch_calls.parquet"), read_current(spark, f"{out}/dispatch_calls_updated")
+    assert after.schema.names == before.schema.names and after.count() == before.count()
+    open_calls = lambda df: df.filter("closetime IS NULL").count()
+    assert open_calls(after) <= open_calls(before)
+    jobs.rekey_arrests(spark, base, out)
+    assert read_current(spark, f"{out}/arrest_log_rekeyed").count() == read_current(spark, f"{out}/arrest_log_ids").count()
+    jobs.clean_duplicates(spark, base, out)
+    kept, dropped = (read_current(spark, f"{out}/arrest_log_{t}") for t in ("deduped", "dropped"))
+    assert kept.join(dropped, ["id", "key"], "left_semi").isEmpty()
+    gone = tuple(spark.read.parquet(f"{base}/arrest_log.parquet").select("id", "key").first())
+    jobs.delete_arrest_keys(spark, base, out, [gone])
+    assert read_current(spark, f"{out}/arrest_log_deleted").filter((F.col("id") == gone[0]) & (F.col("key") == gone[1])).isEmpty()
