@@ -57,6 +57,11 @@ def test_directory_doubles_until_buckets_fit(spark):
     entries = directory.collect()
     assert max(r.n_keys for r in entries) <= 8 and sum(r.n_keys for r in entries) == 100
     assert all(r.local_depth in (depth - 1, depth) for r in entries)
+    pages = {}
+    for r in entries:
+        pages.setdefault(r.page, []).append(r)
+    assert all(sum(r.n_keys for r in p) <= 8 for p in pages.values())
+    assert all(r.page == r.bucket >> depth - r.local_depth << depth - r.local_depth for r in entries)
 
 
 def test_near_copies(spark, rows):
