@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicfeed.llm.text import documents
+from civicfeed.llm.text import documents, others
 
 DIMENSIONS = 1024
 CHUNK = 500_000
@@ -130,8 +130,9 @@ def identify(docs: DataFrame, prototypes: dict[str, list[float]]) -> DataFrame:
     """Replace column ``text`` by ``lang_pred`` and ``score`` (cosine with the winning prototype, 0 to 1).
 
     Texts that are null or hold no letter get ``und`` and 0, as does every text when there are no prototypes.
+    Other columns stay, but those called like a new one are replaced.
     """
-    rest = [c for c in docs.columns if c != "text"]
+    rest = others(docs, "text", "lang_pred", "score")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*rest).schema),
                         "lang_pred string", "score double"])
     return docs.select(*rest, "text").mapInArrow(partial(_predict, prototypes=prototypes), schema)

@@ -128,7 +128,8 @@ def mix(docs: DataFrame, plan: Schedule) -> DataFrame:
     """Rows of ``docs`` (doc_id, source) as often as the mixture uses them, with ``pass`` and ``place``.
 
     A row appears in every whole pass over its source, and in the partial one if its key comes before the budget's end,
-    so no row is left out. Sorting by ``place`` interleaves the sources by their weights. Other columns stay.
+    so no row is left out. Sorting by ``place`` interleaves the sources by their weights. Other columns stay,
+    but those called ``pass`` or ``place`` are replaced.
     """
     if not plan.passes:
         return docs.withColumn("pass", F.lit(0)).withColumn("place", F.lit(0.0))

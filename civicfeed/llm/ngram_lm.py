@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from civicfeed.llm.language_id import held_out
 from civicfeed.llm.shared_files import map_array, new_file
-from civicfeed.llm.text import ascii_lower, documents, words
+from civicfeed.llm.text import ascii_lower, documents, others, words
 from civicfeed.session import scratch_path
 
 ORDER = 2
@@ -253,8 +253,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     Also adds the tokens of the text (words and one end mark), how many of them training has seen, and the
     tokens seen in training. A null text counts as empty. Perplexity per token is ``10 ** (-score / n_tokens)``.
+    Other columns stay, but those called like a new one are replaced.
     """
-    rest = [c for c in docs.columns if c != "text"]
+    rest = others(docs, "text", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*rest).schema),
                         "n_tokens long, n_known long, train_tokens long, base_score double, score double"])
     return docs.select(*rest, token_hashes(F.col("text")).alias("tokens")).mapInArrow(partial(_score, model=model), schema)

@@ -108,12 +108,15 @@ def _pack(batches: Iterator[pa.RecordBatch], length: int, keep_ids: bool) -> Ite
 
 
 def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, end: int = 1,
-         keep_ids: bool = True) -> DataFrame:
+         keep_ids: bool = True, apart: bool = False) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of ``length`` token ids; one row per piece of a document.
 
     Each document is its text's ids and then ``end``; a null text counts as empty. ``start`` is the piece's place in
     its document, ``offset`` that in its sequence, ``ids`` its unsigned 32-bit little-endian ids. Rows with the
     same or no id are packed as separate documents. Texts are encoded once, into the shared folder.
+
+    With ``apart``, rows that repeat a document (same id and tokens) go to further trips along the curve, one each, so
+    no document follows its own copy unless a trip has no other document.
     """
     spark = docs.sparkSession
     store = scratch_path(spark, "packing")
@@ -130,8 +133,12 @@ def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, end: in
         cells = np.clip((z + 3) / 6 * (1 << BITS), 0, (1 << BITS) - 1)  # three deviations to each side
         return pd.Series(hilbert_key(cells.astype(np.int64), BITS))
 
-    ordered = (encoded.withColumn("curve", curve("place")).drop("place")
-               .repartitionByRange("curve", F.xxhash64("doc_id")).sortWithinPartitions("curve", "doc_id")
+    placed = encoded.withColumn("curve", curve("place")).drop("place")
+    if apart:
+        placed = placed.groupBy(*placed.columns).agg(F.count("*").alias("copies")).withColumn(
+            "trip", F.explode(F.sequence(F.lit(1), "copies")))
+    order = ["trip", "curve"] if apart else ["curve"]
+    ordered = (placed.repartitionByRange(*order, F.xxhash64("doc_id")).sortWithinPartitions(*order, "doc_id")
                .select("doc_id", "doc_tokens", "width", F.spark_partition_id().cast("long").alias("task"), "ids"))
     return ordered.mapInArrow(partial(_pack, length=length, keep_ids=keep_ids), PIECES)
 

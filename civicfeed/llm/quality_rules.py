@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicfeed.llm.text import SEPARATORS, documents, let, words
+from civicfeed.llm.text import SEPARATORS, documents, let, others, words
 from civicfeed.operators.store import materialize
 from civicfeed.sources.tables import read_table
 
@@ -55,10 +55,10 @@ def repeated_words(w: Column, window: int = REPEAT_WINDOW) -> Column:
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
-    """Replace column ``text`` by its counts; a null text has no words."""
+    """Replace column ``text``, and those called like a count, by the text's counts; a null text has no words."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
-    rest = [c for c in docs.columns if c != "text"]
+    rest = others(docs, "text", "n_words", *SHARES.values())
     return docs.select(*rest, text.alias("_text"), words(text).alias("_words"), lines.alias("_lines")).select(
         *rest,
         F.size("_words").cast("long").alias("n_words"),
@@ -189,7 +189,8 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Fixed rules reject texts of fewer than 20 words and those with more than three tenths of their words in
     repeated runs; learned rules reject what resembles documents labelled with quality 0. Labels without a document,
-    or without a value, are ignored; without usable labels only the fixed rules act. Other columns of ``docs`` stay.
+    or without a value, are ignored; without usable labels only the fixed rules act. Other columns of ``docs`` stay,
+    but those called like a new one are replaced.
     """
     measured = materialize(with_measures(docs))
     bad = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(

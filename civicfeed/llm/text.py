@@ -29,6 +29,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
 
 
+def others(docs: DataFrame, *names: str) -> list[str]:
+    """Columns of ``docs`` that are called none of ``names``, in any case."""
+    return [c for c in docs.columns if c.lower() not in names]
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often ``body`` uses it.
 

@@ -86,6 +86,8 @@ def test_quality_rules_learn_what_is_labelled(spark):
     assert [r.base_failed for r in verdicts if r.doc_id == 1000] == [True]
     assert judge(docs, labels.limit(0)).filter("kept").count() == 400
     assert judge(docs.limit(0), labels).isEmpty()
+    clashing = judge(docs.limit(3).selectExpr("*", "'clash' as n_words", "'clash' as rule"), labels.limit(0))
+    assert clashing.columns.count("n_words") == clashing.columns.count("rule") == 1 and clashing.first().n_words > 0
 
 
 def test_url_rules(spark):

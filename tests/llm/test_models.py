@@ -72,6 +72,8 @@ def test_languages_of_held_out_texts(spark):
     assert {got[i].lang_pred for i, *_ in odd} == {"und"}
     assert train_prototypes(spark.createDataFrame([], schema)) == {}
     assert identify(spark.createDataFrame(rows[:1], schema), {}).first().lang_pred == "und"
+    clashing = identify(spark.createDataFrame(rows[:1], schema).withColumn("Score", F.lit("clash")), prototypes)
+    assert clashing.columns == ["doc_id", "lang", "lang_pred", "score"] and clashing.first().score > 0
 
 
 def test_mixture_plan():
