@@ -7,7 +7,11 @@ lost executor never sets the work back by more than one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicfeed.llm.exact_dedup import find_copies
 from civicfeed.llm.mixing import mix, schedule, with_sizes
@@ -16,34 +20,57 @@ from civicfeed.llm.packing import pack
 from civicfeed.llm.quality_rules import judge
 from civicfeed.llm.text import documents
 from civicfeed.llm.tokens import tokenizer_path
+from civicfeed.operators.store import materialize
 from civicfeed.session import scratch_path
 from civicfeed.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that pass the fixed and the learned quality rules."""
-    verdicts = judge(docs.select("doc_id", "text"), read_table(spark, base, "labels", "doc_id", "quality"))
-    return docs.join(verdicts.filter("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Documents that pass the fixed and the learned quality rules.
+
+    The verdict is the text's, so rows that share an id or have none are judged each by their own text.
+    """
+    text_hash = F.xxhash64("text")
+    verdicts = judge(docs.select("doc_id", "text", text_hash.alias("_hash")), read_table(spark, base, "labels", "doc_id", "quality"))
+    good = verdicts.filter("kept").select(F.col("doc_id").alias("_id"), "_hash").distinct()
+    return docs.join(good, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")), "left_semi")
+
+
+def one_of_each(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of ``docs`` that ``find`` marks as ``kept``; it gets doc_id and text and returns a row for each doc_id.
+
+    Where ids are missing or repeat, every row is numbered first and stands for itself, so no row is lost for want of
+    an id and no two rows of a group stay because they share one.
+    """
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.join(find(docs.select("doc_id", "text")).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    numbered = materialize(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_doc")))
+    found = find(numbered.select(F.struct("_doc.doc_id", "_row").alias("doc_id"), "_doc.text"))
+    return numbered.join(found.filter("kept").select("doc_id._row"), "_row", "left_semi").select("_doc.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return docs.join(find_copies(docs).filter("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    return one_of_each(docs, find_copies)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each component of near-duplicates: texts that share four fifths of their shingles or more."""
-    return docs.join(find_near_copies(docs, percent=80).filter("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One document of each component of near-duplicates: texts that share four fifths of their shingles or more.
+
+    Texts without words are near-duplicates of nothing and stay.
+    """
+    return one_of_each(docs, partial(find_near_copies, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents as often as the mixture of sources uses them; none is left out."""
-    return mix(docs, schedule(with_sizes(docs))).select(*docs.columns)
+    return mix(docs.select("doc_id", "source", F.struct("*").alias("_doc")), schedule(with_sizes(docs))).select("_doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Pieces of documents in training sequences, with their token ids."""
-    return pack(docs, tokenizer_path("byte_bpe_50k.json"))
+    """Pieces of documents in training sequences, with their token ids; repeats of a document lie apart."""
+    return pack(docs, tokenizer_path("byte_bpe_50k.json"), apart=True)
 
 
 STAGES = [
