@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 from civicfeed.llm import pii
+from civicfeed.llm.page_labels import label_pages
 from civicfeed.llm.pii import KINDS, find_personal_data, personal_data_query
 from civicfeed.llm.quality_rules import judge, with_measures
 from civicfeed.llm.url_filter import RULES, judge_urls
@@ -113,3 +114,25 @@ def test_pages_like_blocked_ones_are_blocked(spark):
     got = {r.page_id: r.verdict for r in judge_urls(pages, rules).collect()}
     assert (got[2000], got[2001]) == ("block", "allow")
     assert judge_urls(pages.limit(0), rules).isEmpty()
+
+
+def test_templates_are_learned_from_labelled_pages_of_any_depth(spark):
+    page = lambda i, kind: f"http://shop{i % 3}.org/a/b/{i}/c/{kind}/{i}"
+    rows = [(i, page(i, "offers" if i % 2 else "guides")) for i in range(3000)] + [(5000, "http://other.org/a/b/1/c/offers/1"), (None, None)]
+    # One page in five has a label, and one label in 50 is wrong.
+    labels = [(i, (i % 2 == 1) != (i % 250 == 5)) for i in range(0, 3000, 5)] + [(None, True), (7, None)]
+    got = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), {"none/": "allow"},
+                     spark.createDataFrame(labels, "page_id long, spam boolean")).collect()
+    assert len(got) == len(rows)
+    assert {r.page_id for r in got if r.verdict == "block"} == {i for i in range(3000) if i % 2}
+    assert {r.template for r in got if r.host == "shop1.org"} == {"/a/b/*/c/offers/*", "/a/b/*/c/guides/*"}
+
+
+def test_page_labels(spark):
+    # Made-up pages: running text, stuffed text, link lists, hidden text, and odd ones.
+    text = " ".join(f"word{i}" for i in range(80))
+    pages = {"<p>" + text + "</p><a href='x'>more</a>": False, "<p>" + "cheap pills now " * 60 + "</p>": True,
+             "".join(f"<a href='{i}'>offer {i}</a> " for i in range(60)): True, f"<script>{text}</script><!-- {text}": None,
+             "<p>short": None, None: None, "": None, "<a " * 2000: True}
+    rows = spark.createDataFrame([(i, h, "clash") for i, h in enumerate(pages)], "page_id long, html string, words string")
+    assert [r.spam for r in label_pages(rows).orderBy("page_id").collect()] == list(pages.values())
