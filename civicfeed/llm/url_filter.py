@@ -98,7 +98,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, labels: DataFram
     parsed = pages.select("page_id", *host_and_path(F.col("url"))).withColumn("rule", matching_rule(rules)).withColumn(
         "blocked", action[F.col("rule")] == "block")
     if labels is not None:
-        known = labels.filter("spam is not null").groupBy("page_id").agg(F.max("spam").alias("spam"))
+        # No filter on the label: it would be pushed below the counts and repeat the work on each page's text.
+        known = labels.groupBy("page_id").agg(F.max("spam").alias("spam"))
         parsed = parsed.join(known, "page_id", "left").withColumn("blocked", F.coalesce("blocked", "spam")).drop("spam")
     placed = with_templates(parsed)
     purity = template_purity(placed.filter("host != ''"))
