@@ -227,7 +227,7 @@ def _edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     kept, copies = (edit, role if edit == "K" else NEXT[place][0], fault, copies - 1), 0
                 place = after
             for k in range(copies or 0):
-                out.append((conv_id, turn, "D", fault if fault != "truncated" or not k else "duplicate", role, None, None))
+                out.append((conv_id, turn, "D", "duplicate" if k and fault != "blank" else fault, role, None, None))
                 if len(out) >= OUT_ROWS:
                     yield _rows(out, EDITS)
                     out.clear()

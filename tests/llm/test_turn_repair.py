@@ -78,6 +78,13 @@ def test_every_edit_tried(spark):
     check(spark, talks)
 
 
+def test_copies_of_a_deleted_turn_are_duplicates(spark):
+    """A sound turn that is deleted because of its place: its copies still repeat it."""
+    talk = [(1, "user", "Who?"), (2, "system", "Rules."), (2, "system", "Rules."), (3, "assistant", "Nobody.")]
+    assert expected(talk)[1:4] == (0, 1, 0) and expected(talk)[5:7] == (8, "KDDK")
+    check(spark, {1: talk})
+
+
 def test_conversation_over_many_tasks(spark):
     """Planning in ranges gives the edits that one task would have found."""
     rng = random.Random(2)
