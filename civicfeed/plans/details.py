@@ -7,6 +7,7 @@ de-duplication, joins and the roster's snapshot logic are Spark expressions and
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pandas as pd
@@ -252,6 +253,8 @@ def numbered_snapshots(snapshot_items: DataFrame) -> DataFrame:
 ROSTER_COLUMNS = ("book_id", "invid", "firstname", "lastname", "middlename", "disp_name", "age", "dob", "sex", "race",
                   "arrest_date", "agency", "disp_agency", "released_date", "photo_data", "total_bond_amount",
                   "next_court_date", "last_updated")
+# Those that come from the snapshots' lists.
+ROSTER_LISTED = ("invid", *ROSTER_LIST_TEXT, "age", "dob", "arrest_date")
 
 
 def roster_sync(state: DataFrame, snapshot_items: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -269,24 +272,30 @@ def roster_sync(state: DataFrame, snapshot_items: DataFrame, parsed: DataFrame)
     snaps = numbered_snapshots(snapshot_items).withColumn("released_at", utc_wall_time("fetched_at"))
     first_at = snaps.agg(F.min_by("released_at", "snap_no")).first()[0]
     items = snapshot_items.filter("book_id IS NOT NULL").join(bounded_broadcast(snaps.select("capture_id", "snap_no")), "capture_id")
-    fields = ["invid", *ROSTER_LIST_TEXT, "age", "dob", "arrest_date"]
     last = items.groupBy("book_id").agg(F.max(F.struct("snap_no", (-F.col("page")).alias("np"),
-                                                       (-F.col("pos")).alias("npos"), *fields)).alias("l"))
-    last = last.select("book_id", F.col("l.snap_no").alias("last_snap"), *[F.col(f"l.{f}").alias(f) for f in fields])
+                                                       (-F.col("pos")).alias("npos"), *ROSTER_LISTED)).alias("l"))
+    last = last.select("book_id", F.col("l.snap_no").alias("last_snap"), *[F.col(f"l.{f}").alias(f) for f in ROSTER_LISTED])
     nxt = snaps.select((F.col("snap_no") - 1).alias("last_snap"), F.col("released_at").alias("next_release"))
-    listed = last.join(bounded_broadcast(nxt), "last_snap", "left")
+    return merged_roster(state, last.join(bounded_broadcast(nxt), "last_snap", "left"), first_at, parsed)
+
+
+def merged_roster(state: DataFrame, listed: DataFrame, first_at: dt.datetime | None, parsed: DataFrame) -> DataFrame:
+    """``state`` with every inmate of ``listed``: their last listing's values and ``next_release``, when it ended.
+
+    Inmates who are only in ``state`` are released at the first snapshot, ``first_at``, when still held.
+    """
     latest = parsed.select(
         F.col("entity_key").alias("book_id"), F.col("total_bond").alias("total_bond_amount"), "next_court_date",
         F.col("photo").alias("_photo"), F.col("fetched_at").alias("_detail_at"))
-    listed = listed.join(latest, "book_id", "left")
+    listed = listed.join(latest, "book_id", "left").withColumn("_listed", F.lit(True))
     stored = state.select(*ROSTER_COLUMNS)
     both = stored.alias("s").join(listed.alias("n"), "book_id", "full_outer")
-    is_listed = F.col("last_snap").isNotNull()
+    is_listed = F.col("_listed").isNotNull()
     out = []
     for c in ROSTER_COLUMNS:
         if c == "book_id":
             out.append(F.col("book_id"))
-        elif c in fields:
+        elif c in ROSTER_LISTED:
             out.append(F.when(is_listed, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
         elif c == "released_date":
             never = F.when(F.col("s.released_date").isNull(), F.lit(first_at)).otherwise(F.col("s.released_date"))
@@ -305,6 +314,25 @@ def roster_sync(state: DataFrame, snapshot_items: DataFrame, parsed: DataFrame)
     return both.select(*out)
 
 
+def snapshot_changes(held: DataFrame, snapshot_items: DataFrame) -> DataFrame:
+    """What each complete snapshot changes, by ``snap_no``: a row for every inmate that it lists and every one it releases.
+
+    ``held`` are the inmates held before the first of them. Released inmates keep the values of their last listing. Each
+    snapshot is only compared with the one before it.
+    """
+    snaps = bounded_broadcast(numbered_snapshots(snapshot_items))
+    items = snapshot_items.filter("book_id IS NOT NULL").join(snaps.select("capture_id", "snap_no"), "capture_id")
+    before = held.select("book_id", F.lit(0).alias("snap_no"), F.lit(0).alias("page"), F.lit(0).alias("pos"), *ROSTER_LISTED)
+    every = items.select(*before.columns).union(before).repartition("book_id")
+    first = F.row_number().over(Window.partitionBy("book_id", "snap_no").orderBy("page", "pos"))
+    following = F.lead("snap_no", 1, -1).over(Window.partitionBy("book_id").orderBy("snap_no"))
+    listed = every.withColumn("n", first).filter("n = 1").withColumn("stays", following == F.col("snap_no") + 1)
+    steps = listed.withColumn("gone", F.explode(F.when(F.col("stays"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))))
+    return steps.withColumn("snap_no", F.col("snap_no") + F.col("gone")).join(snaps, "snap_no").select(
+        "snap_no", "capture_id", "fetched_at", "book_id", *ROSTER_LISTED,
+        F.when(F.col("gone") == 1, utc_wall_time("fetched_at")).alias("released_date"))
+
+
 def listed_inmates(snapshot_items: DataFrame) -> DataFrame:
     """Each inmate once for every complete snapshot that lists them: snap_no, fetched_at, book_id."""
     numbers = bounded_broadcast(numbered_snapshots(snapshot_items))

@@ -9,6 +9,7 @@ and keeps its progress in a checkpoint below the folder it is given.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from civicfeed.functions.dates import utc_wall_time
 from civicfeed.functions.text import strip_ws
 from civicfeed.operators.dedup import keep_first, keep_latest
 from civicfeed.operators.merge import stored_keys
-from civicfeed.operators.store import append_once, current_version, materialize, publish, read_current, read_parts
+from civicfeed.operators.store import _fs, append_once, current_version, materialize, publish, read_current, read_parts
 from civicfeed.plans import bulletin as B
 from civicfeed.plans import calls as C
 from civicfeed.plans import details as D
@@ -272,73 +273,64 @@ class HealthStream:
 class RosterStream:
     """Roster list pages and detail pages as they land; each complete snapshot publishes a new roster version.
 
-    Snapshots that are all later than the last applied one are applied to the current version, one after the other. A
-    snapshot that lands out of fetch order restarts from the latest version before its fetch time and re-applies the
-    landed snapshots after it, so every version is the one that fetch order gives. The latest detail page per inmate is
-    kept as its own small table, and every inmate that was ever listed takes its bond and court date from it, so a detail
-    page landing after its snapshot still counts: it publishes the current version anew. Work per batch grows with the
-    roster and the batch, not with the stream's history (except for the rare out-of-order restart).
+    A version holds the rows that its snapshot changed: those of the inmates it lists and of those it releases. The roster
+    after any snapshot is each inmate's row in the latest version up to it, over the stored roster. So what is written
+    grows with the snapshots, not with the roster for each of them.
+
+    The snapshots of a batch are compared with each other and the first one with the last version. A snapshot that lands
+    out of fetch order restarts from the latest version before its fetch time and re-applies the landed snapshots after it,
+    so every version is the one that fetch order gives. The latest detail page per inmate is kept as its own small table,
+    from which the roster takes bond, court date and photo, so a detail page landing after its snapshot still counts.
     """
 
     def __init__(self, spark: SparkSession, base: str, work: str):
         self.spark, self.base, self.work = spark, base, work.rstrip("/")
 
-    def _versions(self) -> DataFrame | None:
-        return read_parts(self.spark, f"{self.work}/versions")
+    def _versions(self) -> DataFrame:
+        """The version of each applied snapshot: through_at, through_cap, batch_no and path."""
+        return read_parts(self.spark, f"{self.work}/versions").groupBy("through_at", "through_cap").agg(
+            F.max(F.struct("batch_no", "path")).alias("v")).select("through_at", "through_cap", "v.*")
 
-    def _base_version(self, first_new) -> tuple[DataFrame, tuple | None]:
-        """The roster to apply new snapshots to and the (fetched_at, capture_id) it is through."""
-        versions = self._versions()
-        if versions is not None:
-            v = versions.filter(F.col("through_at").isNotNull())
+    def _held(self, first_new: tuple | None = None) -> tuple[DataFrame, tuple | None]:
+        """The inmates held after the last version (before ``first_new``), and the (fetched_at, capture_id) it is through."""
+        if read_parts(self.spark, f"{self.work}/versions") is not None:
+            v = self._versions()
             if first_new is not None:
                 v = v.filter(F.struct("through_at", "through_cap") < F.struct(F.lit(first_new[0]), F.lit(first_new[1])))
-            row = v.orderBy(F.desc("through_at"), F.desc("through_cap"), F.desc("batch_no")).limit(1).first()
+            row = v.orderBy(F.desc("through_at"), F.desc("through_cap")).limit(1).first()
             if row is not None:
-                return self.spark.read.parquet(row["path"]), (row["through_at"], row["through_cap"])
-        state = read_table(self.spark, self.base, "roster_state").select(*D.ROSTER_COLUMNS)
-        return state.withColumn("_listed", F.lit(False)), None
-
-    def _apply(self, base: DataFrame, snaps: DataFrame, parsed: DataFrame) -> DataFrame:
-        """``base`` after ``snaps``; every inmate ever listed has bond and court date of its latest detail page (or none)."""
-        now_listed = snaps.select("book_id").distinct().withColumn("_now", F.lit(True))
-        marked = (D.roster_sync(base.drop("_listed"), snaps, parsed)
-                  .join(base.select("book_id", F.col("_listed").alias("_was")), "book_id", "left")
-                  .join(now_listed, "book_id", "left")
-                  .withColumn("_listed", F.coalesce("_was", F.lit(False)) | F.coalesce("_now", F.lit(False))))
-        fresh = parsed.select(F.col("entity_key").alias("book_id"), F.col("total_bond").alias("_fresh_total_bond_amount"),
-                              F.col("next_court_date").alias("_fresh_next_court_date"))
-        from_detail = ("total_bond_amount", "next_court_date")
-        return marked.join(fresh, "book_id", "left").select(
-            *[F.when(F.col("_listed"), F.col(f"_fresh_{c}")).otherwise(F.col(c)).alias(c) if c in from_detail
-              else F.col(c) for c in D.ROSTER_COLUMNS], "_listed")
+                return self.spark.read.parquet(row["path"]).filter("released_date IS NULL"), (row["through_at"], row["through_cap"])
+        return read_table(self.spark, self.base, "roster_state").filter("released_date IS NULL"), None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         new_lists = batch.filter(F.col("kind") == "list").drop("kind", "entity_key", "content")
         new_dets = batch.filter(F.col("kind") == "detail").drop("kind", "capture_id", "page", "feed_day")
         append_once(new_lists, f"{self.work}/landed_list", str(batch_id))
-        # Latest detail page per inmate, carried from version to version.
+        # Latest detail page per inmate, carried from batch to batch.
         prev = current_version(spark, f"{self.work}/latest_detail")
         dets = new_dets if prev is None else spark.read.parquet(prev).unionByName(new_dets)
         publish(keep_latest(dets.filter("status = 200"), ["entity_key"], ["fetched_at"]), f"{self.work}/latest_detail")
-        parsed = materialize(D.roster_details(read_current(spark, f"{self.work}/latest_detail")))
         snaps = materialize(D.roster_snapshots(new_lists))
         first_new = snaps.select("fetched_at", "capture_id").orderBy("fetched_at", "capture_id").limit(1).first()
-        roster, through = self._base_version(None)
+        held, through = self._held()
         if first_new is not None and through is not None and tuple(first_new) <= through:
-            roster, through = self._base_version(tuple(first_new))
+            held, through = self._held(tuple(first_new))
             snaps = D.roster_snapshots(read_parts(spark, f"{self.work}/landed_list").drop("batch"))
             if through is not None:
                 snaps = snaps.filter(F.struct("fetched_at", "capture_id") > F.struct(F.lit(through[0]), F.lit(through[1])))
             snaps = materialize(snaps)
-        # One row for each snapshot of the batch; without any, the current version takes the new detail pages.
-        order = [tuple(r)[1:] for r in D.numbered_snapshots(snaps).orderBy("snap_no").select("snap_no", "fetched_at", "capture_id").collect()]
-        done = []
-        for at, capture in order or [through or (None, None)]:
-            path = publish(self._apply(roster, snaps.filter(F.col("capture_id") == capture), parsed), f"{self.work}/roster")
-            roster = spark.read.parquet(path)
-            done.append((int(batch_id), path, at, capture))
+        # One row for each snapshot of the batch.
+        order = D.numbered_snapshots(snaps).select("snap_no", "fetched_at", "capture_id").collect()
+        folder = f"{self.work}/roster/{uuid.uuid4().hex}"
+        if order:
+            changes = D.snapshot_changes(held, snaps)
+            changes.hint("rebalance", "snap_no").write.partitionBy("snap_no").parquet(folder)
+            fs, _, jvm = _fs(spark, folder)
+            for no, _, _ in order:
+                if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/snap_no={no}")):
+                    changes.limit(0).drop("snap_no").write.parquet(f"{folder}/snap_no={no}")
+        done = [(int(batch_id), f"{folder}/snap_no={no}", at, capture) for no, at, capture in order]
         append_once(spark.createDataFrame(done, "batch_no long, path string, through_at timestamp, through_cap string"),
                     f"{self.work}/versions", str(batch_id))
 
@@ -355,16 +347,29 @@ class RosterStream:
         run_available(shape(lists, "list").unionByName(shape(dets, "detail")), self.process,
                       f"{self.work}/checkpoint")
 
-    def roster(self) -> DataFrame:
-        return read_current(self.spark, f"{self.work}/roster").drop("_listed")
+    def roster(self, capture_id: str | None = None) -> DataFrame:
+        """The roster after the last snapshot, or after that of ``capture_id``."""
+        state = read_table(self.spark, self.base, "roster_state")
+        # One row for each snapshot.
+        versions = self._versions().orderBy("through_at", "through_cap").select(
+            "path", "through_cap", utc_wall_time("through_at").alias("at")).collect()
+        if capture_id is not None:
+            versions = versions[:[v.through_cap for v in versions].index(capture_id) + 1]
+        if not versions:
+            return state.select(*D.ROSTER_COLUMNS)
+        # Those whom the first snapshot releases were never listed.
+        changes = self.spark.read.parquet(*[v.path for v in versions]).filter(
+            F.col("released_date").isNull() | (F.col("capture_id") != versions[0].through_cap))
+        listed = keep_latest(changes, ["book_id"], ["fetched_at", "capture_id"]).withColumnRenamed("released_date", "next_release")
+        details = D.roster_details(read_current(self.spark, f"{self.work}/latest_detail"))
+        return D.merged_roster(state, listed.drop("fetched_at", "capture_id"), versions[0]["at"], details)
 
     def versions(self) -> DataFrame:
         """Each snapshot's version with its counts (:func:`civicfeed.plans.details.roster_changes`), path and last batch."""
         landed = D.roster_snapshots(read_parts(self.spark, f"{self.work}/landed_list"))
-        latest = self._versions().filter("through_cap IS NOT NULL").groupBy(F.col("through_cap").alias("capture_id")).agg(
-            F.max(F.struct("batch_no", "path")).alias("v"))
+        latest = self._versions().select(F.col("through_cap").alias("capture_id"), F.col("batch_no").alias("batch"), "path")
         counts = D.roster_changes(read_table(self.spark, self.base, "roster_state", "book_id", "released_date"), landed)
-        return counts.join(latest, "capture_id").select(counts["*"], F.col("v.batch_no").alias("batch"), "v.path")
+        return counts.join(latest, "capture_id").select(counts["*"], "batch", "path")
 
 
 def log_lines(lines: DataFrame) -> DataFrame:
