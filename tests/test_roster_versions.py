@@ -84,6 +84,11 @@ def test_stream_gives_one_version_per_snapshot_in_any_order(spark, landed, base)
     for v in versions:
         held = spark.read.parquet(v.path).filter("released_date IS NULL")
         assert held.count() == v.listed
+        # A version holds what its snapshot changed; the roster can be read as of each.
+        assert spark.read.parquet(v.path).count() == v.listed + v.released
+    for n in (1, 4):
+        want = replay([r for r in landed if r[2] <= versions[n - 1].fetched_at])[2]
+        assert {r.book_id: r.released_date for r in job.roster(versions[n - 1].capture_id).collect()} == want
     assert {r.book_id: r.released_date for r in job.roster().collect()} == released
 
 
