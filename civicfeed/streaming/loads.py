@@ -188,37 +188,44 @@ class CallsStream:
 # ---- calls seen once per horizon (keyed state) ----------------------------------------------------
 
 DEDUP_OUT = "id long, capture_id string, page int, pos int, fetched_at timestamp"
-DEDUP_STATE = "last_emitted timestamp"
+DEDUP_STATE = "id array<long>, last_emitted array<long>, arrived array<long>"
+# Groups of ids that share one state, as handling a state costs far more than handling an id.
+ID_GROUPS = 1024
 
 
 def _emit_once_per_horizon(horizon: dt.timedelta):
+    gap, wait = horizon // dt.timedelta(microseconds=1), horizon // dt.timedelta(milliseconds=1)
+
     def fn(key, batches, state):
-        if state.hasTimedOut:
+        known = {i: (last, arrived) for i, last, arrived in zip(*state.get)} if state.exists else {}
+        if not state.hasTimedOut:
+            pdf = pd.concat(list(batches), ignore_index=True).sort_values(["fetched_at", "page", "pos", "capture_id"])
+            now, keep = state.getCurrentProcessingTimeMs(), []
+            for i, at in zip(pdf["id"].tolist(), pdf["fetched_at"].astype("datetime64[us]").astype("int64").tolist()):
+                last = known[i][0] if i in known else None
+                keep.append(last is None or at - last > gap)
+                known[i] = (at if keep[-1] else last, now)
+            yield pdf.loc[keep, ["id", "capture_id", "page", "pos", "fetched_at"]]
+        expired = state.getCurrentWatermarkMs() - wait
+        held = [(i, last, arrived) for i, (last, arrived) in known.items() if arrived > expired]
+        if held:
+            state.update(tuple(map(list, zip(*held))))
+            state.setTimeoutTimestamp(int(min(arrived for _, _, arrived in held)) + wait)
+        else:
             state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["fetched_at", "page", "pos", "capture_id"])
-        last = state.get[0] if state.exists else None
-        keep = []
-        for row in pdf.itertuples(index=False):
-            if last is None or row.fetched_at - last > horizon:
-                keep.append(row)
-                last = row.fetched_at
-        state.update((last,))
-        state.setTimeoutTimestamp(state.getCurrentProcessingTimeMs() + int(horizon.total_seconds() * 1000))
-        if keep:
-            yield pd.DataFrame(keep, columns=pdf.columns)[["id", "capture_id", "page", "pos", "fetched_at"]]
     return fn
 
 
 def calls_stream_dedup(stream_items: DataFrame, horizon: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
     """Each call id once; again only when it arrives more than ``horizon`` after its last emission.
 
-    Keyed state holds one timestamp per id and expires when the id has not arrived for the length of the horizon, so
+    Keyed state holds two timestamps per id, which expire when the id has not arrived for the length of the horizon, so
     state stays bounded by the ids that arrive within one. The watermark follows the time of arrival, not that of the
     poll, so polls that land late are never dropped unseen.
     """
     typed = stream_items.filter(F.col("id").isNotNull()).withColumn("_arrived", F.current_timestamp())
-    return typed.withWatermark("_arrived", "1 hour").groupBy("id").applyInPandasWithState(
+    grouped = typed.withColumn("id_group", F.pmod(F.xxhash64("id"), F.lit(ID_GROUPS)))
+    return grouped.withWatermark("_arrived", "1 hour").groupBy("id_group").applyInPandasWithState(
         _emit_once_per_horizon(horizon), DEDUP_OUT, DEDUP_STATE, "append", "EventTimeTimeout")
 
 

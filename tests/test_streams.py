@@ -106,6 +106,19 @@ def test_calls_dedup_horizon(spark):
     assert os.path.isdir(f"{base}/ckpt")
 
 
+def test_calls_dedup_shares_state_among_ids(spark):
+    """Many ids take a bounded number of states, and each id still comes out once."""
+    base = tempfile.mkdtemp(prefix="civicfeed-test-")
+    polls = spark.range(6000).selectExpr("id % 3000 AS id", "concat('c', id div 3000) AS capture_id", "1 AS page", "CAST(id % 3000 AS INT) AS pos",
+                                         "timestamp'2025-10-01' + make_dt_interval(CAST(id div 3000 AS INT)) AS fetched_at")
+    polls.coalesce(1).write.parquet(f"{base}/items")
+    out = loads.calls_stream_dedup(spark.readStream.schema(polls.schema).parquet(f"{base}/items"))
+    q = out.writeStream.format("parquet").option("checkpointLocation", f"{base}/ckpt").trigger(availableNow=True).start(f"{base}/out")
+    q.awaitTermination()
+    assert max(o["numRowsTotal"] for p in q.recentProgress for o in p["stateOperators"]) <= loads.ID_GROUPS
+    assert sorted((r.id, r.capture_id) for r in spark.read.parquet(f"{base}/out").collect()) == [(i, "c0") for i in range(3000)]
+
+
 def test_roster_stream_out_of_order_equals_sync(spark, data_dir):
     """Snapshots landing out of fetch order end in the roster the one-plan sync gives."""
     from civicfeed.plans import details
