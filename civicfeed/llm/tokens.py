@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -13,6 +13,14 @@ WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 # White space with the word after it. Byte-level and word-level BPE both start a new unit wherever
 # white space follows a word, so pieces encode on their own exactly as they do within the text.
 PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+# A new unit also starts at marks after one of these letters and digits. Apostrophes are left out, as "'s" may be a unit, and
+# so is the capital dotted i, whose lower case ends in a mark.
+LETTERS = frozenset(c for c in map(chr, range(0x250)) if c.isalnum() and c != "\u0130")
+MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+# Letters only. Such words are one unit each, with the space before them, also when they stand in a row.
+PLAIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+")
+# White space before a space: such texts can't be taken apart at single spaces.
+RUN = re.compile(f"[{WHITE_SPACE}] ")
 CACHED_PIECES = 1_000_000
 CACHED_LENGTH = 64
 # Pieces encoded as one text.
@@ -38,31 +46,71 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        # Tokens such as "<|endoftext|>" must not be cut.
+        whole = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = "".join(c for c in MARKS if c not in whole)
 
     def encode(self, texts: Iterable[str | None], end: int) -> list[bytes]:
         """Ids of each text followed by id ``end``, as bytes; a null text counts as empty."""
-        pieces = [PIECE.findall(t) if t else [] for t in texts]
+        words = [self._words(t or "") for t in texts]
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
-        new = list(set().union(*pieces) - self.known.keys())
-        fresh = {}
-        size = self.dtype.itemsize
-        for i in range(0, len(new), 50 * TOGETHER):
-            groups = [new[k:k + TOGETHER] for k in range(i, min(i + 50 * TOGETHER, len(new)), TOGETHER)]
-            # As one text given in words, a group costs less than its pieces as texts of their own.
-            for group, e in zip(groups, self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
-                data = np.array(e.ids, self.dtype).tobytes()
-                counts = np.bincount(np.array(e.word_ids, np.int64), minlength=len(group))
-                ends = [0, *(size * np.cumsum(counts)).tolist()]
-                fresh.update(zip(group, [data[a:b] for a, b in zip(ends, ends[1:])]))
+        fresh = self._encode_words(set().union(*words) - self.known.keys())
         self.known.update(fresh)
         last = np.array([end], self.dtype).tobytes()
-        out = [b"".join(map(self.known.__getitem__, p)) + last for p in pieces]
-        for piece in fresh:
-            if len(piece) > CACHED_LENGTH:
-                del self.known[piece]
+        out = [b"".join(map(self.known.__getitem__, w)) + last for w in words]
+        for word in fresh:
+            if len(word) > CACHED_LENGTH:
+                del self.known[word]
         return out
 
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        """What a text consists of: words that follow a space, without it, and other pieces with a space at their end."""
+        if RUN.search(text):
+            return [piece + " " for piece in PIECE.findall(text)]
+        words = text.split(" ")
+        words[0] += " "
+        return words
+
+    def _encode_words(self, new: set[str]) -> dict[str, bytes]:
+        """Ids of each of :meth:`_words`; marks at the end of a word are encoded apart from it."""
+        plain = [w for w in new if PLAIN.fullmatch(w)]
+        ids = dict(self._encode_groups(plain, in_a_row=True))
+        parts = {}
+        for word in new - ids.keys():
+            text = word[:-1] if word.endswith(" ") else " " + word
+            parts[word] = found = []
+            for piece in PIECE.findall(text) if len(text.split()) > 1 else [text]:
+                bare = piece.rstrip(self.marks)
+                if len(bare) < len(piece) and bare[-1:] in LETTERS:
+                    found += bare, piece[len(bare):]
+                else:
+                    found.append(piece)
+        distinct = set().union(*parts.values())
+        spaced = [p[1:] for p in distinct if p[:1] == " " and PLAIN.fullmatch(p, 1)]
+        ids.update(self._encode_groups([w for w in spaced if w not in ids and w not in self.known], in_a_row=True))
+        made = {" " + w: ids[w] if w in ids else self.known[w] for w in spaced if w in ids or w in self.known}
+        made.update(self._encode_groups(list(distinct - made.keys()), in_a_row=False))
+        ids.update((word, b"".join([made[p] for p in found])) for word, found in parts.items())
+        return ids
+
+    def _encode_groups(self, parts: list[str], in_a_row: bool) -> Iterator[tuple[str, bytes]]:
+        """Parts with their ids. ``in_a_row`` encodes words as running text, a space before each, and leaves out groups in which
+        some word isn't one unit."""
+        size = self.dtype.itemsize
+        for i in range(0, len(parts), 50 * TOGETHER):
+            groups = [parts[k:k + TOGETHER] for k in range(i, min(i + 50 * TOGETHER, len(parts)), TOGETHER)]
+            # As one text, a group costs less than its parts as texts of their own, and running text less than given words.
+            texts = [" " + " ".join(g) for g in groups] if in_a_row else groups
+            for group, e in zip(groups, self.tokenizer.encode_batch(texts, is_pretokenized=not in_a_row, add_special_tokens=False)):
+                counts = np.bincount(np.array(e.word_ids, np.int64), minlength=len(group))
+                if in_a_row and (len(counts) > len(group) or not counts.all()):
+                    continue
+                data = np.array(e.ids, self.dtype).tobytes()
+                ends = [0, *(size * np.cumsum(counts)).tolist()]
+                yield from zip(group, [data[a:b] for a, b in zip(ends, ends[1:])])
+
 
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:

@@ -40,6 +40,23 @@ def test_word_by_word_encoding_equals_whole_texts(name):
         assert [np.frombuffer(b, encoder.dtype).tolist() for b in encoder.encode(texts, 1)] == [ids_of(name, t) for t in texts]
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_words_with_marks_encode_their_word_once(name):
+    sent, encoder = [], Encoder(tokenizer_path(name))
+    tokenizer = encoder.tokenizer
+
+    class Counting:
+        def encode_batch(self, texts, **options):
+            sent.extend("".join(t) for t in texts)
+            return tokenizer.encode_batch(texts, **options)
+
+    encoder.tokenizer = Counting()
+    texts = ["On zebra. zebra, zebra; zebra", "so zebra! zebra<|endoftext|> zebra.\nZebra, it's. i\u0307. \u0130."]
+    assert [np.frombuffer(b, encoder.dtype).tolist() for b in encoder.encode(texts, 1)] == [ids_of(name, t) for t in texts]
+    # Once as a word, once before the special token.
+    assert "".join(sent).count("zebra") == 2
+
+
 def test_records_round_trip(spark, rows, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, file string")
     got = with_starts(read_records(write_records(docs, str(tmp_path / "records"), tokenizer_path(WORDS)))).orderBy("start").collect()
