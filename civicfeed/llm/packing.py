@@ -26,6 +26,8 @@ SEQUENCE_TOKENS = 2048
 BUCKETS = 256
 DIMENSIONS = 4
 BITS = 8
+# Pieces handed on at once, so that a task's memory does not grow with its documents.
+BATCH_BYTES = 1 << 22
 ENCODED = "doc_id long, doc_tokens long, width int, place array<double>, ids binary"
 PIECES = ("doc_id long, start long, length long, ids binary, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -85,26 +87,34 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str, end: int) -> Iterator[
 def _pack(batches: Iterator[pa.RecordBatch], length: int, keep_ids: bool) -> Iterator[pa.RecordBatch]:
     import zstandard
 
-    sequence, filled = 0, 0
+    sequence, filled, rows, size = 0, 0, [], 0
     for batch in batches:
-        rows = []
-        for doc_id, total, width, task, data in zip(*(c.to_pylist() for c in batch.columns)):
-            ids = np.frombuffer(zstandard.decompress(data), f"<u{width}").astype("<u4")
+        *columns, packed = batch.columns
+        for doc_id, total, width, task, data in zip(*(c.to_pylist() for c in columns), packed):
+            ids = np.frombuffer(zstandard.decompress(data.as_buffer()), f"<u{width}")
             start = 0
             while start < total:
-                piece = ids[start:start + length - filled].tobytes()
+                piece = ids[start:start + length - filled].astype("<u4").tobytes()
                 n = len(piece) // 4
                 rows.append((doc_id, start, n, piece if keep_ids else None, zlib.crc32(piece), total,
                              (task << 40) + sequence, filled))
                 start, filled = start + n, filled + n
                 if filled == length:
                     sequence, filled = sequence + 1, 0
-        if rows:
-            kinds = [pa.int64()] * 8
-            kinds[3] = pa.binary()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
-                ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+                size += len(piece) if keep_ids else 64
+                if size >= BATCH_BYTES:
+                    yield _pieces(rows)
+                    rows, size = [], 0
+    if rows:
+        yield _pieces(rows)
+
+
+def _pieces(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64()] * 8
+    kinds[3] = pa.binary()
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
+        ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
 
 def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, end: int = 1,

@@ -6,10 +6,12 @@ import zlib
 from io import BytesIO
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
-from civicfeed.llm.packing import hilbert_key, pack
+from civicfeed.llm.packing import _pack, hilbert_key, pack
 from civicfeed.llm.token_records import frame, read_frames, read_records, with_starts, write_records
 from civicfeed.llm.tokens import Encoder, tokenizer_path
 
@@ -92,6 +94,18 @@ def test_packing_loses_nothing(spark, rows):
     assert pieces.length.sum() == sum(len(ids_of(BYTES, t)) for i, t, _ in rows if i is not None)
 
 
+def test_packing_hands_on_pieces_in_bounded_batches():
+    ids = np.arange(300_000, dtype="<u4") % 50_000
+    data = zstandard.compress(ids.tobytes())
+    docs = pa.RecordBatch.from_pydict({"doc_id": [*range(40)], "doc_tokens": [len(ids)] * 40, "width": pa.array([4] * 40, pa.int32()),
+                                       "task": [0] * 40, "ids": [data] * 40})
+    sizes, pieces = [], 0
+    for batch in _pack(iter([docs]), 2048, True):
+        sizes.append(batch.nbytes)
+        pieces += sum(batch.column("length").to_pylist())
+    assert pieces == 40 * len(ids) and max(sizes) < 8_000_000
+
+
 def test_hilbert_curve_visits_neighbours():
     side = np.arange(8)
     cells = np.stack([a.ravel() for a in np.meshgrid(side, side, side)], 1)
