@@ -5,23 +5,21 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 # White space with the word after it. Byte-level and word-level BPE both start a new unit wherever
 # white space follows a word, so pieces encode on their own exactly as they do within the text.
-PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-# A new unit also starts at marks after one of these letters and digits. Apostrophes are left out, as "'s" may be a unit, and
-# so is the capital dotted i, whose lower case ends in a mark.
-LETTERS = frozenset(c for c in map(chr, range(0x250)) if c.isalnum() and c != "\u0130")
+PIECE = f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+"
+# Letters that stay one letter each when a text is normalised; the capital dotted i does not. A row of them is one unit, with
+# the space before it.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
+PLAIN = re.compile(f" [{LETTERS}]+")
+# A new unit also starts at marks after a letter. Apostrophes are left out, as "'s" may be a unit.
 MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
-# Letters only. Such words are one unit each, with the space before them, also when they stand in a row.
-PLAIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+")
-# White space before a space: such texts can't be taken apart at single spaces.
-RUN = re.compile(f"[{WHITE_SPACE}] ")
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 500_000
 CACHED_LENGTH = 64
 # Pieces encoded as one text.
 TOGETHER = 200
@@ -35,81 +33,76 @@ def tokenizer_path(name: str) -> str:
 class Encoder:
     """Encodes texts with a tokenizer file to little-endian unsigned 16-bit or 32-bit ids.
 
-    Encoded words are kept between texts, up to ``CACHED_PIECES``; then the store starts afresh, so
+    Encoded pieces are kept between texts, up to about ``CACHED_PIECES``; then only those in current use stay, so
     memory stays bounded. Results do not depend on what is kept.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core
         from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+        from tokenizers.normalizers import Sequence
+        from tokenizers.pre_tokenizers import WhitespaceSplit
+
+        self.tokenizer = self.steps = Tokenizer.from_file(path)
+        self.whole = self.steps.normalizer or Sequence([]), self.steps.pre_tokenizer
+        self.ready = Sequence([]), WhitespaceSplit()
+        # How a word reaches the model: what stands for each letter, and for the space before it.
+        self.letters = {ord(c): self._shown(c) for c in map(chr, range(0x250)) if PLAIN.fullmatch(" " + c)}
+        self.space = " " + self._shown(" a").removesuffix(self._shown("a"))
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
         # Tokens such as "<|endoftext|>" must not be cut.
         whole = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.marks = "".join(c for c in MARKS if c not in whole)
+        marks = re.escape("".join(c for c in MARKS if c not in whole))
+        self.pieces = re.compile(
+            f" ?[{LETTERS}]++(?=[{WHITE_SPACE}{marks}]|\\Z)"  # a word
+            f"|[{marks}]++(?=[{WHITE_SPACE}{LETTERS}]|\\Z)"  # marks after it
+            f"|(?! )[{WHITE_SPACE}](?=[{LETTERS}])"  # a line feed or the like before a word
+            f"|{PIECE}").findall
+
+    def _shown(self, text: str) -> str:
+        """``text`` as the tokenizer's first steps hand it to the model."""
+        normalizer, splitter = self.whole
+        return "".join(part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text)))
 
     def encode(self, texts: Iterable[str | None], end: int) -> list[bytes]:
         """Ids of each text followed by id ``end``, as bytes; a null text counts as empty."""
-        words = [self._words(t or "") for t in texts]
+        pieces = [self.pieces(t or "") for t in texts]
+        used = set().union(*pieces)
         if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        fresh = self._encode_words(set().union(*words) - self.known.keys())
-        self.known.update(fresh)
+            self.known = {p: self.known[p] for p in used if p in self.known}
+        new = used.difference(self.known)
+        self.known.update(self._encode_pieces(new))
         last = np.array([end], self.dtype).tobytes()
-        out = [b"".join(map(self.known.__getitem__, w)) + last for w in words]
-        for word in fresh:
-            if len(word) > CACHED_LENGTH:
-                del self.known[word]
+        out = [b"".join(map(self.known.__getitem__, p)) + last for p in pieces]
+        for piece in new:
+            if len(piece) > CACHED_LENGTH:
+                del self.known[piece]
         return out
 
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        """What a text consists of: words that follow a space, without it, and other pieces with a space at their end."""
-        if RUN.search(text):
-            return [piece + " " for piece in PIECE.findall(text)]
-        words = text.split(" ")
-        words[0] += " "
-        return words
-
-    def _encode_words(self, new: set[str]) -> dict[str, bytes]:
-        """Ids of each of :meth:`_words`; marks at the end of a word are encoded apart from it."""
-        plain = [w for w in new if PLAIN.fullmatch(w)]
-        ids = dict(self._encode_groups(plain, in_a_row=True))
-        parts = {}
-        for word in new - ids.keys():
-            text = word[:-1] if word.endswith(" ") else " " + word
-            parts[word] = found = []
-            for piece in PIECE.findall(text) if len(text.split()) > 1 else [text]:
-                bare = piece.rstrip(self.marks)
-                if len(bare) < len(piece) and bare[-1:] in LETTERS:
-                    found += bare, piece[len(bare):]
-                else:
-                    found.append(piece)
-        distinct = set().union(*parts.values())
-        spaced = [p[1:] for p in distinct if p[:1] == " " and PLAIN.fullmatch(p, 1)]
-        ids.update(self._encode_groups([w for w in spaced if w not in ids and w not in self.known], in_a_row=True))
-        made = {" " + w: ids[w] if w in ids else self.known[w] for w in spaced if w in ids or w in self.known}
-        made.update(self._encode_groups(list(distinct - made.keys()), in_a_row=False))
-        ids.update((word, b"".join([made[p] for p in found])) for word, found in parts.items())
-        return ids
-
-    def _encode_groups(self, parts: list[str], in_a_row: bool) -> Iterator[tuple[str, bytes]]:
-        """Parts with their ids. ``in_a_row`` encodes words as running text, a space before each, and leaves out groups in which
-        some word isn't one unit."""
+    def _encode_pieces(self, new: set[str]) -> Iterator[tuple[str, bytes]]:
+        """Each piece with its ids."""
+        plain = [p for p in new if PLAIN.fullmatch(p)]
+        # Most new pieces are words of letters only. They skip the tokenizer's first steps, which take as long as the model.
+        self.steps.normalizer, self.steps.pre_tokenizer = self.ready
+        try:
+            yield from self._encode_groups(plain, lambda g: "".join(g).translate(self.letters).replace(" ", self.space))
+        finally:
+            self.steps.normalizer, self.steps.pre_tokenizer = self.whole
+        yield from self._encode_groups(list(new.difference(plain)))
+
+    def _encode_groups(self, pieces: list[str], running: Callable[[list[str]], str] | None = None) -> Iterator[tuple[str, bytes]]:
+        """Pieces with their ids. A group of pieces is encoded as one text, which costs less than texts of their own; ``running``
+        makes it running text, which costs less again."""
         size = self.dtype.itemsize
-        for i in range(0, len(parts), 50 * TOGETHER):
-            groups = [parts[k:k + TOGETHER] for k in range(i, min(i + 50 * TOGETHER, len(parts)), TOGETHER)]
-            # As one text, a group costs less than its parts as texts of their own, and running text less than given words.
-            texts = [" " + " ".join(g) for g in groups] if in_a_row else groups
-            for group, e in zip(groups, self.tokenizer.encode_batch(texts, is_pretokenized=not in_a_row, add_special_tokens=False)):
+        for i in range(0, len(pieces), 50 * TOGETHER):
+            groups = [pieces[k:k + TOGETHER] for k in range(i, min(i + 50 * TOGETHER, len(pieces)), TOGETHER)]
+            texts = [running(g) for g in groups] if running else groups
+            for group, e in zip(groups, self.tokenizer.encode_batch(texts, is_pretokenized=not running, add_special_tokens=False)):
                 counts = np.bincount(np.array(e.word_ids, np.int64), minlength=len(group))
-                if in_a_row and (len(counts) > len(group) or not counts.all()):
-                    continue
                 data = np.array(e.ids, self.dtype).tobytes()
                 ends = [0, *(size * np.cumsum(counts)).tolist()]
-                yield from zip(group, [data[a:b] for a, b in zip(ends, ends[1:])])
+                yield from zip(group, map(data.__getitem__, map(slice, ends, ends[1:])))
 
 
 @functools.lru_cache(maxsize=2)

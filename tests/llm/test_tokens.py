@@ -59,6 +59,31 @@ def test_words_with_marks_encode_their_word_once(name):
     assert "".join(sent).count("zebra") == 2
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_words_joined_by_marks_encode_once(name):
+    sent, encoder = [], Encoder(tokenizer_path(name))
+    tokenizer = encoder.tokenizer
+
+    class Counting:
+        def encode_batch(self, texts, **options):
+            sent.extend("".join(t) for t in texts)
+            return tokenizer.encode_batch(texts, **options)
+
+    encoder.tokenizer = Counting()
+    texts = ["On zebra zebra.horse zebra,cat zebra-dog. zebra/cow", "A zebra(zebra"]
+    assert [np.frombuffer(b, encoder.dtype).tolist() for b in encoder.encode(texts, 1)] == [ids_of(name, t) for t in texts]
+    # After a space, and after a bracket.
+    assert "".join(sent).count("zebra") == 2
+
+
+def test_encoder_forgets_words_out_of_use(monkeypatch):
+    monkeypatch.setattr("civicfeed.llm.tokens.CACHED_PIECES", 3)
+    encoder = Encoder(tokenizer_path(BYTES))
+    for text in ("one two three four", "two five", "two six", "five"):
+        assert np.frombuffer(encoder.encode([text], 1)[0], encoder.dtype).tolist() == ids_of(BYTES, text)
+    assert " one" not in encoder.known and " four" not in encoder.known
+
+
 def test_records_round_trip(spark, rows, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, file string")
     got = with_starts(read_records(write_records(docs, str(tmp_path / "records"), tokenizer_path(WORDS)))).orderBy("start").collect()
