@@ -7,6 +7,7 @@ to end in that order. Cuts fall wherever a sequence is full, so only the last se
 
 from __future__ import annotations
 
+import functools
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -33,12 +34,16 @@ PIECES = ("doc_id long, start long, length long, ids binary, ids_crc32 long, doc
           "sequence_id long, offset long")
 
 
+@functools.cache
+def directions() -> np.ndarray:
+    return np.random.default_rng(7).standard_normal((BUCKETS, DIMENSIONS))
+
+
 def project(ids: np.ndarray) -> np.ndarray:
     """The document's hashed token vector (damped counts, unit length) in ``DIMENSIONS`` random directions."""
     bucket = (ids.astype(np.uint32) * np.uint32(2654435761)) >> np.uint32(24)
     vector = np.log1p(np.bincount(bucket, minlength=BUCKETS))
-    directions = np.random.default_rng(7).standard_normal((BUCKETS, DIMENSIONS))
-    return vector @ directions / np.linalg.norm(vector)
+    return vector @ directions() / np.linalg.norm(vector)
 
 
 def hilbert_key(cells: np.ndarray, bits: int) -> np.ndarray:
