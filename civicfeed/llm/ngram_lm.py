@@ -1,8 +1,8 @@
 """Word n-gram language model with interpolated modified Kneser-Ney smoothing.
 
-A text is its lower-cased words and an end mark. All words that training has not seen count as one more word. Spark
-counts the n-grams; the model is a set of arrays sorted by hash in the shared folder, which workers memory-map, so no
-worker has to hold the model in its own memory.
+A text is its lower-cased words and an end mark. All words that training has not seen count as one more word. Words are
+numbered, so an n-gram takes few bytes on its way to the task that counts it. The model is a set of arrays sorted by hash
+in the shared folder, which workers memory-map, so no worker has to hold the model in its own memory.
 """
 
 from __future__ import annotations
@@ -27,131 +27,203 @@ ORDER = 2
 BEGIN, END = 0, "\n"
 # Odd multipliers, one for each place counted from the predicted word.
 PLACES = np.random.default_rng(11).integers(0, 1 << 63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-SHARDS = "name string, first long, keys string, size long, values array<string>"
+# Hashes are dealt to buckets by their size. A bucket gets the n-grams of about so many bytes of text.
+BUCKET_BYTES = 1 << 24
+# A task works on about so many words at a time, which bounds its memory.
+PIECE_WORDS = 1 << 20
+# Counts on their way to a bucket (words, counts), or a finished bucket (file, kind, sums).
+TALLIES = pa.schema([("name", pa.string()), ("bucket", pa.int64()), ("size", pa.int64()), ("words", pa.binary()),
+                     ("counts", pa.binary()), ("file", pa.string()), ("kind", pa.string()), ("sums", pa.list_(pa.int64()))])
+TALLIES_DDL = "name string, bucket long, size long, words binary, counts binary, file string, kind string, sums array<long>"
 
 
 class Shard(NamedTuple):
-    """One sorted run of hashes and the files of its values."""
+    """The file of one bucket: its sorted hashes, then columns of counts of type ``kind``. ``first`` hashes are in earlier ones."""
 
+    bucket: int
     first: int
-    keys: str
     size: int
-    values: list[str]
+    file: str
+    kind: str
 
 
-def joined(tokens: pa.ListArray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all texts' words in a row, their row numbers, and whether each word is to be predicted.
+class Model(NamedTuple):
+    """Where the trained arrays lie, and the totals that scoring needs."""
+
+    order: int
+    buckets: int
+    shards: dict[str, list[Shard]]
+    tokens: int
+    vocabulary: int
+    # For each length from 1: what to take off counts of 0, 1, 2, and 3 or more.
+    discounts: list[list[float]]
+    # Of single words: the sum of their counts, and how many have a count of 1, 2, and 3 or more.
+    singles: list[int]
+
+
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of whole texts with about ``PIECE_WORDS`` words each (column ``tokens``)."""
+    for batch in batches:
+        offsets = batch.column("tokens").offsets.to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff((offsets[:-1] - offsets[0]) // PIECE_WORDS)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(start, stop - start) for start, stop in zip(cuts, cuts[1:]) if start < stop)
+
+
+def joined(codes: np.ndarray, sizes: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' words in a row, and where the words to be predicted stand. ``sizes`` are the texts' numbers of words.
 
     Before each text stand ``order - 1`` marks that are only context.
     """
-    sizes = np.diff(tokens.offsets.to_numpy()) + order - 1
-    predicted = np.ones(sizes.sum(), bool)
-    starts = np.cumsum(sizes) - sizes
-    for i in range(order - 1):
-        predicted[starts + i] = False
-    codes = np.full(len(predicted), BEGIN, np.int64)
-    codes[predicted] = tokens.flatten().to_numpy()
-    return codes, np.repeat(np.arange(len(sizes)), sizes), predicted
-
-
-def gram_hashes(grams: np.ndarray) -> np.ndarray:
-    """Signed 64-bit hashes of n-grams, one in each row; the last column is the predicted word."""
-    out = np.zeros(len(grams), np.uint64)
-    for place, column in enumerate(grams.T[::-1]):
-        out += column.astype(np.uint64) * PLACES[place]
-    return out.view(np.int64)
-
-
-def distinct_grams(codes: np.ndarray, predicted: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-grams ending in a predicted word, one in each row; which one each word ends; the counts."""
-    ends = np.flatnonzero(predicted)
-    hashes = np.zeros(len(ends), np.uint64)
-    for place in range(order):
-        hashes += codes[ends - place].astype(np.uint64) * PLACES[place]
-    _, first, which, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    return codes[ends[first][:, None] + np.arange(1 - order, 1)], which, counts
+    ends = np.arange(len(codes)) + np.repeat(np.arange(1, len(sizes) + 1) * (order - 1), sizes)
+    out = np.full(len(codes) + len(sizes) * (order - 1), BEGIN, codes.dtype)
+    out[ends] = codes
+    return out, ends
 
 
-def places(order: int) -> list[str]:
-    """Columns of an n-gram's words."""
-    return [f"w{i}" for i in range(order)]
+def gram_hashes(grams) -> np.ndarray:
+    """Unsigned 64-bit hashes of n-grams, given as one array for each place; the last is the predicted word."""
+    out = np.uint64(0)
+    for place, column in enumerate(reversed(grams)):
+        out = out + column.astype(np.uint64) * PLACES[place]
+    return out
 
 
-def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        codes, _, predicted = joined(batch.column(0), order)
-        grams, _, counts = distinct_grams(codes, predicted, order)
-        yield pa.RecordBatch.from_arrays([*(pa.array(w) for w in grams.T), pa.array(counts, pa.int64())], [*places(order), "n"])
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of each hash; larger hashes never come into an earlier bucket."""
+    return (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
 
 
-def _store(batches: Iterator[pa.RecordBatch], name: str, folder: str, values: int) -> Iterator[pa.RecordBatch]:
-    files, first, size = [], None, 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        if first is None:
-            first = batch.column(0)[0].as_py()
-            files = [new_file(folder, f".{name}") for _ in range(values + 1)]
-        for (_, out), column, kind in zip(files, batch.columns, ["<i8", *["<f8"] * values]):
-            out.write(column.to_numpy(zero_copy_only=False).astype(kind).tobytes())
-        size += batch.num_rows
-    for _, out in files:
-        out.close()
-    if files:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([name]), pa.array([first], pa.int64()), pa.array([files[0][0]]), pa.array([size], pa.int64()),
-             pa.array([[uri for uri, _ in files[1:]]], pa.list_(pa.string()))],
-            ["name", "first", "keys", "size", "values"])
+def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of the distinct n-grams, the n-grams, and the sums of their counts (a column for each n-gram)."""
+    hashes = gram_hashes(grams)
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    return hashes[first], grams[:, order[first]], np.add.reduceat(counts[:, order], first, axis=1)
 
 
-def store_arrays(table: DataFrame, name: str, folder: str) -> DataFrame:
-    """Write ``table`` (long key, then double values) as arrays sorted by key; returns a row for each sorted run."""
-    key, *values = table.columns
-    return table.repartitionByRange(key).sortWithinPartitions(key).mapInArrow(
-        partial(_store, name=name, folder=folder, values=len(values)), SHARDS)
+def _tallies(name: str, grams: np.ndarray, counts: np.ndarray, buckets: int) -> list[dict]:
+    """Counts of n-grams as one row for each bucket."""
+    hashes, grams, counts = summed(grams, counts)
+    edges = np.searchsorted(bucket_of(hashes, buckets), np.arange(buckets + 1, dtype=np.uint64)).tolist()
+    return [{"name": name, "bucket": b, "size": stop - start, "words": _pack(grams[:, start:stop]),
+             "counts": _pack(counts[:, start:stop])} for b, (start, stop) in enumerate(zip(edges, edges[1:])) if start < stop]
 
 
-def look_up(shards: list[Shard], keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Whether each of the sorted ``keys`` is stored, and its values (0 where it is not)."""
-    found = np.zeros(len(keys), bool)
-    values = [np.zeros(len(keys)) for _ in (shards[0].values if shards else ())]
-    edges = np.searchsorted(keys, [s.first for s in shards]).tolist() + [len(keys)]
-    for shard, start, stop in zip(shards, edges, edges[1:]):
-        if start == stop:
-            continue
-        stored = _array(shard.keys, "<i8")
-        at = np.minimum(np.searchsorted(stored, keys[start:stop]), shard.size - 1)
-        hit = stored[at] == keys[start:stop]
-        found[start:stop] = hit
-        for out, uri in zip(values, shard.values):
-            out[start:stop] = np.where(hit, _array(uri, "<f8")[at], 0)
-    return found, values
+def _pack(columns: np.ndarray) -> bytes:
+    return pa.compress(columns.tobytes(), codec="zstd", asbytes=True)
 
 
-@functools.lru_cache(maxsize=4096)
-def _array(uri: str, kind: str) -> np.ndarray:
-    return map_array(uri, kind)
+def _unpack(table: pa.Table, column: str, kind: str, rows: int) -> np.ndarray:
+    """Columns of ``rows`` values of type ``kind`` from all tallies of a bucket."""
+    sizes = table.column("size").to_pylist()
+    width = np.dtype(kind).itemsize * rows
+    return np.concatenate([np.frombuffer(pa.decompress(packed.as_py(), size * width, "zstd"), kind).reshape(rows, size)
+                           for packed, size in zip(table.column(column), sizes)], axis=1)
 
 
-class Model(NamedTuple):
-    """Where the trained arrays lie, and the totals that scoring needs."""
+def _count_words(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            found, counts = np.unique(batch.column(0).flatten().to_numpy().view(np.uint64), return_counts=True)
+            yield from pa.Table.from_pylist(_tallies("words", found[None], counts[None], buckets), TALLIES).to_batches()
 
-    order: int
-    shards: dict[str, list[Shard]]
-    tokens: int
-    vocabulary: int
+
+def _count_grams(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    for batch in pieces(batches):
+        tokens = batch.column("tokens")
+        numbers, _ = word_numbers(model, tokens.flatten().to_numpy())
+        codes, ends = joined(numbers.astype(_number_kind(model.vocabulary)), np.diff(tokens.offsets.to_numpy()), model.order)
+        grams, _, counts = distinct_grams(codes, ends, model.order)
+        rows = _tallies(f"grams{model.order}", grams, counts[None], model.buckets)
+        yield from pa.Table.from_pylist(rows, TALLIES).to_batches()
+
+
+def _number_kind(vocabulary: int) -> str:
+    """Type that holds the numbers of all words and of the two marks before them."""
+    return "<u4" if vocabulary + 2 < 1 << 32 else "<u8"
+
+
+def distinct_grams(codes: np.ndarray, ends: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams ending in a predicted word, one in each column; which one each word ends; the counts."""
+    hashes = gram_hashes([codes[ends - place] for place in range(order - 1, -1, -1)])
+    _, first, which, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    return codes[ends[first] - np.arange(order - 1, -1, -1)[:, None]], which, counts
 
 
-def gram_tables(counts: DataFrame, order: int) -> Iterator[tuple[int, DataFrame]]:
-    """For each length from ``order`` down to 1, its n-grams with the counts that Kneser-Ney smoothing uses.
+def _finish(key: tuple, table: pa.Table, folder: str, buckets: int, kind: str) -> pa.Table:
+    """Add up a bucket's counts and store them; n-grams also yield the counts of their contexts and of the next shorter ones.
 
-    The longest have their own counts; a shorter one counts the distinct words seen before it.
+    A shorter n-gram counts the distinct words seen before it.
+    """
+    if table.column("file")[0].is_valid:
+        return table
+    name, bucket = (k.as_py() for k in key)
+    length = int(name.removeprefix("grams")) if name.startswith("grams") else 0
+    places = length or (int(name.removeprefix("contexts")) - 1 if name.startswith("contexts") else 1)
+    hashes, grams, counts = summed(_unpack(table, "words", kind, places),
+                                   _unpack(table, "counts", "<i8", 4 if name.startswith("contexts") else 1))
+    small = np.min_scalar_type(counts.max()).newbyteorder("<")
+    uri, out = new_file(folder, f".{name}")
+    with out:
+        out.write(hashes.astype("<u8").tobytes())
+        out.write(counts.astype(small).tobytes())
+    n = counts[0]
+    rows = [{"name": name, "bucket": bucket, "size": len(hashes), "file": uri, "kind": small.str,
+             "sums": [int(n.sum()), *(int(np.count_nonzero(n == k)) for k in (1, 2, 3, 4))]}]
+    if length > 1:
+        rows += _tallies(f"contexts{length}", grams[:-1], np.stack([n, n == 1, n == 2, n > 2]).astype(np.int64), buckets)
+        rows += _tallies(f"grams{length - 1}", grams[1:], np.ones((1, len(n)), np.int64), buckets)
+    return pa.Table.from_pylist(rows, TALLIES)
+
+
+def store(tallies: DataFrame, folder: str, buckets: int, kind: str, rounds: int) -> tuple[dict[str, list[Shard]], dict[str, list[int]]]:
+    """Add up tallies of words of type ``kind``, in as many rounds as the n-grams have words, and write the arrays to ``folder``.
+
+    Returns the arrays' files by name, and for each name the sum of its counts and how many are 1, 2, 3 and 4.
     """
-    table = counts
-    yield order, table
-    for n in range(order - 1, 0, -1):
-        table = table.groupBy(*[F.col(f"w{i + 1}").alias(f"w{i}") for i in range(n)]).agg(F.count("*").alias("n"))
-        yield n, table
+    def finish(key, table):
+        return _finish(key, table, folder, buckets, kind)
+
+    for _ in range(rounds):
+        tallies = tallies.groupBy("name", "bucket").applyInArrow(finish, TALLIES_DDL)
+    shards: dict[str, list[Shard]] = {}
+    sums: dict[str, list[int]] = {}
+    for r in sorted(tallies.drop("words", "counts").collect(), key=lambda r: (r["name"], r["bucket"])):
+        found = shards.setdefault(r["name"], [])
+        first = found[-1].first + found[-1].size if found else 0
+        found.append(Shard(r["bucket"], first, r["size"], r["file"], r["kind"]))
+        sums[r["name"]] = [a + b for a, b in zip(sums.get(r["name"], [0] * 5), r["sums"])]
+    return shards, sums
+
+
+def look_up(model: Model, name: str, hashes: np.ndarray, columns: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each hash among all those stored as ``name`` (-1 if it is not), and its columns of counts (0 if not)."""
+    distinct, at = np.unique(hashes, return_inverse=True)
+    places, counts = np.full(len(distinct), -1), np.zeros((columns, len(distinct)), np.int64)
+    edges = np.searchsorted(bucket_of(distinct, model.buckets), np.arange(model.buckets + 1, dtype=np.uint64))
+    for shard in model.shards.get(name, []):
+        part = slice(edges[shard.bucket], edges[shard.bucket + 1])
+        if part.start == part.stop:
+            continue
+        data = _array(shard.file)
+        stored = data[:8 * shard.size].view("<u8")
+        found = np.minimum(np.searchsorted(stored, distinct[part]), shard.size - 1)
+        hit = stored[found] == distinct[part]
+        places[part] = np.where(hit, found + shard.first, -1)
+        counts[:, part] = np.where(hit, data[8 * shard.size:].view(shard.kind).reshape(columns, shard.size)[:, found], 0)
+    return places[at], counts[:, at]
+
+
+@functools.lru_cache(maxsize=512)
+def _array(uri: str) -> np.ndarray:
+    return map_array(uri, "u1")
+
+
+def word_numbers(model: Model, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of words given by hash, and how often training has seen them. ``BEGIN`` keeps its number, 1 is any unseen word."""
+    places, (counts,) = look_up(model, "words", gram_hashes([hashes]))
+    return np.where(hashes == BEGIN, BEGIN, places + 2), counts
 
 
 def discounts(counts_of_counts: list[int]) -> list[float]:
@@ -164,20 +236,6 @@ def discounts(counts_of_counts: list[int]) -> list[float]:
             for k, less, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
 
 
-def _hashed(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        grams = np.empty((batch.num_rows, order), np.int64)
-        for i in range(order):
-            grams[:, i] = batch.column(i).to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(gram_hashes(grams)), *batch.columns[order:]], ["key", *batch.schema.names[order:]])
-
-
-def hashed(table: DataFrame, order: int) -> DataFrame:
-    """``table`` with the ``order`` leading columns, an n-gram's words, replaced by the n-gram's hash."""
-    values = table.columns[order:]
-    return table.mapInArrow(partial(_hashed, order=order), ", ".join(["key long", *(f"{v} double" for v in values)]))
-
-
 def token_hashes(text) -> F.Column:
     """Hashes of a text's tokens: its words and one end mark."""
     return F.transform(F.concat(words(ascii_lower(text)), F.array(F.lit(END))), lambda w: F.xxhash64(w))
@@ -185,63 +243,47 @@ def token_hashes(text) -> F.Column:
 
 def train(docs: DataFrame, folder: str, order: int = ORDER) -> Model:
     """Count all ``docs`` (text) and store the model's arrays below ``folder``. A null text counts as empty."""
-    spark = docs.sparkSession
-    docs.select(token_hashes(F.col("text")).alias("tokens")).mapInArrow(
-        partial(_count, order=order), ", ".join(f"{w} long" for w in [*places(order), "n"])).groupBy(*places(order)).agg(
-        F.sum("n").alias("n")).write.parquet(f"{folder}/grams")
-    docs.select(F.explode(token_hashes(F.col("text"))).alias("key")).groupBy("key").agg(
-        F.count("*").cast("double").alias("n")).write.parquet(f"{folder}/tokens")
-    tokens = spark.read.parquet(f"{folder}/tokens")
-    total = tokens.agg(F.sum("n"), F.count("*")).first()
-    runs = store_arrays(tokens, "tokens", f"{folder}/arrays")
-    for n, table in gram_tables(spark.read.parquet(f"{folder}/grams"), order):
-        seen = table.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
-        off = discounts(list(seen))
-        taken = F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
-        grams = table.select(*places(n), (F.col("n") - taken).alias("kept"))
-        contexts = table.groupBy(*places(n - 1)).agg(
-            F.sum("n").cast("double").alias("total"), F.sum(taken).alias("taken")).filter("total > 0")
-        runs = runs.union(store_arrays(hashed(grams, n), f"grams{n}", f"{folder}/arrays")).union(
-            store_arrays(hashed(contexts, n - 1), f"contexts{n}", f"{folder}/arrays"))
-    runs.write.parquet(f"{folder}/runs")
-    shards: dict[str, list[Shard]] = {}
-    for r in spark.read.parquet(f"{folder}/runs").orderBy("name", "first").collect():
-        shards.setdefault(r["name"], []).append(Shard(r["first"], r["keys"], r["size"], r["values"]))
-    return Model(order, shards, int(total[0] or 0), total[1])
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + size // BUCKET_BYTES
+    tokens = docs.select(token_hashes(F.col("text")).alias("tokens"))
+    shards, sums = store(tokens.mapInArrow(partial(_count_words, buckets=buckets), TALLIES_DDL), folder, buckets, "<u8", 1)
+    vocabulary = sum(s.size for s in shards.get("words", []))
+    model = Model(order, buckets, shards, sums.get("words", [0])[0], vocabulary, [], [])
+    grams, sums = store(tokens.mapInArrow(partial(_count_grams, model=model), TALLIES_DDL), folder, buckets,
+                        _number_kind(vocabulary), order)
+    seen = [sums.get(f"grams{n}", [0] * 5) for n in range(1, order + 1)]
+    total, ones, twos, *_ = seen[0]
+    return model._replace(shards=shards | grams, discounts=[[0.0, *discounts(s[1:])] for s in seen],
+                          singles=[total, ones, twos, sum(s.size for s in grams.get("grams1", [])) - ones - twos])
 
 
 def gram_probabilities(model: Model, grams: np.ndarray) -> np.ndarray:
     """Probability of the last word of each row of word hashes after the words before it."""
-    p = np.full(len(grams), 1 / (max(model.vocabulary, 1) + 1))
-    for n in range(1, model.order + 1):
-        _, (kept,) = _by_hash(model.shards.get(f"grams{n}", []), gram_hashes(grams[:, -n:]), 1)
-        context = grams[:, -n:-1] if n > 1 else grams[:, :0]
-        known, (total, taken) = _by_hash(model.shards.get(f"contexts{n}", []), gram_hashes(context), 2)
-        p = np.where(known, (kept + taken * p) / np.where(known, total, 1), p)
-    return p
+    return _probabilities(model, word_numbers(model, grams.ravel())[0].reshape(grams.shape).T)
 
 
-def _by_hash(shards: list[Shard], keys: np.ndarray, values: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """``look_up`` for keys in any order."""
-    if not shards:
-        return np.zeros(len(keys), bool), [np.zeros(len(keys))] * values
-    distinct, at = np.unique(keys, return_inverse=True)
-    found, out = look_up(shards, distinct)
-    return found[at], [v[at] for v in out]
+def _probabilities(model: Model, grams: np.ndarray) -> np.ndarray:
+    """``gram_probabilities`` for columns of word numbers."""
+    p = np.full(grams.shape[1], 1 / (max(model.vocabulary, 1) + 1))
+    for n, off in enumerate(np.array(model.discounts), 1):
+        _, (count,) = look_up(model, f"grams{n}", gram_hashes(grams[-n:]))
+        total, *kinds = look_up(model, f"contexts{n}", gram_hashes(grams[-n:-1]), 4)[1] if n > 1 else np.array(model.singles)
+        taken = sum(less * kind for less, kind in zip(off[1:], kinds))
+        p = np.where(total > 0, (count - off[np.minimum(count, 3)] + taken * p) / np.maximum(total, 1), p)
+    return p
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     least = model.tokens + 0.1 * (model.vocabulary + 1)
-    for batch in batches:
+    for batch in pieces(batches):
         tokens, n_rows = batch.column("tokens"), batch.num_rows
         sizes = np.diff(tokens.offsets.to_numpy())
         rows = np.repeat(np.arange(n_rows), sizes)
-        _, (counts,) = _by_hash(model.shards.get("tokens", []), tokens.flatten().to_numpy(), 1)
+        numbers, counts = word_numbers(model, tokens.flatten().to_numpy())
         base = np.bincount(rows, np.log10((counts + 0.1) / least), n_rows)
         known = np.bincount(rows, counts > 0, n_rows).astype(np.int64)
-        codes, row, predicted = joined(tokens, model.order)
-        grams, which, _ = distinct_grams(codes, predicted, model.order)
-        score = np.bincount(row[predicted], np.log10(gram_probabilities(model, grams))[which], n_rows)
+        grams, which, _ = distinct_grams(*joined(numbers, sizes, model.order), model.order)
+        score = np.bincount(rows, np.log10(_probabilities(model, grams))[which], n_rows)
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(i) for i in range(batch.num_columns - 1)), pa.array(sizes, pa.int64()), pa.array(known),
              pa.array([model.tokens] * n_rows, pa.int64()), pa.array(base), pa.array(score)],

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,50 @@ def test_score_knows_the_order_of_words(spark, tmp_path):
     assert got[1].base_score == pytest.approx(got[2].base_score) and got[1].score > got[2].score + 1
 
 
+def test_training_writes_few_bytes_for_each_pair(spark, tmp_path):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(400)) for _ in range(500)]
+    pairs = {p for t in texts for p in zip(["", *t.split()], [*t.split(), "\n"])}
+    ngram_lm.train(spark.createDataFrame([(t,) for t in texts], "text string"), str(tmp_path / "model"))
+    written = sum(f.stat().st_size for f in (tmp_path / "model").rglob("*") if f.is_file())
+    assert written < 14 * len(pairs)
+
+
+def test_pieces_hold_every_text_once(monkeypatch):
+    monkeypatch.setattr(ngram_lm, "PIECE_WORDS", 10)
+    texts = [list(range(n)) for n in (1, 8, 30, 1, 4, 4, 4, 4, 12, 1)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.list_(pa.int64()))], ["tokens"])
+    got = [p.column("tokens").to_pylist() for p in ngram_lm.pieces([batch.slice(1), batch.slice(0, 0)])]
+    assert sum(got, []) == texts[1:] and len(got) > 3
+    assert all(sum(map(len, p[:-1])) <= 10 for p in got)
+
+
+def test_pair_probabilities_by_hand(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ngram_lm, "BUCKET_BYTES", 100)
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices("abcdefgh", range(1, 9), k=12)) for _ in range(40)]
+    model = ngram_lm.train(spark.createDataFrame([(t,) for t in texts], "text string"), str(tmp_path / "model"))
+    assert model.buckets > 5
+    pairs = Counter(p for t in texts for p in zip(["", *t.split()], [*t.split(), "\n"]))
+    before = Counter(w for _, w in pairs)
+
+    def smoothed(counts, word, lower):
+        """One step of interpolated modified Kneser-Ney: ``counts`` of the words after one context."""
+        off = lambda n, all_counts: ngram_lm.discounts([list(all_counts).count(k) for k in (1, 2, 3, 4)])[min(n, 3) - 1] if n else 0
+        every = pairs.values() if counts is not before else before.values()
+        taken = sum(off(n, every) for n in counts.values())
+        return (counts.get(word, 0) - off(counts.get(word, 0), every) + taken * lower) / sum(counts.values())
+
+    def pair(context, word):
+        single = smoothed(before, word, 1 / (len(before) + 1))
+        after = {w: n for (c, w), n in pairs.items() if c == context}
+        return smoothed(after, word, single) if after else single
+
+    words = ["a", "h", "x", "c", "b"]
+    row = ngram_lm.score(spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string"), model).first()
+    assert row.score == pytest.approx(sum(math.log10(pair(c, w)) for c, w in zip(["", *words], [*words, "\n"])))
+
+
 def test_empty_model(spark, tmp_path):
     none = spark.createDataFrame([], "text string")
     model = ngram_lm.train(none, str(tmp_path / "model"))
